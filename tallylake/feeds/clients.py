@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import email_key
@@ -12,7 +12,7 @@ from tallylake.sinks.files import land_json_batch
 from tallylake.sources.files import read_json_documents, read_json_lines
 from tallylake.sources.schemas import TABLES, ddl
 from tallylake.sources.tables import read_raw
-from tallylake.storage import scratch_folder
+from tallylake.storage import materialize, scratch_folder
 
 BATCH_PREFIX = "clients_data_"
 # The groups of a client document; in each, the name of a field and the flat column that it holds.
@@ -46,12 +46,15 @@ def batch_name(run_time: Column) -> Column:
 def nest_clients(intake: DataFrame) -> DataFrame:
     """Flat records as nested documents with their ``batch_name``. Of runs with the same name, the latest survives."""
     named = intake.withColumn("batch_name", batch_name(F.col("run_time")))
-    survivors = named.groupBy("batch_name").agg(F.max("run_time").alias("run_time")).select("run_time")
+    # Runs that share a name are rare, so the records are checked against those and usually need no shuffle.
+    latest = F.max("run_time").over(Window.partitionBy("batch_name"))
+    runs = named.select("batch_name", "run_time").distinct().withColumn("latest", latest)
+    replaced = materialize(runs.where(F.col("run_time") < F.col("latest")).select("run_time"), "replaced_runs")
     groups = [
         F.struct(*[F.col(column).alias(field) for field, column in fields.items()]).alias(group)
         for group, fields in DOCUMENT_LAYOUT.items()
     ]
-    return named.join(survivors, "run_time", "left_semi").select("batch_name", *groups)
+    return named.join(replaced, "run_time", "left_anti").select("batch_name", *groups)
 
 
 def land_client_batches(intake: DataFrame, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import DAY, period_number
@@ -24,37 +24,37 @@ def as_of(
     Probes are never paired with events. Both are sorted into one timeline per key and summed in a single pass, and
     the timeline of a hot key is cut into days.
     """
-    probes = materialize(probes, "probes").withColumn("_at", F.col(probe_time))
+    columns = probes.columns
+    probes = probes.withColumns({"_at": F.col(probe_time), "_is_probe": F.lit(True)})
     events = events.where(all_present(*keys, event_time)).select(
         *keys,
         F.col(event_time).alias("_at"),
+        F.lit(False).alias("_is_probe"),
         F.col(event_time).alias("last_event_at"),
         (F.col(amount) if amount else F.lit(1)).alias("running_total"),
     )
+    timeline = materialize(union_all([probes, events]), "timeline")
     answerable = all_present(*keys, "_at")
-    answers, probes = [probes.where(~answerable)], probes.where(answerable)
-    hot = hot_keys(probes.select(*keys).union(events.select(*keys)), keys)
-    if hot is not None:
-        (hot_probes, probes), (hot_events, events) = split_by_keys(probes, hot), split_by_keys(events, hot)
-        answers.append(_sweep_by_day(hot_probes, hot_events, keys))
-    return union_all([_sweep(probes, events, keys), *answers]).drop("_at")
+    answers, timeline = [timeline.where(~answerable)], timeline.where(answerable)
+    if (hot := hot_keys(timeline, keys)) is not None:
+        hot_timeline, timeline = split_by_keys(timeline, hot)
+        answers.append(_sweep_by_day(hot_timeline, keys))
+    return union_all([_sweep(timeline, keys), *answers]).select(*columns, "last_event_at", "running_total")
 
 
-def _sweep(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), events.withColumn("_is_probe", F.lit(False))])
+def _sweep(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy("_at", "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    return _accumulate(timeline, so_far).where("_is_probe").drop("_is_probe")
+    return _accumulate(timeline, so_far).where("_is_probe")
 
 
-def _sweep_by_day(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sweep_by_day(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sweep each day's distinct instants on their own, after an opening event that sums up the earlier days."""
-    day = period_number(F.col("_at"), DAY)
-    instants = probes.select(*keys, "_at").distinct().withColumn("_day", day)
-    events = _combine(events, [*keys, "_at"]).withColumn("_day", day)
+    instants = _combine(timeline, [*keys, "_at", "_is_probe"]).withColumn("_day", period_number(F.col("_at"), DAY))
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = _accumulate(_combine(union_all([events, instants]), [*keys, "_day"]), earlier_days)
-    answers = _sweep(instants, union_all([events, openings]), [*keys, "_day"])
-    return probes.join(answers.drop("_day"), [*keys, "_at"])
+    # An opening has no time of its own, and nulls sort first.
+    openings = _accumulate(_combine(instants, [*keys, "_day"]), earlier_days)
+    answers = _sweep(union_all([instants, openings]), [*keys, "_day"]).drop("_is_probe", "_day")
+    return timeline.where("_is_probe").drop("last_event_at", "running_total").join(answers, [*keys, "_at"])
 
 
 def _combine(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def _combine(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _accumulate(events: DataFrame, frame) -> DataFrame:
+def _accumulate(events: DataFrame, frame: WindowSpec) -> DataFrame:
     return events.withColumns(
         {"last_event_at": F.max("last_event_at").over(frame), "running_total": F.sum("running_total").over(frame)}
     )

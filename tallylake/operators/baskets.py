@@ -1,51 +1,59 @@
 """Exact co-occurrence of items in baskets of any size.
 
-A basket of n items holds n * n pairs, so a single huge basket would swamp a self-join. Here an item's widest baskets
-are not expanded at all: what they contribute follows from their size and from lookups of membership. Everything else
-is expanded tile by tile, each tile holding a bounded number of partners, and counted before it is shuffled.
+A basket of n items holds n * n pairs, so one huge basket would swamp a self-join. Only narrow baskets, which fit into
+one tile of bounded size, are turned into pairs. An item's widest baskets are not expanded at all: what they contribute
+follows from their size and from lookups of membership. Whatever is left is expanded tile by tile, in many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import all_present
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import forget_partitioning, hot_key_rows, hot_keys, per_key, split_by_keys
 from tallylake.storage import RollingCheckpoint, materialize
 
-TILE_SIZE = 128
-_ITERATIONS_PER_CHECKPOINT = 2
+TILE_SIZE = 256
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 class Baskets:
-    """The distinct (basket, item) entries of a table, stored once for the questions below."""
+    """The distinct items of each basket in a table, stored once for the questions below. Both ids are integers."""
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> None:
-        entries = rows.where(all_present(basket, item)).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        entries = entries.distinct()
-        sizes = per_key(entries, ["basket"], F.count("*").alias("size"), F.min("item").alias("first_item"))
-        sized = entries.join(sizes, "basket").withColumn("is_first", F.col("item") == F.col("first_item"))
-        stored = materialize(sized.drop("first_item"), "baskets")
+        entries = rows.where(all_present(basket, item)).select(basket, item).toDF("basket", "item")
+        wide_baskets = hot_keys(entries, ["basket"], tile_size)
         self._tile_size = tile_size
-        self._is_wide = F.col("size") > tile_size
-        self._entries = stored.select("basket", "item", "size")
-        self.count, self._any_wide = stored.agg(F.count_if("is_first"), F.bool_or(self._is_wide)).first()
+        self._any_wide = wide_baskets is not None
+        if self._any_wide:
+            wide, entries = split_by_keys(entries, wide_baskets)
+            wide = wide.distinct()
+            sizes = per_key(wide, ["basket"], F.count("*").alias("size"))
+            self._wide = materialize(wide.join(sizes, "basket"), "wide_baskets")
+        else:
+            self._wide = entries.withColumn("size", F.lit(0)).limit(0)
+        members = F.sort_array(F.collect_set("item")).alias("members")
+        self._narrow = materialize(entries.groupBy("basket").agg(members), "narrow_baskets")
+        self._entries = self._wide.union(self._narrow.select("basket", F.explode("members"), F.size("members")))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._narrow.select("basket").union(self._wide.select("basket").distinct()).count()
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Pairs, ``item`` below ``partner``, that share at least ``min_support`` baskets.
 
         ``together`` counts those baskets; ``item_baskets`` and ``partner_baskets`` count all baskets of each. A
-        frequent pair must also share a basket besides the ``min_support - 1`` widest of either item, so those
-        produce no candidates and are only looked up for the pairs found elsewhere.
+        frequent pair must share a basket besides the ``min_support - 1`` widest of either item, so those produce no
+        candidates and are only looked up for the pairs found elsewhere.
         """
-        support = per_key(self._entries, ["item"], F.count("*").alias("item_baskets"))
-        support = support.where(F.col("item_baskets") >= min_support)
         held, expanded = self._hold_widest(min_support - 1)
-        pairs = self._partners(expanded, expanded).where(F.col("item") < F.col("partner"))
-        counted = pairs.groupBy("item", "partner").agg(F.count("*").alias("together"))
-        if held is not None:
+        wide_pairs = self._partners(expanded, expanded).where(F.col("item") < F.col("partner"))
+        counted = self._narrow_pairs().union(wide_pairs).groupBy("item", "partner").agg(F.count("*").alias("together"))
+        if self._any_wide:
             counted = self._add_held_baskets(materialize(counted, "candidate_pairs"), held)
+        support = per_key(self._entries, ["item"], F.count("*").alias("item_baskets"))
         return (
             counted.where(F.col("together") >= min_support)
             .join(support, "item")
@@ -54,18 +62,24 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """For every ``item`` that shares a basket, the number of distinct items it does so with, ``neighbours``."""
+        """For every ``item`` that shares a basket, the number of distinct items it does so with, ``neighbours``.
+
+        These are the other members of its widest basket, plus the partners met elsewhere that are not in that basket.
+        """
         held, expanded = self._hold_widest(1)
-        pairs = self._partners(expanded, self._entries).where(F.col("item") != F.col("partner")).distinct()
-        if held is None:
-            return pairs.groupBy("item").agg(F.count("*").alias("neighbours"))
-        covered = self._found_in_wide_basket(pairs.join(held, "item"), "partner")
+        met = self._partners(expanded, self._wide).where(F.col("item") != F.col("partner"))
+        pairs = self._narrow_pairs().union(met.select(F.least(*met.columns), F.greatest(*met.columns))).distinct()
+        if self._any_wide:
+            pairs = materialize(pairs, "neighbour_pairs")
+        reverse = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
+        links = pairs.select(F.inline(F.array(F.struct("item", "partner"), reverse)))
+        counted_twice = self._found_in_wide_basket(links.join(held, "item"), "partner")
         terms = (
-            pairs.select("item", F.lit(1).alias("term"))
-            .union(covered.select("item", F.lit(-1)))
-            .union(held.select("item", F.col("size") - 1))
+            held.select("item", (F.col("size") - 1).alias("term"))
+            .union(links.select("item", F.lit(1)))
+            .union(counted_twice.select("item", F.lit(-1)))
         )
-        return terms.groupBy("item").agg(F.sum("term").alias("neighbours"))
+        return terms.groupBy("item").agg(F.sum("term").alias("neighbours")).where(F.col("neighbours") > 0)
 
     def pagerank(self, iterations: int, damping: float = 0.85) -> DataFrame:
         """The PageRank ``score`` of every ``item`` that shares a basket; a link weighs as many baskets as hold it.
@@ -75,51 +89,89 @@ class Baskets:
         from itself is taken back through a private basket with a negative yield.
         """
         entries = self._entries.where(F.col("size") > 1)
-        items = per_key(entries, ["item"], (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("baskets"))
-        shared = entries.join(items, "item").select("item", "basket", F.lit(False).alias("private"), "share", F.lit(1))
-        private = items.select("item", F.col("item").alias("basket"), F.lit(True), "share", -F.col("baskets"))
-        routes = materialize(shared.union(private).toDF("item", "basket", "private", "share", "yield"), "routes")
-
-        item_count = max(routes.where("private").count(), 1)
-        scores = routes.where("private").select("item", F.lit(1 / item_count).alias("score"))
-        state = RollingCheckpoint(routes.sparkSession, "pagerank")
+        items = entries.groupBy("item").agg(
+            (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("degree"), F.max("size").alias("widest")
+        )
+        items = materialize(items, "items")
+        shared, private = F.lit(False).alias("private"), F.lit(True).alias("private")
+        payments = (
+            forget_partitioning(entries.join(items, "item"), "item")
+            .groupBy("item", "share", self._tile("basket", "degree"))
+            .agg(F.collect_list("basket").alias("baskets"))
+            .select("item", shared, "share", "baskets")
+            .union(items.select("item", private, "share", F.array("item")))
+        )
+        payouts = (
+            self._narrow.where(F.size("members") > 1)
+            .union(self._tiles(self._wide).drop("tile"))
+            .select("basket", shared, F.lit(1).alias("yield"), "members")
+            .union(items.select("item", private, -F.col("degree"), F.array("item")))
+        )
+        payments, payouts = materialize(payments, "payments"), materialize(payouts, "payouts")
+
+        limit = hot_key_rows(items.sparkSession)
+        item_count, hot_item, hot_basket = items.agg(F.count("*"), F.max("degree") > limit, F.max("widest") > limit).first()
+        scores = items.select("item", F.try_divide(F.lit(1), F.lit(item_count)).alias("score"))
+        if item_count == 0:
+            return scores
+        total = F.sum(F.col("score") * F.col("share")).alias("total")
+        score = ((1 - damping) / item_count + damping * F.sum(F.col("total") * F.col("yield"))).alias("score")
+        state = RollingCheckpoint(items.sparkSession, "pagerank")
         for iteration in range(1, iterations + 1):
-            paid = F.sum(F.col("score") * F.col("share")).alias("total")
-            totals = per_key(routes.join(scores, "item"), ["basket", "private"], paid)
-            score = (1 - damping) / item_count + damping * F.sum(F.col("total") * F.col("yield"))
-            scores = per_key(routes.join(totals, ["basket", "private"]), ["item"], score.alias("score"))
+            paid = _hand_out(scores, payments, ["item"], hot_item).withColumn("basket", F.explode("baskets"))
+            totals = paid.groupBy("basket", "private").agg(total)
+            collected = _hand_out(totals, payouts, ["basket", "private"], hot_basket)
+            scores = collected.withColumn("item", F.explode("members")).groupBy("item").agg(score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = state.save(scores)
         return scores
 
-    def _hold_widest(self, per_item: int) -> tuple[DataFrame | None, DataFrame]:
-        """Split the entries into each item's widest baskets, as far as they exceed a tile, and the rest."""
-        if not self._any_wide or per_item == 0:
-            return None, self._entries
-        wide = self._entries.where(self._is_wide)
+    def _narrow_pairs(self) -> DataFrame:
+        items = self._narrow.select("members", F.posexplode("members").alias("index", "item"))
+        later_members = F.slice("members", F.col("index") + 2, F.size("members"))
+        return items.select("item", F.explode(later_members).alias("partner"))
+
+    def _hold_widest(self, per_item: int) -> tuple[DataFrame, DataFrame]:
+        """Split the entries of wide baskets into those of each item's widest baskets, and the rest."""
+        if not self._any_wide:
+            return self._wide, self._wide
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-        held = materialize(wide.withColumn("place", place).where(F.col("place") <= per_item).drop("place"), "held")
-        return held, self._entries.where(~self._is_wide).union(wide.join(held, ["basket", "item"], "left_anti"))
+        widest = self._wide.withColumn("place", place).where(F.col("place") <= per_item).drop("place")
+        held = materialize(widest, "widest_baskets")
+        return held, self._wide.join(held, ["basket", "item"], "left_anti")
+
+    def _tile(self, member: str, group_size: str) -> Column:
+        """Spreads the members of a group over as many tiles as it takes to hold about a tile's worth in each."""
+        return F.pmod(F.xxhash64(member), F.ceil(F.col(group_size) / self._tile_size)).alias("tile")
+
+    def _tiles(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy("basket", self._tile("item", "size")).agg(F.collect_list("item").alias("members"))
 
     def _partners(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
         """An ``item``, ``partner`` row for each seeking entry and each member of its basket."""
-        tile_count = F.ceil(F.col("size") / self._tile_size)
-        tiles = members.groupBy("basket", F.pmod(F.xxhash64("item"), tile_count).alias("tile")).agg(
-            F.collect_list("item").alias("partners")
-        )
+        last_tile = F.ceil(F.col("size") / self._tile_size) - 1
+        # A broadcast would leave all tiles of a basket in the tasks that read it; the shuffle spreads them.
         return (
-            seekers.select("basket", "item", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
-            .join(tiles.hint("merge"), ["basket", "tile"])
-            .select("item", F.explode("partners").alias("partner"))
+            seekers.select("basket", "item", F.explode(F.sequence(F.lit(0), last_tile)).alias("tile"))
+            .join(self._tiles(members).hint("merge"), ["basket", "tile"])
+            .select("item", F.explode("members").alias("partner"))
         )
 
     def _add_held_baskets(self, counted: DataFrame, held: DataFrame) -> DataFrame:
+        held_by_partner = held.withColumnRenamed("item", "partner")
         of_item = self._found_in_wide_basket(counted.join(held, "item"), "partner")
-        of_partner = self._found_in_wide_basket(counted.join(held.withColumnRenamed("item", "partner"), "partner"), "item")
+        of_partner = self._found_in_wide_basket(counted.join(held_by_partner, "partner"), "item")
         extra = of_item.unionByName(of_partner).select("item", "partner", "basket").distinct()
         terms = counted.union(extra.select("item", "partner", F.lit(1)))
         return terms.groupBy("item", "partner").agg(F.sum("together").alias("together"))
 
     def _found_in_wide_basket(self, claims: DataFrame, member: str) -> DataFrame:
-        members = self._entries.where(self._is_wide).select("basket", F.col("item").alias(member))
+        members = self._wide.select("basket", F.col("item").alias(member))
         return claims.join(members, ["basket", member], "left_semi")
+
+
+def _hand_out(totals: DataFrame, tiles: DataFrame, keys: list[str], has_hot_key: bool) -> DataFrame:
+    """Join fresh totals to their tiles, in the stage that summed them unless a hot key's tiles have to be spread."""
+    if has_hot_key:
+        totals = forget_partitioning(totals, *keys)
+    return tiles.join(totals.hint("merge"), keys)

@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import forget_partitioning
 from tallylake.storage import materialize
 
 VALUE_RANGES = 1000
@@ -55,7 +55,8 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
     middle = order_statistics(
         rows.select(*keys, value.alias(name)), keys, name, lambda n: [F.shiftright(n + 1, 1), F.shiftright(n, 1) + 1]
     )
-    return rows.join(per_key(middle, keys, F.avg(name).alias(name)), list(keys), "left")
+    medians = materialize(middle.groupBy(*keys).agg(F.avg(name).alias(name)), "medians")
+    return forget_partitioning(rows.join(medians, list(keys), "left"), *keys)
 
 
 def _with_value_range(counts: DataFrame, value: str) -> DataFrame:

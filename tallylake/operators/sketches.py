@@ -26,7 +26,8 @@ def frequent_items(rows: DataFrame, column: str, share: float, tolerance: float)
         .groupBy("group")
         .agg(F.call_function("approx_top_k_accumulate", column, counters).alias("sketch"), F.count("*").alias("total"))
     )
-    merged = partial.agg(
+    # Spark fails to combine no sketches at all; with a constant key, empty input simply has no group.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("total").alias("total")
     )
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(1 / (share - tolerance))))

@@ -1,4 +1,9 @@
-"""Helpers that keep a hot key from landing in one task."""
+"""Helpers that keep a hot key from landing in one task.
+
+Aggregates need none, as Spark combines rows before the shuffle. Joins are left to adaptive execution, which cuts a
+hot key into pieces (even if its rows are identical, which defeats a hashed salt), provided that the plan allows it:
+see ``forget_partitioning``. Windows cannot be cut, so hot keys are found with ``hot_keys`` and take another route.
+"""
 
 from __future__ import annotations
 
@@ -13,26 +18,38 @@ HOT_KEY_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, shaped to be looked up by a skewed table.
+def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, with the planner no longer knowing that they are partitioned by ``keys``.
 
-    Adaptive execution splits a hot key among tasks only when both sides of the join come straight from a shuffle.
-    A plain ``groupBy(keys)`` would hand its partitioning on to the join and so rule that out. The redundant grouping
-    column makes Spark shuffle this small side once more.
+    Adaptive execution splits a join's hot keys only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. Put between a join and a step on the same keys, this keeps that option open.
     """
-    keyed = rows.withColumn("_key_hash", F.hash(*keys))
-    if aggregates:
-        return keyed.groupBy(*keys, "_key_hash").agg(*aggregates).drop("_key_hash")
-    return keyed.select(*keys, "_key_hash").distinct().drop("_key_hash")
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, shaped so that a skewed table can be joined to it."""
+    reduced = rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
+    return forget_partitioning(reduced, *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one window partition, or ``None`` if there is no such key."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is too much for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """The keys with more than ``limit`` rows, or ``None`` if there is no such key.
+
+    They are stored and not collected, so Spark decides by their true size whether to broadcast them.
+    """
+    limit = limit or hot_key_rows(rows.sparkSession)
     hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys), "hot_keys")
     return None if hot.isEmpty() else hot
 
 
 def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among ``chosen``, and all others."""
-    return rows.join(chosen, chosen.columns, "left_semi"), rows.join(chosen, chosen.columns, "left_anti")
+    keys = chosen.columns
+    among, others = (rows.join(chosen, keys, how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+    return forget_partitioning(among, *keys), forget_partitioning(others, *keys)

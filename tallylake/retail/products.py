@@ -15,7 +15,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, *, min_orders:
     baskets = Baskets(stg_order_items.read(spark, data_dir), "order_id", "product_id")
     pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     confidence = F.col("pair_orders") / F.col("orders_a")
-    return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.count / F.col("orders_b")})
+    return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.count() / F.col("orders_b")})
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.asof import as_of
-from tallylake.operators.frames import all_present
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import forget_partitioning, per_key
 from tallylake.retail.customers import purchases
 from tallylake.retail.staging import stg_order_items, stg_orders, stg_reviews
 from tallylake.storage import materialize
@@ -48,9 +47,10 @@ def review_scores(reviews: DataFrame, prior_reviews: int = PRIOR_REVIEWS) -> Dat
 def check_review_purchases(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each review with its author's last purchase of the product up to then, and a ``verdict`` on its verified flag."""
     shown = ["review_id", "customer_id", "product_id", "is_verified_purchase"]
-    lines = per_key(items.where(all_present("order_id", "product_id")), ["order_id", "product_id"])
-    bought = lines.join(per_key(purchases(orders), ["order_id", "customer_id", "order_date"]), "order_id")
     keys = ["customer_id", "product_id"]
+    of_authors = purchases(orders).join(per_key(reviews, ["customer_id"]), "customer_id", "left_semi")
+    of_authors = forget_partitioning(of_authors, "customer_id")
+    bought = items.join(per_key(of_authors, ["order_id", "customer_id", "order_date"]), "order_id")
     reviewed = bought.join(per_key(reviews, keys), keys, "left_semi")
     checked = as_of(reviews.select(*shown, "created_at"), reviewed, keys, "created_at", "order_date")
     flagged, found = F.col("is_verified_purchase"), F.col("last_event_at").isNotNull()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import average_amount, gross_amount
 from tallylake.functions.times import DAY, utc, utc_date
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import forget_partitioning, per_key
 from tallylake.retail.staging import stg_categories, stg_order_items, stg_orders, stg_products
 from tallylake.sinks.catalog import Table, Warehouse
 from tallylake.storage import materialize
@@ -95,11 +95,8 @@ def sold_lines(items: DataFrame, orders: DataFrame, products: DataFrame, item_ke
     lines = items.withColumn("order_id", F.col(item_key))
     copies = F.col("order_copies") * F.col("product_copies")
     units = copies * F.col("quantity")
-    return (
-        lines.join(orders, "order_id")
-        .join(products, "product_id")
-        .withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
-    )
+    sold = forget_partitioning(lines.join(orders, "order_id").join(products, "product_id"), "order_id", "product_id")
+    return sold.withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
 
 
 def daily_sales(details: DataFrame, count_mode: str = "orders") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallylake.storage import scratch_folder
 
 SETTINGS_PREFIX = "spark.tallylake.jdbc."
+_HISTOGRAM_BARS = 1024
+# Enough closer looks to get from the whole range of a 64-bit number down to single values.
+_HISTOGRAM_DEPTH = 7
 
 
 @dataclass(frozen=True)
@@ -66,22 +70,47 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a database table and deliver the declared column types.
 
-    With ``slice_by``, the range of that numeric column is cut into ``slices`` parts that are read in parallel. The
-    outer parts are open-ended and the first also takes nulls, so no row depends on the bounds.
+    With ``slice_by``, the table is read in about ``slices`` parallel ranges of that numeric column. The outer ranges
+    are open-ended and nulls have a slice of their own, so every row arrives exactly once wherever the cuts fall.
     """
-    options = {"fetchsize": fetch_size, **database.spark_options, "dbtable": table}
+    predicates = None
     if slice_by:
-        low, high = _bounds(spark, database, table, slice_by)
-        if low is not None and high is not None:
-            slices = slices or spark.sparkContext.defaultParallelism
-            options.update(partitionColumn=slice_by, lowerBound=low, upperBound=high, numPartitions=slices)
-    rows = spark.read.format("jdbc").options(**options).load()
+        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(slice_by)
+        cuts = _even_cuts(spark, database, table, column, slices or spark.sparkContext.defaultParallelism)
+        starts = [f"{column} IS NOT NULL", *[f"{column} >= {cut}" for cut in cuts]]
+        ends = [*[f" AND {column} < {cut}" for cut in cuts], ""]
+        predicates = [f"{column} IS NULL", *map(operator.add, starts, ends)]
+    properties = {name: str(value) for name, value in {"fetchsize": fetch_size, **database.options}.items()}
+    rows = spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
     return rows.select(*[F.col(name).cast(data_type).alias(name) for name, data_type in columns.items()])
 
 
-def _bounds(spark: SparkSession, database: Database, table: str, column: str) -> tuple[int | None, int | None]:
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-    quoted = dialect.quoteIdentifier(column)
-    query = f"SELECT MIN({quoted}) AS low_bound, MAX({quoted}) AS high_bound FROM {table}"
-    bounds = spark.read.format("jdbc").options(**database.spark_options, query=query).load()
-    return tuple(bounds.select(*[bounds[name].try_cast("bigint") for name in bounds.columns]).first())
+def _even_cuts(spark: SparkSession, database: Database, table: str, column: str, slices: int) -> list[float]:
+    """Values that cut a column into ranges with about equal numbers of rows.
+
+    Ranges of equal width would let one stray id push all other rows into a single slice. So the database counts the
+    rows in narrow ranges, and any range that is still crowded is looked at more closely.
+    """
+
+    def ranges_in(source: str, grouping: str = "") -> list[tuple]:
+        query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {source} {grouping}"
+        return sorted(spark.read.format("jdbc").options(**database.spark_options, query=query).load().collect())
+
+    def closer_look(low: float, high: float, count: int) -> list[tuple]:
+        if count <= slice_rows or low == high:
+            return [(low, high, count)]
+        width = (high - low) // _HISTOGRAM_BARS + 1
+        bars = f"SELECT {column}, FLOOR({column} / {width}) AS bar FROM {table} WHERE {column} BETWEEN {low} AND {high}"
+        return ranges_in(f"({bars}) bars", "GROUP BY bar")
+
+    ranges = ranges_in(table)
+    slice_rows = ranges[0][2] // slices + 1
+    for _ in range(_HISTOGRAM_DEPTH):
+        ranges = [narrower for wider in ranges for narrower in closer_look(*wider)]
+    cuts, gathered = [], 0
+    for low, _, count in ranges:
+        if gathered >= slice_rows:
+            cuts.append(low)
+            gathered = 0
+        gathered += count
+    return cuts

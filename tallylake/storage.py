@@ -139,5 +139,5 @@ class RollingCheckpoint:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
