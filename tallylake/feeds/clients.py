@@ -72,7 +72,11 @@ def read_client_arrays(spark: SparkSession, root: str) -> DataFrame:
     documents = read_json_documents(spark, root, DOCUMENT_FIELDS)
     flat = documents.select(
         F.regexp_extract("_metadata.file_path", rf".*({BATCH_PREFIX}\d+_\d+)", 1).alias("batch_name"),
-        *[F.col(group)[field].alias(column) for group, fields in DOCUMENT_LAYOUT.items() for field, column in fields.items()],
+        *[
+            F.col(group)[field].alias(column)
+            for group, fields in DOCUMENT_LAYOUT.items()
+            for field, column in fields.items()
+        ],
     )
     return flat.withColumns(
         {"birthday": parse_date(F.col("birthday")), "registration_date": parse_rfc3339(F.col("registration_date"))}

@@ -16,7 +16,7 @@ _ANSWERS = "SELECT *, TRY_CAST(body AS JSON) AS doc FROM api_responses WHERE sta
 TICKER_RECORDS = f"""
 SELECT call_id, CAST(element_no AS INTEGER) AS element_no, called_at, coin ->> 'id' AS coin_id,
        coin ->> 'symbol' AS symbol, coin ->> 'name' AS coin_name,
-       CASE WHEN json_type(coin, 'rank') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(coin ->> 'rank' AS INTEGER) END AS coin_rank,
+       if(json_type(coin, 'rank') IN ('BIGINT', 'UBIGINT'), TRY_CAST(coin ->> 'rank' AS INTEGER), NULL) AS coin_rank,
        coin ->> 'price_usd' AS price_usd
 FROM (SELECT call_id, called_at, unnest(coins) AS coin, generate_subscripts(coins, 1) AS element_no
       FROM (SELECT *, json_extract(doc, '$[*]') AS coins FROM ({_ANSWERS})

@@ -41,7 +41,8 @@ def score_transactions(transactions: DataFrame, flag_score: float = FLAG_SCORE)
     methods = per_key(rows, ["_method"], F.try_divide(F.count("*"), F.lit(count)).alias("_overall_share"))
 
     def smoothed(others_total, others, overall):
-        return (F.zeroifnull(others_total) + PRIOR_TRANSACTIONS * F.lit(overall)) / (F.zeroifnull(others) + PRIOR_TRANSACTIONS)
+        total = F.zeroifnull(others_total) + PRIOR_TRANSACTIONS * F.lit(overall)
+        return total / (F.zeroifnull(others) + PRIOR_TRANSACTIONS)
 
     own, others = F.zeroifnull(size), F.col("_sized") - size.isNotNull().cast("int")
     mean = smoothed(F.col("_sum") - own, others, overall_mean)
@@ -62,6 +63,6 @@ def score_transactions(transactions: DataFrame, flag_score: float = FLAG_SCORE)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what is usual for each customer and score every transaction by its departure from that, for fraud checks."""
+    """Learn what is usual for each customer and score every transaction by how far it departs, for fraud checks."""
     typed = normalize_transactions(archived_records(spark, data_dir))
     return score_transactions(typed.select("file_name", "line_no", "customer_id", "dt", "amount", "payment_method"))

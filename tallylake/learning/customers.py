@@ -45,7 +45,8 @@ def churn_examples(orders: DataFrame, cut_off: datetime, horizon: timedelta) ->
         )
     )
     days_ago = F.col("days_ago")
-    habits = [F.min(days_ago), F.max(days_ago), F.count(days_ago), F.count_if(days_ago < 90), F.count_if(days_ago < 180)]
+    recent_orders = [F.count_if(days_ago < days) for days in (90, 180)]
+    habits = [F.min(days_ago), F.max(days_ago), F.count(days_ago), *recent_orders]
     customers = distinct_orders.groupBy("customer_id").agg(
         F.count(days_ago).alias("prior_orders"),
         F.array(*map(F.log1p, habits)).alias("habits"),

@@ -22,7 +22,8 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
     """Add ``features`` that mark the words and word pairs of the whole title and comment; pairs catch "not good"."""
     text = F.lower(F.concat_ws(" ", "title", "customer_comment"))
     words = reviews.withColumn("_words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    terms = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words).withColumn("_terms", F.concat("_words", "_pairs"))
+    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
+    terms = pairs.withColumn("_terms", F.concat("_words", "_pairs"))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(terms)
 
 

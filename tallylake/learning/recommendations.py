@@ -63,7 +63,8 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     entries = union_all([members.join(popularity, "product_id"), popularity.select(overall_chart, "*")])
     score = F.zeroifnull("members") + PRIOR_MEMBERS * F.col("reach")
     best_first = [F.desc("score"), "product_id"]
-    charts = with_row_number(entries.select("chart", "product_id", score.alias("score")), ["chart"], best_first, "place")
+    scored = entries.select("chart", "product_id", score.alias("score"))
+    charts = with_row_number(scored, ["chart"], best_first, "place")
 
     readers = customers.select("customer_id", "bought", F.explode(F.array(own_chart, overall_chart)).alias("chart"))
     candidates = _places_up_to(readers, F.col("bought") + count).join(charts, ["chart", "place"])

@@ -14,7 +14,12 @@ from tallylake.storage import materialize
 
 
 def as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_time: str, event_time: str, amount: str | None = None
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    probe_time: str,
+    event_time: str,
+    amount: str | None = None,
 ) -> DataFrame:
     """Add to every probe row what the events with its key amount to at its time, ties included.
 

@@ -110,7 +110,8 @@ class Baskets:
         payments, payouts = materialize(payments, "payments"), materialize(payouts, "payouts")
 
         limit = hot_key_rows(items.sparkSession)
-        item_count, hot_item, hot_basket = items.agg(F.count("*"), F.max("degree") > limit, F.max("widest") > limit).first()
+        census = items.agg(F.count("*"), F.max("degree") > limit, F.max("widest") > limit)
+        item_count, hot_item, hot_basket = census.first()
         scores = items.select("item", F.try_divide(F.lit(1), F.lit(item_count)).alias("score"))
         if item_count == 0:
             return scores

@@ -6,10 +6,13 @@ first element of an array whose second element is a marker: the marker arrives o
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructField, StructType
 
 from tallylake.functions.evaluation import once
 from tallylake.sources.files import STRICT_JSON
@@ -26,10 +29,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[s
     undeclared fields are ignored.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]'))
-    schema = f"array<struct<{ddl(fields)}, {_MARKER} boolean>>"
-    document, marker = F.get(name, 0), F.get(name, 1)
-    parsed = rows.withColumn(name, once(F.from_json(framed, schema, STRICT_JSON)))
-    return parsed.withColumn(name, F.when(marker[_MARKER], document.dropFields(_MARKER)))
+    declared = StructType.fromDDL(ddl(fields))
+    marker = StructField(_MARKER, BooleanType())
+    parsed = rows.withColumn(name, once(F.from_json(framed, ArrayType(StructType([*declared, marker])), STRICT_JSON)))
+    document, ends_cleanly = F.get(name, 0), F.get(name, 1)[_MARKER]
+    # Inside a declared field, the parser takes a syntax error for a wrong type, leaves a null and carries on. So the
+    # few documents with a null are parsed again with nothing declared, where any error is final.
+    is_sound = F.get(F.from_json(framed, ArrayType(StructType([marker])), STRICT_JSON), 1)[_MARKER]
+    accepted = ends_cleanly & (_is_filled(document, declared) | is_sound)
+    return parsed.withColumn(name, once(F.when(accepted, document.dropFields(_MARKER))))
 
 
 def explode_json_array(rows: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
@@ -48,6 +56,13 @@ def explode_json_array(rows: DataFrame, column: str, fields: Mapping[str, str])
     return elements.select(*others, (F.col("_index") + 1).alias("element_no"), *values)
 
 
+def _is_filled(value: Column, data_type: DataType) -> Column:
+    """Whether a value surely has no null at any depth."""
+    if isinstance(data_type, StructType):
+        return reduce(operator.and_, (_is_filled(value[field.name], field.dataType) for field in data_type))
+    return F.lit(False) if isinstance(data_type, ArrayType | MapType) else value.isNotNull()
+
+
 def _variant_field(element: str, name: str, data_type: str) -> Column:
     path = f"$['{name}']"
     value = F.try_variant_get(element, path, data_type)

@@ -23,7 +23,7 @@ def all_present(*columns: str) -> Column:
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:
     """A handful of Python values, such as a run's log, as a DataFrame that needs no Python worker."""
     structs = [
-        F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns.items(), strict=True)])
+        F.struct(*[F.lit(value).cast(columns[name]).alias(name) for name, value in zip(columns, row, strict=True)])
         for row in rows
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

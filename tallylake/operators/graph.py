@@ -58,7 +58,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    attached = edges.join(_lowest_neighbours(edges), "high")
+    return attached.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -39,7 +39,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
     cells = union_all(
         rows.select(
-            F.inline(F.array(*[_cell(slot, name, kind) for slot, (of, name, kind) in enumerate(columns) if of == table]))
+            F.inline(F.array(*[_cell(columns.index((table, name, kind)), name, kind) for name, kind in rows.dtypes]))
         )
         for table, rows in tables.items()
     )

@@ -117,7 +117,12 @@ def source_freshness(
 
 
 def freshness_timeline(
-    rows: DataFrame, column: str, first: datetime, last: datetime, step: timedelta, rule: FreshnessRule = DEFAULT_FRESHNESS
+    rows: DataFrame,
+    column: str,
+    first: datetime,
+    last: datetime,
+    step: timedelta,
+    rule: FreshnessRule = DEFAULT_FRESHNESS,
 ) -> DataFrame:
     """What the freshness check says at every ``step`` from ``first`` to ``last``, from a single scan.
 

@@ -22,6 +22,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     shifts = (
         placed.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .select(*keys, "_slice", (F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)) - F.col("_first")).alias("_shift"))
+        .withColumn("_shift", F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)) - F.col("_first"))
     )
-    return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(name))
+    number = F.col("_place") + F.col("_shift") + 1
+    return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, number.alias(name))

@@ -34,7 +34,7 @@ def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def number_gaps(rows: DataFrame, key: str, number: str) -> DataFrame:
-    """Per key, how a sequence of integers is filled: ``first``, ``last``, how many are ``missing``, in how many ``gaps``.
+    """Per key, the ``first`` and ``last`` integer, and how many between them are ``missing``, in how many ``gaps``.
 
     Every 64 numbers fold into one bit mask before the shuffle. A run of present numbers begins at each set bit whose
     lower neighbour is clear, less the runs that go on across the seam between two masks.
@@ -63,7 +63,8 @@ def number_gaps(rows: DataFrame, key: str, number: str) -> DataFrame:
         .agg(*extent, (F.sum("runs") - (F.sum("touches") == 2).cast("int")).alias("runs"))
         .groupBy(key)
         .agg(*extent, (F.sum("runs") - 1).alias("gaps"))
-        .select(key, "first", "last", (F.col("last") - F.col("first") - (F.col("present") - 1)).alias("missing"), "gaps")
+        .withColumn("missing", F.col("last") - F.col("first") - (F.col("present") - 1))
+        .select(key, "first", "last", "missing", "gaps")
     )
 
 

@@ -27,7 +27,9 @@ LOAD_TIME_COLUMNS = {
 }
 
 
-def platform_freshness_report(spark: SparkSession, data_dir: str, *, checked_at: datetime = utc(2025, 7, 1, 4)) -> DataFrame:
+def platform_freshness_report(
+    spark: SparkSession, data_dir: str, *, checked_at: datetime = utc(2025, 7, 1, 4)
+) -> DataFrame:
     """Report for every large feed how old its newest row is, and whether that passes, warns or fails."""
     return union_all(
         source_freshness(read_raw(spark, data_dir, table), column, checked_at).select(

@@ -52,6 +52,15 @@ class Model:
     build: Callable[[Warehouse, str], object]
 
 
+@dataclass(frozen=True)
+class CheckOutcome:
+    """The stored reports of a warehouse's checks, and whether any of them is in error."""
+
+    tests: DataFrame
+    freshness: DataFrame
+    failed: bool
+
+
 def _append_customers(warehouse: Warehouse, data_dir: str) -> None:
     append_customers(warehouse.table(STAGING, CUSTOMERS_TABLE), staging.stg_customers.read(warehouse.spark, data_dir))
 
@@ -102,17 +111,16 @@ def build_models(warehouse: Warehouse, data_dir: str, select: Collection[str] =
     return union_all(_published(warehouse, model) for model in chosen)
 
 
-def check_warehouse(warehouse: Warehouse, checked_at: datetime | None = None) -> bool:
-    """Run the order tests and the freshness check and keep their results in ``audit``. True if neither is in error."""
-    orders, customers, categories = (
-        warehouse.table(STAGING, name).read() for name in (staging.stg_orders.name, CUSTOMERS_TABLE, staging.stg_categories.name)
-    )
-    _, tests_failed = run_order_tests(warehouse, orders, customers)
+def check_warehouse(warehouse: Warehouse, checked_at: datetime | None = None) -> CheckOutcome:
+    """Run the order tests and the freshness check, and keep their results in the ``audit`` layer."""
+    names = (staging.stg_orders.name, CUSTOMERS_TABLE, staging.stg_categories.name)
+    orders, customers, categories = (warehouse.table(STAGING, name).read() for name in names)
+    tests, tests_failed = run_order_tests(warehouse, orders, customers)
     freshness = source_freshness(categories, "created_at", checked_at or datetime.now(UTC))
-    is_stale = has_errors(warehouse.table(AUDIT, FRESHNESS_TABLE).replace(freshness))
-    if is_stale:
+    freshness = warehouse.table(AUDIT, FRESHNESS_TABLE).replace(freshness)
+    if is_stale := has_errors(freshness):
         log.warning("The category source is stale; see %s", warehouse.qualify(AUDIT, FRESHNESS_TABLE))
-    return not (tests_failed or is_stale)
+    return CheckOutcome(tests, freshness, tests_failed or is_stale)
 
 
 def retail_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def run_order_tests(warehouse: Warehouse, orders: DataFrame, customers: DataFram
 def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order rows with ``no_lines``, a ``subtotal`` unlike their lines' sum, or a ``total`` that does not add up."""
     lines = per_key(items, ["order_id"], F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
-    subtotal, discount, tax, shipping = map(F.zeroifnull, ("subtotal", "discount_amount", "tax_amount", "shipping_cost"))
+    subtotal, discount = F.zeroifnull("subtotal"), F.zeroifnull("discount_amount")
+    tax, shipping = F.zeroifnull("tax_amount"), F.zeroifnull("shipping_cost")
     lines_total, expected_total = total_or_zero(F.col("lines_total")), subtotal - discount + tax + shipping
     problem = (
         F.when(F.col("line_count").isNull(), "no_lines")
@@ -104,7 +105,7 @@ def orders_null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_ORDER_COLUMNS]))
     offenders = stg_orders.read(spark, data_dir).where(~all_present(*REQUIRED_ORDER_COLUMNS))
     return offenders.select(
-        F.explode(missing).alias("failed_column"), "order_id", "customer_id", "order_date", "order_status", "total_amount"
+        F.explode(missing).alias("failed_column"), *REQUIRED_ORDER_COLUMNS, "order_date", "order_status", "total_amount"
     )
 
 

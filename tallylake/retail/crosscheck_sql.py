@@ -1,4 +1,4 @@
-"""The results of the retail jobs, stated plainly in DuckDB SQL (time zone UTC). The tests compare the jobs with these."""
+"""The results of the retail jobs, stated plainly in DuckDB SQL (time zone UTC), for the tests to compare."""
 
 from tallylake.sources.schemas import RETAIL_TABLES
 
@@ -68,14 +68,15 @@ FROM ({SOLD_LINES}) GROUP BY CUBE (category_name, sales_month) HAVING count(*) >
 
 TOP_PRODUCTS = f"""
 SELECT category_id,
-       CAST(row_number() OVER (PARTITION BY category_id ORDER BY sum(amount) DESC, product_id) AS INTEGER) AS sales_rank,
+       CAST(row_number() OVER (PARTITION BY category_id ORDER BY sum(amount) DESC, product_id) AS INT) AS sales_rank,
        product_id, sum(amount) AS revenue, count(DISTINCT order_id) AS order_count
 FROM ({SOLD_LINES}) GROUP BY category_id, product_id HAVING sum(amount) IS NOT NULL QUALIFY sales_rank <= 3
 """
 
 BRAND_MARGINS = f"""
 SELECT *, net_revenue - goods_cost AS margin, (net_revenue - goods_cost) / nullif(net_revenue, 0) AS margin_rate
-FROM (SELECT brand, sales_month, count(*) FILTER (costed) AS costed_lines, count(*) FILTER (NOT costed) AS uncosted_lines,
+FROM (SELECT brand, sales_month,
+             count(*) FILTER (costed) AS costed_lines, count(*) FILTER (NOT costed) AS uncosted_lines,
              coalesce(sum(line_total) FILTER (costed), 0) AS net_revenue,
              coalesce(sum(quantity * cost) FILTER (costed), 0) AS goods_cost
       FROM (SELECT *, line_total + quantity + cost IS NOT NULL AS costed FROM ({_PRODUCT_SALES}))
@@ -222,7 +223,8 @@ FROM (SELECT o.*, coalesce(n, 0) AS line_count, coalesce(total, 0) AS lines_tota
              CAST(coalesce(subtotal, 0) AS DECIMAL(38, 2)) - coalesce(discount_amount, 0) + coalesce(tax_amount, 0)
              + coalesce(shipping_cost, 0) AS expected_total
       FROM raw_orders o
-      LEFT JOIN (SELECT order_id, count(*) AS n, sum(line_total) AS total FROM raw_order_items GROUP BY 1) USING (order_id))
+      LEFT JOIN (SELECT order_id, count(*) AS n, sum(line_total) AS total FROM raw_order_items GROUP BY 1)
+      USING (order_id))
 WHERE order_id IS NOT NULL AND problem IS NOT NULL
 """
 
@@ -258,7 +260,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
                min(cell_date) AS min_date, max(cell_date) AS max_date
-        FROM (SELECT "{column}" AS cell, CAST({"cell" if kind in ("date", "timestamp") else "NULL"} AS DATE) AS cell_date
+        FROM (SELECT "{column}" AS cell,
+                     CAST({"cell" if kind in ("date", "timestamp") else "NULL"} AS DATE) AS cell_date
               FROM {table})"""
     for table, columns in RETAIL_TABLES.items()
     for column, kind in columns.items()
@@ -269,6 +272,11 @@ SELECT * FROM raw_orders
 WHERE status = 'Completed' AND order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
 """
 
+CUSTOMER_PRODUCTS = f"""
+SELECT customer_id, product_id, order_date
+FROM ({PURCHASES}) JOIN raw_order_items USING (order_id) WHERE product_id IS NOT NULL
+"""
+
 RFM_SCORES = f"""
 SELECT *,
        CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS r_score,
@@ -294,7 +302,8 @@ FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY
 IDENTITY_CLUSTERS = """
 WITH RECURSIVE contacts AS (
     SELECT customer_id, 'email ' || lower(trim(email, ' ')) AS contact FROM raw_customers WHERE contains(email, '@')
-    UNION SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM raw_customers WHERE len(digits) >= 7),
+    UNION
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM raw_customers WHERE len(digits) >= 7),
 links AS (
     SELECT DISTINCT a.customer_id AS here, b.customer_id AS there
     FROM contacts a JOIN contacts b ON a.contact = b.contact AND a.customer_id <> b.customer_id),
@@ -304,6 +313,15 @@ reached AS (
 SELECT customer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY customer_id
 """
 
+ACTIVE_CUSTOMERS = """
+SELECT period, count(*) AS order_rows, count(DISTINCT customer_id) AS customers
+FROM (SELECT customer_id, unnest([strftime(order_date, '%Y-%m-%d'), strftime(order_date, '%Y-%m'), 'all']) AS period
+      FROM raw_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+GROUP BY period
+"""
+
+LINES_PER_PRODUCT = "SELECT product_id, count(*) AS lines FROM raw_order_items WHERE product_id IS NOT NULL GROUP BY 1"
+
 BASKETS = """
 SELECT DISTINCT order_id, product_id FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 """
@@ -320,10 +338,16 @@ SELECT pairs.*, a.n AS orders_a, b.n AS orders_b, pair_orders / a.n AS confidenc
 FROM pairs JOIN support a ON a.product_id = product_a JOIN support b ON b.product_id = product_b
 """
 
+COPURCHASE_SHARES = f"""
+SELECT a.product_id AS source, b.product_id AS target, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
+FROM ({BASKETS}) a JOIN ({BASKETS}) b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+"""
+
 REVIEW_SCORES = """
 WITH used AS (SELECT DISTINCT * FROM raw_reviews WHERE product_id IS NOT NULL AND rating BETWEEN 1 AND 5)
 SELECT product_id, count(*) AS review_count, count(*) FILTER (is_verified_purchase) AS verified_count,
-       avg(rating) AS avg_rating, (sum(rating) + 10 * (SELECT avg(rating) FROM used)) / (count(*) + 10) AS smoothed_rating
+       avg(rating) AS avg_rating,
+       (sum(rating) + 10 * (SELECT avg(rating) FROM used)) / (count(*) + 10) AS smoothed_rating
 FROM used GROUP BY product_id
 """
 

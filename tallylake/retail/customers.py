@@ -106,7 +106,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         [
             members.join(sizes, "component"),
             sizes.withColumn("node", F.col("component")),
-            accounts.select(F.col("customer_id").alias("node"), F.col("customer_id").alias("component"), F.lit(1).alias("size")),
+            accounts.select("customer_id", "customer_id", F.lit(1)).toDF("node", "component", "size"),
         ]
     )
     return claims.groupBy(F.col("node").alias("customer_id")).agg(

@@ -23,7 +23,10 @@ def daily_balance(logs: DataFrame) -> DataFrame:
     days = (
         movements(logs)
         .groupBy("product_id", utc_date(F.col("log_time")).alias("log_date"))
-        .agg(F.sum(F.greatest(change, F.lit(0))).alias("units_in"), F.sum(F.greatest(-change, F.lit(0))).alias("units_out"))
+        .agg(
+            F.sum(F.greatest(change, F.lit(0))).alias("units_in"),
+            F.sum(F.greatest(-change, F.lit(0))).alias("units_out"),
+        )
     )
     # However busy a product is, its window holds one row for each calendar day.
     balance = F.sum(F.col("units_in") - F.col("units_out")).over(Window.partitionBy("product_id").orderBy("log_date"))
@@ -32,7 +35,8 @@ def daily_balance(logs: DataFrame) -> DataFrame:
 
 def reconcile_stock(products: DataFrame, logs: DataFrame) -> DataFrame:
     """The products that are an ``unknown_product`` to the catalogue, ``not_booked``, or a ``mismatch`` with the log."""
-    booked = products.where(F.col("product_id").isNotNull()).select("product_id", "stock_quantity", F.lit(True).alias("listed"))
+    listed = products.where(F.col("product_id").isNotNull())
+    booked = listed.select("product_id", "stock_quantity", F.lit(True).alias("listed"))
     stock = (
         union_all([booked, movements(logs)])
         .groupBy("product_id")
@@ -79,4 +83,5 @@ def inventory_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every order line the product's logged stock at the moment of the order."""
-    return stock_when_ordered(*[model.read(spark, data_dir) for model in (stg_order_items, stg_orders, stg_inventory_logs)])
+    items, orders, logs = (model.read(spark, data_dir) for model in (stg_order_items, stg_orders, stg_inventory_logs))
+    return stock_when_ordered(items, orders, logs)

@@ -28,6 +28,6 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str, *, iterations: i
 def approx_frequent_products(
     spark: SparkSession, data_dir: str, *, share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """Find the products that fill at least ``share`` of the order lines, in memory that ignores the catalogue's size."""
+    """Find the products that fill at least ``share`` of the order lines, in a fixed amount of memory."""
     frequent = frequent_items(stg_order_items.read(spark, data_dir), "product_id", share, tolerance)
     return frequent.toDF("product_id", "approx_lines", "total_lines")

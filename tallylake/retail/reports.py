@@ -57,7 +57,8 @@ def brand_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     A line that lacks its total, its quantity or its product's cost would distort the margin, so it is only counted.
     """
     tables = SalesTables.read(spark, data_dir)
-    lines = sold_lines(tables.items, completed_orders(tables.orders), product_lookup(tables.products, ["brand", "cost"]))
+    products = product_lookup(tables.products, ["brand", "cost"])
+    lines = sold_lines(tables.items, completed_orders(tables.orders), products)
     costed, copies = all_present("line_total", "quantity", "cost"), F.col("copies")
     months = lines.groupBy("brand", F.trunc("sales_date", "month").alias("sales_month")).agg(
         F.sum(F.when(costed, copies).otherwise(0)).alias("costed_lines"),

@@ -67,4 +67,5 @@ def product_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_purchase_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the verified-purchase flag of every review against its author's earlier completed orders."""
-    return check_review_purchases(*[model.read(spark, data_dir) for model in (stg_reviews, stg_orders, stg_order_items)])
+    reviews, orders, items = (model.read(spark, data_dir) for model in (stg_reviews, stg_orders, stg_order_items))
+    return check_review_purchases(reviews, orders, items)

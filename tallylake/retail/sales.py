@@ -38,7 +38,8 @@ class SalesTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> SalesTables:
         """Stage them from the raw tables of a data folder."""
-        return cls(*[model.read(spark, data_dir) for model in (stg_orders, stg_order_items, stg_products, stg_categories)])
+        models = (stg_orders, stg_order_items, stg_products, stg_categories)
+        return cls(*[model.read(spark, data_dir) for model in models])
 
     def catalogue(self) -> DataFrame:
         """Each product with the name of its category. Products without a known category drop out."""
@@ -46,7 +47,8 @@ class SalesTables:
 
     def sold_lines(self, *attributes: str, item_key: str = "order_id") -> DataFrame:
         """The sold lines of products with a known category, with those ``attributes`` of the catalogue."""
-        return sold_lines(self.items, completed_orders(self.orders), product_lookup(self.catalogue(), attributes), item_key)
+        products = product_lookup(self.catalogue(), attributes)
+        return sold_lines(self.items, completed_orders(self.orders), products, item_key)
 
 
 def order_details(tables: SalesTables, item_key: str = "order_id", loaded_at: datetime | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of the sensor jobs, stated plainly in DuckDB SQL (time zone UTC). The tests compare the jobs with these."""
+"""The results of the sensor jobs, stated plainly in DuckDB SQL (time zone UTC), for the tests to compare."""
 
 _WHOLE_NUMBER = "CASE WHEN json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '{0}' AS INTEGER) END"
 
@@ -37,7 +37,8 @@ FROM offers WHERE minute_start <= last_seen GROUP BY sensor_id, minute_start
 """
 
 OUTLIER_READINGS = f"""
-WITH centred AS (SELECT *, median(temperature) OVER (PARTITION BY sensor_id) AS median_temperature FROM ({TIMED_READINGS})),
+WITH centred AS (
+    SELECT *, median(temperature) OVER (PARTITION BY sensor_id) AS median_temperature FROM ({TIMED_READINGS})),
 scaled AS (SELECT *, median(abs(temperature - median_temperature)) OVER (PARTITION BY sensor_id) AS spread FROM centred)
 SELECT msg_partition, msg_offset, sensor_id, event_at AS event_time, temperature, median_temperature,
        0.6745 * (temperature - median_temperature) / nullif(spread, 0) AS score

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.storage import matching_paths, shared_folder, unique_name
+from tallylake.storage import absolute_path, matching_paths, shared_folder, unique_name
 
 _LOAD_COLUMN = "_load"
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
@@ -44,7 +45,8 @@ def list_namespaces(spark: SparkSession) -> list[str]:
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The tables and views of a namespace."""
-    return [row.tableName for row in spark.sql(f"SHOW TABLES IN {sql_name(namespace)}").collect() if not row.isTemporary]
+    listing = spark.sql(f"SHOW TABLES IN {sql_name(namespace)}")
+    return [row.tableName for row in listing.collect() if not row.isTemporary]
 
 
 def describe_table(spark: SparkSession, name: str, partition: str = "") -> DataFrame:
@@ -52,6 +54,12 @@ def describe_table(spark: SparkSession, name: str, partition: str = "") -> DataF
     return spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)} {partition}")
 
 
+def column_types(spark: SparkSession, name: str) -> dict[str, str]:
+    """A table's columns with their declared types. A DataFrame's schema would show ``varchar(n)`` as ``string``."""
+    columns = takewhile(lambda row: row.data_type, describe_table(spark, name).collect())
+    return {row.col_name: row.data_type for row in columns}
+
+
 def table_location(spark: SparkSession, name: str, partition: str = "") -> str:
     """The folder in which a table, or one partition of it, is stored."""
     description = describe_table(spark, name, partition).collect()
@@ -103,14 +111,21 @@ class Table:
             self._create(rows, f"LOCATION {sql_text(version)}")
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` all at once, as a partition of their own. Earlier files are not touched."""
-        load = unique_name("load")
-        rows.write.parquet(f"{self.folder}/{_LOAD_COLUMN}={load}")
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add ``rows`` all at once, as a partition of their own. Earlier files are not touched.
+
+        A ``load`` that has a name is added only once, however often the call is repeated.
+        """
+        part = unique_name("load")
+        rows.write.parquet(f"{self.folder}/{part}")
         if not self.exists():
             layout = f"PARTITIONED BY ({_LOAD_COLUMN}) LOCATION {sql_text(self.folder)}"
-            self._create(rows.withColumn(_LOAD_COLUMN, F.lit(load)), layout)
-        self.spark.sql(f"ALTER TABLE {sql_name(self.name)} ADD PARTITION ({_LOAD_COLUMN} = {sql_text(load)})")
+            self._create(rows.withColumn(_LOAD_COLUMN, F.lit(part)), layout)
+        self.spark.sql(
+            f"ALTER TABLE {sql_name(self.name)} "
+            f"ADD IF NOT EXISTS PARTITION ({_LOAD_COLUMN} = {sql_text(load or part)}) "
+            f"LOCATION {sql_text(f'{self.folder}/{part}')}"
+        )
 
     def retired_folders(self) -> list[str]:
         """Replaced and abandoned versions, which a retention policy may remove once nobody reads them."""
@@ -130,6 +145,11 @@ class Warehouse:
     root: str
     prefix: str = ""
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+        """The warehouse in a folder. The path is made absolute, as the catalog would misread a relative one."""
+        return cls(spark, absolute_path(spark, root), prefix)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, apart from all others."""

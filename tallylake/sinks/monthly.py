@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import month_label
 from tallylake.sinks.catalog import sql_name, sql_text, table_location
 from tallylake.sources.schemas import ddl
-from tallylake.storage import exists, is_complete, marked_writer, matching_paths, move_into, unique_name
+from tallylake.storage import exists, has_data, is_complete, marked_writer, matching_paths, move_into, unique_name
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 MONTH_OF_PROPERTY = "partitioned.by.month.of"
@@ -41,9 +41,13 @@ class MonthlyTable:
         return f"{self.date_column}_month"
 
     def create(self) -> MonthlyTable:
-        """Create the table unless it exists."""
+        """Create the table unless it exists. Files left in its folder would mix with new ones, so they are refused."""
+        if self.spark.catalog.tableExists(self.name):
+            return self
+        if has_data(self.spark, self.folder):
+            raise RuntimeError(f"{self.folder} holds data, but the catalog does not know the table {self.name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name(self.name)} ({ddl({**self.columns, self.month_column: 'string'})}) "
+            f"CREATE TABLE {sql_name(self.name)} ({ddl({**self.columns, self.month_column: 'string'})}) "
             f"USING parquet PARTITIONED BY ({self.month_column}) LOCATION {sql_text(self.folder)} "
             f"TBLPROPERTIES ({sql_text(MONTH_OF_PROPERTY)} = {sql_text(self.date_column)})"
         )
@@ -106,7 +110,8 @@ class MonthlyTable:
         if not crowded:
             return
         counts = [needed[month] for month in crowded]
-        index = F.array_position(F.lit([month or "" for month in crowded]), F.coalesce(self.month_column, F.lit(""))) - 1
+        labels = F.lit([month or "" for month in crowded])
+        index = F.array_position(labels, F.coalesce(self.month_column, F.lit(""))) - 1
         # A row's place in storage spreads even identical rows evenly, and is the same when a task is run again.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         file_number = F.get(F.lit([0, *accumulate(counts)]), index) + F.pmod(place, F.get(F.lit(counts), index))

@@ -20,7 +20,7 @@ _HISTOGRAM_DEPTH = 7
 
 @dataclass(frozen=True)
 class Database:
-    """How to connect. ``options`` are Spark's JDBC options, such as ``user`` and ``password``, and are never printed."""
+    """How to connect. ``options`` are Spark's JDBC options, such as ``user`` and ``password``. None is printed."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -38,14 +38,21 @@ class Database:
         return {**self.options, "url": self.url}
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by the ``spark.tallylake.jdbc.*`` settings, such as ``spark.tallylake.jdbc.url``."""
+    def configured(cls, spark: SparkSession) -> Database:
+        """The database named by ``spark.tallylake.jdbc.url``. Other settings with that prefix are its options."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url", ""), options) if options else cls.embedded(spark)
+        if "url" not in options:
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to name a database.")
+        return cls(options.pop("url"), options)
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Database:
+        """The configured database if there is one, else a new embedded one."""
+        return cls.configured(spark) if spark.conf.get(f"{SETTINGS_PREFIX}url", None) else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:

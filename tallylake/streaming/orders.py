@@ -79,13 +79,17 @@ class DispatchMatch(StreamJob):
         super().__init__(spark, folder)
         self._within_seconds = within_seconds
         self._seen = MergedBatches(spark, f"{folder}/seen", self.SEEN_COLUMNS, merge=lambda rows: rows)
-        self.matches = AppendedBatches(spark, f"{folder}/matches", self.MATCH_COLUMNS)
+        self._matches = AppendedBatches(spark, f"{folder}/matches", self.MATCH_COLUMNS)
 
     def prepare(self, orders: DataFrame, logs: DataFrame) -> DataFrame:
         order_id = F.substr("reference_id", F.lit(len(ORDER_PREFIX) + 1)).try_cast("bigint")
         names_order = F.col("reference_id") == F.concat(F.lit(ORDER_PREFIX), order_id.cast("string"))
         dispatches = logs.where((F.col("movement_type") == DISPATCH_MOVEMENT) & names_order).select(
-            F.lit(False).alias("is_order"), order_id.alias("order_id"), F.col("log_time").alias("at"), "log_id", "product_id"
+            F.lit(False).alias("is_order"),
+            order_id.alias("order_id"),
+            F.col("log_time").alias("at"),
+            "log_id",
+            "product_id",
         )
         placed = orders.select(F.lit(True).alias("is_order"), "order_id", F.col("order_date").alias("at"))
         both = union_all([dispatches, placed]).where(all_present("order_id", "at"))
@@ -97,7 +101,11 @@ class DispatchMatch(StreamJob):
         new = seen.where(is_new)
         first_period, last_period = new.agg(F.min("period") - 1, F.max("period") + 1).first()
         nearby = seen.where(F.col("period").between(first_period, last_period))
-        self.matches.add(self._pairs(new, nearby).union(self._pairs(nearby.where(~is_new), new)), batch_id)
+        self._matches.add(self._pairs(new, nearby).union(self._pairs(nearby.where(~is_new), new)), batch_id)
+
+    def read(self) -> DataFrame:
+        """The pairs found so far."""
+        return self._matches.read()
 
     def _pairs(self, with_orders: DataFrame, with_logs: DataFrame) -> DataFrame:
         period = F.col("period")
@@ -123,4 +131,4 @@ def order_lines_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_dispatch_stream_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the order stream with the stream of stock movements, to measure dispatch delays of up to three days."""
     streams = [model(read_stream(spark, data_dir, model.source)) for model in (stg_orders, stg_inventory_logs)]
-    return DispatchMatch(spark, scratch_folder(spark, "dispatch_match")).catch_up(*streams).matches.read()
+    return DispatchMatch(spark, scratch_folder(spark, "dispatch_match")).catch_up(*streams).read()

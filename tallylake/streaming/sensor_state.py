@@ -44,7 +44,8 @@ class FirstCopies(StreamJob):
     def _earliest(self, readings: DataFrame) -> DataFrame:
         # A reading without an id is a group of its own, so that nulls do not gather in one task.
         own_place = [F.when(F.col("message_id").isNull(), F.col(name)) for name in ("msg_partition", "msg_offset")]
-        return readings.groupBy("message_id", *own_place).agg(F.min(F.struct(*self.COLUMNS)).alias("kept")).select("kept.*")
+        earliest = F.min(F.struct(*self.COLUMNS)).alias("earliest")
+        return readings.groupBy("message_id", *own_place).agg(earliest).select("earliest.*")
 
 
 class WindowStats(StreamJob):
@@ -61,7 +62,8 @@ class WindowStats(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 5 * MINUTE) -> None:
         super().__init__(spark, folder)
         self._window_seconds = window_seconds
-        columns = {"sensor_id": "string", "window_start": "timestamp"} | {name: kind for name, (kind, _) in self.PARTIALS.items()}
+        columns = {"sensor_id": "string", "window_start": "timestamp"}
+        columns |= {name: data_type for name, (data_type, _) in self.PARTIALS.items()}
         self._windows = MergedBatches(spark, f"{folder}/windows", columns, self._combine)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ class Sessions(StreamJob):
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return timed_readings(messages).select("sensor_id", "event_at", "event_at", F.lit(1).cast("bigint")).toDF(*self.COLUMNS)
+        spans = timed_readings(messages).select("sensor_id", "event_at", "event_at", F.lit(1).cast("bigint"))
+        return spans.toDF(*self.COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._sessions.add(batch, batch_id)
@@ -140,7 +143,8 @@ class LatestState(StreamJob):
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        reading = F.struct(F.col("event_at").alias("last_event_time"), "msg_partition", "msg_offset", "message_id", *MEASURES)
+        recency = [F.col("event_at").alias("last_event_time"), "msg_partition", "msg_offset"]
+        reading = F.struct(*recency, "message_id", *MEASURES)
         return (
             timed_readings(messages)
             .groupBy("sensor_id")
@@ -162,7 +166,7 @@ class LatestState(StreamJob):
 
 
 class HeatAlerts(StreamJob):
-    """Finds the runs in which a sensor stays above ``limit`` for at least ``min_points`` successive seconds with a reading.
+    """Finds the runs in which a sensor is above ``limit`` in at least ``min_points`` successive seconds with a reading.
 
     A late reading can split or join runs, so each second's highest temperature is kept. A batch turns only the
     sensor-hours that it touches into stretches of hot or cool points. Stretches inside an hour are final; only those
@@ -171,7 +175,12 @@ class HeatAlerts(StreamJob):
 
     HOUR_KEY = {"sensor_id": "string", "hour": "bigint"}
     POINT_COLUMNS = {**HOUR_KEY, "event_at": "timestamp", "temperature": "double", "batch_id": "bigint"}
-    ALERT_COLUMNS = {"started_at": "timestamp", "ended_at": "timestamp", "point_count": "bigint", "peak_temperature": "double"}
+    ALERT_COLUMNS = {
+        "started_at": "timestamp",
+        "ended_at": "timestamp",
+        "point_count": "bigint",
+        "peak_temperature": "double",
+    }
     STRETCH_COLUMNS = {**HOUR_KEY, **ALERT_COLUMNS, "at_edge": "boolean", "batch_id": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str, limit: float = 30, min_points: int = 3) -> None:
@@ -213,7 +222,8 @@ class HeatAlerts(StreamJob):
         in_order = Window.partitionBy(*self.HOUR_KEY).orderBy("started_at")
         breaks = self._is_hot != F.lag(self._is_hot).over(in_order)
         stretches = self._join_stretches(singles.toDF(*self.HOUR_KEY, *self.ALERT_COLUMNS), list(self.HOUR_KEY), breaks)
-        return stretches.withColumn("at_edge", F.lag("hour").over(in_order).isNull() | F.lead("hour").over(in_order).isNull())
+        at_edge = F.lag("hour").over(in_order).isNull() | F.lead("hour").over(in_order).isNull()
+        return stretches.withColumn("at_edge", at_edge)
 
     def _hottest(self, points: DataFrame) -> DataFrame:
         return points.groupBy(*self.HOUR_KEY, "event_at").agg(

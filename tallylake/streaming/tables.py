@@ -95,7 +95,8 @@ class MergedBatches:
 
     def _parts(self) -> list[_Part]:
         """The complete parts that no later part has absorbed, oldest first."""
-        names = [path.split("/")[-2] for path in matching_paths(self._spark, f"{self._folder}/batches_*/{SUCCESS_MARKER}")]
+        markers = matching_paths(self._spark, f"{self._folder}/batches_*/{SUCCESS_MARKER}")
+        names = [marker.split("/")[-2] for marker in markers]
         found = [_Part(*map(int, name.split("_")[1:3]), f"{self._folder}/{name}") for name in names]
         live: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch)):

@@ -39,11 +39,16 @@ class TransactionFileLoad(StreamJob):
         batch.persist()
         try:
             self.rejected.add(batch.where(is_overlong()), batch_id)
-            self.table.append_once(normalize_transactions(batch.where(~is_overlong())), f"{self.folder}/staging/{batch_id}")
+            accepted = normalize_transactions(batch.where(~is_overlong()))
+            self.table.append_once(accepted, f"{self.folder}/staging/{batch_id}")
         finally:
             batch.unpersist()
 
+    def read(self) -> DataFrame:
+        """The loaded transactions."""
+        return self.table.read()
+
     def summary(self) -> DataFrame:
         """For each month of the table: its rows, the number of files they came from, and their total amount."""
         files = F.count_distinct("source_file").alias("source_files")
-        return self.table.read().groupBy("dt_month").agg(F.count("*").alias("row_count"), files, total_amount())
+        return self.read().groupBy("dt_month").agg(F.count("*").alias("row_count"), files, total_amount())

@@ -53,7 +53,8 @@ FROM ({LOADED}) WHERE dt BETWEEN '2024-11-15' AND '2025-02-14' GROUP BY ALL
 RESTATED_MONTHS = f"""
 SELECT dt_month, restated, CAST(sum(copies) AS BIGINT) AS rows_before, CAST(sum(kept) AS BIGINT) AS rows_after,
        sum(CAST(amount AS DECIMAL(38, 2)) * kept) AS total_amount
-FROM (SELECT *, coalesce(dt_month IN ('2025-01', '2025-02', '2025-03'), false) AS restated, if(restated, 1, copies) AS kept
+FROM (SELECT *, coalesce(dt_month IN ('2025-01', '2025-02', '2025-03'), false) AS restated,
+             if(restated, 1, copies) AS kept
       FROM (SELECT * EXCLUDE (file_name), count(*) AS copies FROM ({LOADED}) GROUP BY ALL))
 GROUP BY dt_month, restated
 """

@@ -118,7 +118,8 @@ def transactions_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions whose date is missing or unreadable, with the text as it was delivered."""
     undated = check_not_null(normalize_transactions(archived_records(spark, data_dir)), "dt")
     reason = F.when(F.col("transaction_date").isNull(), "missing").otherwise("unreadable")
-    return undated.select("customer_id", "transaction_date", "product_purchased", "transaction_amount", reason.alias("reason"))
+    shown = ["customer_id", "transaction_date", "product_purchased", "transaction_amount"]
+    return undated.select(*shown, reason.alias("reason"))
 
 
 def transactions_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

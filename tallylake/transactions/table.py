@@ -13,7 +13,7 @@ from tallylake.functions.money import MONEY, MONEY_TOTAL
 from tallylake.functions.times import utc, utc_date
 from tallylake.operators.frames import literal_rows, union_all
 from tallylake.operators.profile import preview
-from tallylake.sinks.catalog import Warehouse, drop_table, list_namespaces, list_tables, table_location
+from tallylake.sinks.catalog import Warehouse, column_types, drop_table, list_namespaces, list_tables, table_location
 from tallylake.sinks.monthly import DEFAULT_FILE_BYTES, MONTH_OF_PROPERTY, MonthlyTable
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize, scratch_folder, unique_name
@@ -49,10 +49,13 @@ _DESCRIPTION_COLUMNS = {
 }
 
 
-def create_table(warehouse: Warehouse, name: str = TABLE_NAME, extra_columns: Mapping[str, str] | None = None) -> MonthlyTable:
+def create_table(
+    warehouse: Warehouse, name: str = TABLE_NAME, extra_columns: Mapping[str, str] | None = None
+) -> MonthlyTable:
     """The typed table, partitioned by the month of ``dt``. It and its namespace are created if they are missing."""
     place = warehouse.table(NAMESPACE, name)
-    return MonthlyTable(warehouse.spark, place.name, place.folder, {**TABLE_COLUMNS, **(extra_columns or {})}, "dt").create()
+    columns = {**TABLE_COLUMNS, **(extra_columns or {})}
+    return MonthlyTable(warehouse.spark, place.name, place.folder, columns, "dt").create()
 
 
 def load_transactions(warehouse: Warehouse, records: DataFrame, name: str = TABLE_NAME) -> MonthlyTable:
@@ -67,11 +70,12 @@ def describe_columns(table: MonthlyTable) -> DataFrame:
     """What the catalog says of each declared column, with the table's number of rows and its location."""
     spark = table.spark
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
-    declared = [column for column in spark.catalog.listColumns(table.name) if not column.isPartition]
+    stored_types = column_types(spark, table.name)
+    del stored_types[table.month_column]
     whole_table = (table.read().count(), table_location(spark, table.name))
     rows = [
-        (ordinal, column.name, column.dataType, column.name == properties[MONTH_OF_PROPERTY], *whole_table)
-        for ordinal, column in enumerate(declared, start=1)
+        (ordinal, name, data_type, name == properties[MONTH_OF_PROPERTY], *whole_table)
+        for ordinal, (name, data_type) in enumerate(stored_types.items(), start=1)
     ]
     return literal_rows(spark, _DESCRIPTION_COLUMNS, rows)
 
@@ -81,7 +85,11 @@ def period_report(table: MonthlyTable, first: date, last: date) -> DataFrame:
     return (
         table.read_period(first, last)
         .groupBy("dt_month", "payment_method", "transaction_status", "transaction_type")
-        .agg(F.count("*").alias("transaction_count"), F.count_distinct("customer_id").alias("customer_count"), total_amount())
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            total_amount(),
+        )
     )
 
 
@@ -91,7 +99,8 @@ def remove_repeats(table: MonthlyTable, months: Collection[str]) -> DataFrame:
     table.restate(months, lambda rows: rows.distinct())
     after = table.read().groupBy("dt_month").agg(F.count("*").alias("rows_after"), total_amount())
     restated = F.col("dt_month").isin(*months).eqNullSafe(True)
-    return _side_by_side(before, after).select("dt_month", restated.alias("restated"), "rows_before", "rows_after", "total_amount")
+    report = _side_by_side(before, after)
+    return report.select("dt_month", restated.alias("restated"), "rows_before", "rows_after", "total_amount")
 
 
 def compact_and_report(table: MonthlyTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
@@ -159,7 +168,9 @@ def transactions_month_restatement(
     return remove_repeats(_loaded_table(spark, data_dir), months)
 
 
-def transactions_table_compaction(spark: SparkSession, data_dir: str, *, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+def transactions_table_compaction(
+    spark: SparkSession, data_dir: str, *, file_bytes: int = DEFAULT_FILE_BYTES
+) -> DataFrame:
     """Load the deliveries quarter by quarter, then compact the small files that late rows leave in old months."""
     lines, warehouse = read_raw(spark, data_dir, "transaction_lines"), Warehouse.scratch(spark)
     landed_at = F.col("landed_at")

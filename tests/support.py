@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.session import build_session
 from tallylake.sources.schemas import TABLES
 
+SENSOR_START = datetime(2025, 6, 29, tzinfo=UTC)
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -99,6 +102,14 @@ def add_file(folder: Path, table: str, rows: Iterable | pa.Table) -> None:
     os.utime(file, (1_700_000_000 + number,) * 2)
 
 
+def sensor_message(offset: int, second: int, temperature: float | None, delay: float = 0) -> tuple:
+    """A row of the message log for the sensor ``s``, measured at ``second`` and delivered ``delay`` seconds later."""
+    measured = SENSOR_START + timedelta(seconds=second)
+    value = {"sensor_id": "s", "temperature": temperature}
+    payload = json.dumps({"id": str(offset), "timestamp": measured.isoformat(), "value": value})
+    return offset, 0, measured + timedelta(seconds=delay), payload.encode()
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -114,7 +125,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with nulls first and times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
-        [value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value for value in column.to_pylist()]
+        [value.astimezone(UTC) if getattr(value, "tzinfo", None) else value for value in column.to_pylist()]
         for column in table.columns
     ]
     return in_order(zip(*columns))
@@ -125,7 +136,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [
-            (value is not None, 0 if isinstance(value, float) else repr(value) if isinstance(value, dict | list) else value)
+            (value is not None, {float: 0, dict: repr(value), list: repr(value)}.get(type(value), value))
             for value in row
         ]
         return exact, [value for value in row if isinstance(value, float)]
@@ -143,7 +154,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        assert all(map(same, got, wanted)), f"got {got}, expected {wanted} ({len(actual)} rows, expected {len(expected)})"
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
@@ -159,3 +170,8 @@ def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but every task that meets a row fails with the message "stopped"."""
+    return rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
