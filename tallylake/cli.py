@@ -20,6 +20,7 @@ from tallylake.sinks.catalog import Warehouse
 from tallylake.sources.jdbc import Database
 from tallylake.sources.schemas import RETAIL_TABLES
 from tallylake.sources.streams import read_stream, read_topic
+from tallylake.storage import release_scratch
 from tallylake.streaming import sensor_delivery, sensor_state
 from tallylake.streaming.transactions import TransactionFileLoad, watch_inbox
 
@@ -73,11 +74,15 @@ def _run_job(arguments: argparse.Namespace) -> None:
         parameters = {name: _parse_like(defaults[name], text) for name, text in arguments.set}
     except ValueError as error:
         raise SystemExit(f"Unreadable parameter: {error}") from None
-    result = job(_session(arguments), arguments.data, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    spark = _session(arguments)
+    try:
+        result = job(spark, arguments.data, **parameters)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
+    finally:
+        release_scratch(spark)
 
 
 def _extract(arguments: argparse.Namespace) -> None:

@@ -23,6 +23,14 @@ FROM (SELECT call_id, called_at, unnest(coins) AS coin, generate_subscripts(coin
             WHERE endpoint = 'ticker' AND json_type(doc) = 'ARRAY'))
 """
 
+HOURLY_CANDLES = f"""
+SELECT coin_id, date_trunc('hour', called_at) AS period_start, count(*) AS quote_count,
+       first(price ORDER BY called_at, call_id, element_no) AS open_usd, max(price) AS high_usd, min(price) AS low_usd,
+       last(price ORDER BY called_at, call_id, element_no) AS close_usd
+FROM (SELECT *, TRY_CAST(price_usd AS DOUBLE) AS price FROM ({TICKER_RECORDS}))
+WHERE coin_id IS NOT NULL AND price IS NOT NULL GROUP BY coin_id, period_start
+"""
+
 _WEATHER_ANSWERS = f"SELECT * FROM ({_ANSWERS}) WHERE endpoint = 'weather' AND json_type(doc) = 'OBJECT'"
 
 # The text of a JSON string keeps its quotes, so only JSON numbers survive these casts.

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.text import parse_number
+from tallylake.functions.times import HOUR, period_start
 from tallylake.operators.documents import explode_json_array
+from tallylake.operators.frames import all_present
 from tallylake.sources.http import HTTP_OK
 from tallylake.sources.tables import read_raw
 
@@ -22,6 +25,24 @@ def ticker_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def price_candles(records: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Each coin's first, highest, lowest and last price in every period. Unreadable prices are ignored."""
+    quotes = records.withColumn("price", parse_number(F.col("price_usd"))).where(all_present("coin_id", "price"))
+    quoted = F.struct("called_at", "call_id", "element_no")
+    return quotes.groupBy("coin_id", period_start(F.col("called_at"), seconds).alias("period_start")).agg(
+        F.count("*").alias("quote_count"),
+        F.min_by("price", quoted).alias("open_usd"),
+        F.max("price").alias("high_usd"),
+        F.min("price").alias("low_usd"),
+        F.max_by("price", quoted).alias("close_usd"),
+    )
+
+
 def coin_ticker_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the coin ticker's responses, each a JSON array, into one record for each element."""
     return ticker_records(read_raw(spark, data_dir, "api_responses"))
+
+
+def coin_price_candles(spark: SparkSession, data_dir: str, *, seconds: int = HOUR) -> DataFrame:
+    """Condense the polled coin prices into hourly open, high, low and close."""
+    return price_candles(coin_ticker_records(spark, data_dir), seconds)

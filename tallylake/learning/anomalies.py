@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import per_key
+from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize
-from tallylake.transactions.records import archived_records, normalize_transactions
+from tallylake.transactions.records import ARCHIVE, normalize_transactions, parse_lines
 
 # What is usual overall enters each customer's profile with the weight of this many transactions.
 PRIOR_TRANSACTIONS = 5
@@ -64,5 +65,5 @@ def score_transactions(transactions: DataFrame, flag_score: float = FLAG_SCORE)
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what is usual for each customer and score every transaction by how far it departs, for fraud checks."""
-    typed = normalize_transactions(archived_records(spark, data_dir))
+    typed = normalize_transactions(parse_lines(read_raw(spark, data_dir, ARCHIVE)))
     return score_transactions(typed.select("file_name", "line_no", "customer_id", "dt", "amount", "payment_method"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc
@@ -20,6 +20,8 @@ from tallylake.storage import materialize
 
 TREND_HALF_LIFE_DAYS = 180
 SHARE_HALF_LIFE_DAYS = 90
+COMPARED_WEEKS = 8
+EXCEPTIONAL_RATIO = 2
 
 
 def forecast_demand(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -54,10 +56,19 @@ def _weight(half_life: int) -> Column:
     return F.pow(F.lit(2.0), F.col("day") / half_life)
 
 
+def _without_exceptional_days(totals: DataFrame) -> DataFrame:
+    """Replace one-off peaks and closed days by what that weekday usually sold in the same weeks."""
+    same_weekdays = Window.partitionBy(F.pmod("day", WEEK_DAYS), F.floor(F.col("day") / (COMPARED_WEEKS * WEEK_DAYS)))
+    usual = F.median("units").over(same_weekdays)
+    is_exceptional = ~F.try_divide("units", usual).between(1 / EXCEPTIONAL_RATIO, EXCEPTIONAL_RATIO)
+    return totals.withColumn("units", F.when(is_exceptional, usual).otherwise(F.col("units")))
+
+
 def _shop_forecast(daily: DataFrame, days: int) -> DataFrame:
     """One array with the shop's units on each coming day: a weighted linear trend times the weekday's factor."""
     calendar = daily.agg(F.min("day").alias("first")).select(F.explode(F.sequence("first", F.lit(-1))).alias("day"))
     totals = union_all([daily, calendar]).groupBy("day").agg(F.zeroifnull(F.sum("units")).alias("units"))
+    totals = _without_exceptional_days(totals)
     weight, day, units = _weight(TREND_HALF_LIFE_DAYS), F.col("day").cast("double"), F.col("units")
 
     def mean(value: Column) -> Column:

@@ -7,7 +7,7 @@ first element of an array whose second element is a marker: the marker arrives o
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,18 @@ from tallylake.sources.files import STRICT_JSON
 from tallylake.sources.schemas import ddl
 
 _MARKER = "_end_of_text_"
+_MEMBERS = "map<string,variant>"
+# Spark's names for the kinds of value in a variant, and their names in JSON.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -45,17 +57,51 @@ def explode_json_array(rows: DataFrame, column: str, fields: Mapping[str, str])
 
     Text that is no well-formed array gives no rows. An element that is no object gives a row of nulls.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f',"{_MARKER}"]')))
     others = [name for name in rows.columns if name != column]
-    elements = (
-        rows.withColumn(column, once(framed))
-        .where(F.try_variant_get(column, "$[1]", "string") == _MARKER)
-        .select(*others, F.posexplode(F.try_variant_get(column, "$[0]", "array<variant>")).alias("_index", column))
-    )
+    arrays = _decode_untyped(rows, column, "array<variant>")
+    elements = arrays.select(*others, F.posexplode(column).alias("_index", column))
     values = [_variant_field(column, name, data_type).alias(name) for name, data_type in fields.items()]
     return elements.select(*others, (F.col("_index") + 1).alias("element_no"), *values)
 
 
+def json_field_census(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """In how many ``documents`` each ``field`` occurs with each ``json_type``, and the ``declared_type``, if any.
+
+    Reading with a schema silently ignores new fields and nulls changed ones; this shows both. Nested fields are named
+    by their dotted path. Only objects that are declared are looked into.
+    """
+    declared = dict(_flatten(StructType.fromDDL(ddl(fields))))
+    objects = [path for path, data_type in declared.items() if data_type == "struct"]
+    found = _decode_untyped(rows.select(text.alias("text")), "text", _MEMBERS)
+    found = found.select(F.explode("text").alias("field", "value"))
+    for parent in objects:
+        children = F.when(F.col("field") == parent, F.try_variant_get("value", "$", _MEMBERS))
+        itself = F.create_map("field", "value")
+        nested = F.map_concat(itself, F.transform_keys(children, lambda name, _: F.concat_ws(".", "field", name)))
+        found = found.select(F.explode(F.coalesce(nested, itself)).alias("field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "[A-Z]+", 0)
+    counts = found.groupBy("field", _look_up(_JSON_TYPES, kind).alias("json_type")).agg(F.count("*").alias("documents"))
+    return counts.withColumn("declared_type", _look_up(declared, F.col("field")))
+
+
+def _decode_untyped(rows: DataFrame, column: str, container: str) -> DataFrame:
+    """The rows with well-formed JSON in ``column``, now as an array or map of variants; null if it is neither."""
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f',"{_MARKER}"]')))
+    complete = rows.withColumn(column, once(framed)).where(F.try_variant_get(column, "$[1]", "string") == _MARKER)
+    return complete.withColumn(column, once(F.try_variant_get(column, "$[0]", container)))
+
+
+def _flatten(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for field in schema:
+        yield prefix + field.name, field.dataType.typeName()
+        if isinstance(field.dataType, StructType):
+            yield from _flatten(field.dataType, f"{prefix}{field.name}.")
+
+
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def _is_filled(value: Column, data_type: DataType) -> Column:
     """Whether a value surely has no null at any depth."""
     if isinstance(data_type, StructType):

@@ -39,6 +39,17 @@ FROM (SELECT sales_date, {count} AS order_count, CAST(sum(quantity) AS BIGINT) A
 DAILY_SALES = _DAILY_TOTALS.format(count="count(DISTINCT order_id)", lines=SOLD_LINES)
 LEGACY_DAILY_SALES = _DAILY_TOTALS.format(count="count(*)", lines=SOLD_LINES.replace("i.order_id", "i.order_item_id"))
 
+MART_DIFFERENCES = f"""
+SELECT *, revenue - legacy_revenue AS revenue_change FROM (
+    SELECT sales_date, CAST(sum(n) AS BIGINT) AS order_count, CAST(sum(legacy_n) AS BIGINT) AS legacy_order_count,
+           sum(total) AS revenue, sum(legacy_total) AS legacy_revenue
+    FROM (SELECT sales_date, order_count AS n, 0 AS legacy_n, coalesce(total_revenue, 0) AS total, 0 AS legacy_total
+          FROM ({DAILY_SALES})
+          UNION ALL SELECT sales_date, 0, order_count, 0, coalesce(total_revenue, 0) FROM ({LEGACY_DAILY_SALES}))
+    GROUP BY sales_date)
+WHERE order_count <> legacy_order_count OR revenue <> legacy_revenue
+"""
+
 REFRESHED_DAILY_SALES = f"""
 SELECT m.*, EXISTS (
     SELECT 1 FROM ({SOLD_LINES}) s
@@ -375,6 +386,14 @@ SELECT *, closing_balance <= 0 AS out_of_stock FROM (
     FROM ({_MOVEMENTS}) GROUP BY product_id, log_date)
 """
 
+STOCKOUT_PERIODS = f"""
+SELECT product_id, min(log_date) AS ran_out_on, restocked_on, CAST(restocked_on - min(log_date) AS INTEGER) AS days_out
+FROM (SELECT *, min(log_date) FILTER (NOT out_of_stock)
+                OVER (PARTITION BY product_id ORDER BY log_date DESC) AS restocked_on
+      FROM ({DAILY_STOCK_BALANCE}))
+WHERE out_of_stock GROUP BY product_id, restocked_on
+"""
+
 UNRECONCILED_STOCK = f"""
 WITH booked AS (SELECT product_id, CAST(max(stock_quantity) AS BIGINT) AS booked_stock FROM raw_products GROUP BY 1),
 logged AS (SELECT product_id, CAST(sum(quantity_change) AS BIGINT) AS logged_stock FROM ({_MOVEMENTS}) GROUP BY 1)

@@ -33,6 +33,19 @@ def daily_balance(logs: DataFrame) -> DataFrame:
     return days.withColumn("closing_balance", balance).withColumn("out_of_stock", F.col("closing_balance") <= 0)
 
 
+def stockout_periods(balances: DataFrame) -> DataFrame:
+    """From ``daily_balance``, each period from the day a product closed without stock to the day it next had some."""
+    in_order = Window.partitionBy("product_id").orderBy("log_date")
+    return (
+        balances.withColumn("turned", ~F.col("out_of_stock").eqNullSafe(F.lag("out_of_stock").over(in_order)))
+        .where("turned")
+        .withColumn("restocked_on", F.lead("log_date").over(in_order))
+        .where("out_of_stock")
+        .select("product_id", F.col("log_date").alias("ran_out_on"), "restocked_on")
+        .withColumn("days_out", F.datediff("restocked_on", "ran_out_on"))
+    )
+
+
 def reconcile_stock(products: DataFrame, logs: DataFrame) -> DataFrame:
     """The products that are an ``unknown_product`` to the catalogue, ``not_booked``, or a ``mismatch`` with the log."""
     listed = products.where(F.col("product_id").isNotNull())
@@ -76,6 +89,11 @@ def inventory_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balance(stg_inventory_logs.read(spark, data_dir))
 
 
+def inventory_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which each product was out of stock; one that still lasts has no end."""
+    return stockout_periods(inventory_daily_balance(spark, data_dir))
+
+
 def inventory_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the catalogue's booked stock with the balance of the movement log."""
     return reconcile_stock(stg_products.read(spark, data_dir), stg_inventory_logs.read(spark, data_dir))

@@ -117,3 +117,20 @@ def sales_trend(mart: DataFrame) -> DataFrame:
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily revenue for every calendar day, with running totals and the change against the week before."""
     return sales_trend(sum_by_day(SalesTables.read(spark, data_dir).sold_lines()))
+
+
+def daily_sales_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which the legacy mart and the corrected one disagree, with the orders and revenue of both."""
+    tables = SalesTables.read(spark, data_dir)
+    legacy = sum_by_day(tables.sold_lines(item_key="order_item_id"), count_mode="rows").alias("legacy")
+    current = sum_by_day(tables.sold_lines()).alias("current")
+    revenue, legacy_revenue = (total_or_zero(F.col(f"{mart}.total_revenue")) for mart in ("current", "legacy"))
+    days = current.join(legacy, F.col("current.sales_date").eqNullSafe(F.col("legacy.sales_date")), "full").select(
+        F.coalesce("current.sales_date", "legacy.sales_date").alias("sales_date"),
+        F.zeroifnull("current.order_count").alias("order_count"),
+        F.zeroifnull("legacy.order_count").alias("legacy_order_count"),
+        revenue.alias("revenue"),
+        legacy_revenue.alias("legacy_revenue"),
+        (revenue - legacy_revenue).cast(MONEY_TOTAL).alias("revenue_change"),
+    )
+    return days.where((F.col("order_count") != F.col("legacy_order_count")) | (F.col("revenue_change") != 0))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_date
+from tallylake.operators.documents import json_field_census
 from tallylake.operators.quantiles import with_median
 from tallylake.operators.sequences import number_gaps
 from tallylake.operators.skew import hot_keys, split_by_keys
-from tallylake.sensors.messages import is_usable, parse_sensor_messages, timed_readings
+from tallylake.sensors.messages import MESSAGE_FIELDS, is_usable, parse_sensor_messages, timed_readings
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize
 
@@ -122,6 +123,12 @@ def sensor_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_audit(read_raw(spark, data_dir, "sensor_messages"))
 
 
+def sensor_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields and JSON types that sensors really send, to spot drift from the declared schema."""
+    messages = read_raw(spark, data_dir, "sensor_messages")
+    return json_field_census(messages, F.col("payload").cast("string"), MESSAGE_FIELDS)
+
+
 def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each sensor to a one-minute series, carrying the last value across short gaps."""
     return minute_series(_logged_readings(spark, data_dir))

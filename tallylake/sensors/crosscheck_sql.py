@@ -13,6 +13,21 @@ FROM (SELECT *, TRY_CAST(try(decode(payload)) AS JSON) AS doc FROM sensor_messag
 USABLE_MESSAGES = f"SELECT * FROM ({PARSED_MESSAGES}) WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL"
 TIMED_READINGS = f"SELECT * FROM ({USABLE_MESSAGES}) WHERE event_at IS NOT NULL"
 
+PAYLOAD_FIELDS = """
+WITH documents AS (SELECT TRY_CAST(try(decode(payload)) AS JSON) AS doc FROM sensor_messages),
+paths AS (
+    SELECT doc, unnest(json_keys(doc)) AS field FROM documents
+    UNION ALL SELECT doc, 'value.' || unnest(json_keys(doc, '$.value')) FROM documents)
+SELECT field,
+       CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number' WHEN 'BIGINT' THEN 'integer'
+                 WHEN 'UBIGINT' THEN 'integer' ELSE lower(kind) END AS json_type,
+       count(*) AS documents,
+       CASE WHEN field IN ('id', 'timestamp', 'value.sensor_id') THEN 'string' WHEN field = 'value' THEN 'struct'
+            WHEN field IN ('value.humidity', 'value.pressure') THEN 'integer'
+            WHEN field = 'value.temperature' THEN 'double' END AS declared_type
+FROM (SELECT field, json_type(doc, '$.' || field) AS kind FROM paths) GROUP BY 1, 2
+"""
+
 PARTITION_AUDIT = f"""
 SELECT msg_partition, count(*) AS message_count, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        CAST(coalesce(sum(skipped), 0) AS BIGINT) AS missing_offsets, count(*) FILTER (skipped > 0) AS gap_count,

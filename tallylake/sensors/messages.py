@@ -10,7 +10,7 @@ from tallylake.functions.text import decode_utf8
 from tallylake.functions.times import format_event_time, parse_iso_timestamp, period_start
 from tallylake.operators.documents import with_json_object
 from tallylake.operators.frames import all_present
-from tallylake.sinks.topics import FolderTopic
+from tallylake.sinks.topics import FolderTopic, KafkaTopic
 from tallylake.sources.schemas import ddl
 from tallylake.sources.tables import read_raw
 from tallylake.storage import scratch_folder
@@ -79,9 +79,14 @@ def encode_sensor_messages(readings: DataFrame) -> DataFrame:
     return readings.select(F.to_json(message).cast("binary").alias("payload"))
 
 
+def replay_readings(messages: DataFrame, topic: KafkaTopic | FolderTopic) -> None:
+    """Publish the usable readings of a message log anew, as keyless messages."""
+    topic.publish(encode_sensor_messages(validate_sensor_readings(messages)))
+
+
 def sensor_messages_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the usable readings as keyless JSON messages into a folder topic, and decode what was published."""
     topic = FolderTopic(scratch_folder(spark, "sensor_topic"))
-    topic.publish(encode_sensor_messages(validate_sensor_readings(read_raw(spark, data_dir, "sensor_messages"))))
+    replay_readings(read_raw(spark, data_dir, "sensor_messages"), topic)
     published = parse_sensor_messages(topic.read(spark))
     return published.select(*READING_COLUMNS, F.col("payload").cast("string").alias("message_json"))

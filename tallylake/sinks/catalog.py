@@ -14,7 +14,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.storage import absolute_path, matching_paths, shared_folder, unique_name
+from tallylake.storage import absolute_path, matching_paths, scratch_folder, unique_name
 
 _LOAD_COLUMN = "_load"
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
@@ -153,8 +153,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, apart from all others."""
-        name = unique_name("run")
-        return cls(spark, f"{shared_folder(spark)}/{name}", f"{name}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"{unique_name('run')}_")
 
     def qualify(self, layer: str, name: str) -> str:
         """The catalog name of a table or view. The layer's namespace is created if it is missing."""

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import month_label
 from tallylake.sinks.catalog import sql_name, sql_text, table_location
 from tallylake.sources.schemas import ddl
-from tallylake.storage import exists, has_data, is_complete, marked_writer, matching_paths, move_into, unique_name
+from tallylake.storage import (
+    complete_folders,
+    ensure_folder,
+    exists,
+    has_data,
+    marked_writer,
+    matching_paths,
+    move_into,
+    unique_name,
+)
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 MONTH_OF_PROPERTY = "partitioned.by.month.of"
@@ -46,6 +55,7 @@ class MonthlyTable:
             return self
         if has_data(self.spark, self.folder):
             raise RuntimeError(f"{self.folder} holds data, but the catalog does not know the table {self.name}")
+        ensure_folder(self.spark, self.folder)
         self.spark.sql(
             f"CREATE TABLE {sql_name(self.name)} ({ddl({**self.columns, self.month_column: 'string'})}) "
             f"USING parquet PARTITIONED BY ({self.month_column}) LOCATION {sql_text(self.folder)} "
@@ -86,9 +96,11 @@ class MonthlyTable:
         same file system. A repeat finds the write complete and moves only what is left. The lengths of text values
         are not checked on this path.
         """
-        if not is_complete(self.spark, staging):
-            marked_writer(self._by_month(rows)).mode("overwrite").partitionBy(self.month_column).parquet(staging)
-        files = {path: self._month_of(path) for path in matching_paths(self.spark, f"{staging}/*=*/*.parquet")}
+        staged = next(iter(complete_folders(self.spark, f"{staging}/attempt_*")), None)
+        if staged is None:
+            staged = f"{staging}/{unique_name('attempt')}"
+            marked_writer(self._by_month(rows)).partitionBy(self.month_column).parquet(staged)
+        files = {path: self._month_of(path) for path in matching_paths(self.spark, f"{staged}/*=*/*.parquet")}
         partitions = {month: self._partition(month) for month in files.values()}
         if partitions:
             self._alter(f"ADD IF NOT EXISTS {' '.join(partitions.values())}")

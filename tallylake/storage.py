@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_scratch_roots: dict[str, str] = {}
+
 
 def unique_name(label: str) -> str:
     """A name that no other run uses, valid for folders and catalog objects alike."""
@@ -32,12 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
     own_folder = tempfile.mkdtemp(prefix="tallylake-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
     context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return absolute_path(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    """A path that nothing has used yet, in this process's own part of the shared folder."""
+    shared = shared_folder(spark)
+    own_part = _scratch_roots.setdefault(shared, f"{shared}/{unique_name('tallylake')}")
+    return f"{own_part}/{unique_name(label)}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process has made. Results that still read from them become invalid."""
+    if own_part := _scratch_roots.pop(shared_folder(spark), None):
+        file_system, target = _resolve(spark, own_part)
+        file_system.delete(target, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -80,9 +91,9 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a ``marked_writer`` has finished writing ``folder``."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and that a ``marked_writer`` has finished writing."""
+    return [marker.rsplit("/", 1)[0] for marker in matching_paths(spark, f"{pattern}/{SUCCESS_MARKER}")]
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,31 +8,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.frames import no_rows
-from tallylake.sources.files import read_parquet
 from tallylake.sources.schemas import ddl
-from tallylake.storage import SUCCESS_MARKER, OwnFolders, exists, matching_paths, unique_name
+from tallylake.storage import OwnFolders, complete_folders, marked_writer, unique_name
 
 
 class AppendedBatches:
-    """A plain Parquet dataset with a ``batch_id=N`` folder for each batch. A repeated batch replaces its own folder."""
+    """A Parquet dataset with a ``batch_id=N`` folder for each batch. Only writes that ran to their end are read."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str]) -> None:
         self._spark = spark
         self._folder = folder
         self._columns = columns
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is already stored."""
+        return bool(complete_folders(self._spark, f"{self._folder}/batch_id={batch_id}/*"))
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the declared columns of a batch."""
-        rows.select(*self._columns).write.mode("overwrite").parquet(f"{self._folder}/batch_id={batch_id}")
+        """Store the declared columns of a batch, unless it is already stored."""
+        if not self.has(batch_id):
+            attempt = f"{self._folder}/batch_id={batch_id}/attempt={unique_name('write')}"
+            marked_writer(rows.select(*self._columns)).parquet(attempt)
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """The rows of all batches."""
-        columns = {**self._columns, "batch_id": "bigint"}
-        if exists(self._spark, self._folder):
-            rows = read_parquet(self._spark, self._folder, columns)
-        else:
-            rows = no_rows(self._spark, columns)
-        return rows if with_batch_id else rows.drop("batch_id")
+        columns = {**self._columns, "batch_id": "bigint"} if with_batch_id else self._columns
+        if folders := complete_folders(self._spark, f"{self._folder}/batch_id=*/*"):
+            reader = self._spark.read.schema(ddl(columns)).option("basePath", self._folder)
+            return reader.parquet(*folders).select(*columns)
+        return no_rows(self._spark, columns)
 
 
 class _Part(NamedTuple):
@@ -95,8 +99,7 @@ class MergedBatches:
 
     def _parts(self) -> list[_Part]:
         """The complete parts that no later part has absorbed, oldest first."""
-        markers = matching_paths(self._spark, f"{self._folder}/batches_*/{SUCCESS_MARKER}")
-        names = [marker.split("/")[-2] for marker in markers]
+        names = [folder.rsplit("/", 1)[1] for folder in complete_folders(self._spark, f"{self._folder}/batches_*")]
         found = [_Part(*map(int, name.split("_")[1:3]), f"{self._folder}/{name}") for name in names]
         live: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch)):

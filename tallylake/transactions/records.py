@@ -20,6 +20,7 @@ from tallylake.sources.files import RFC_4180, file_inventory, read_csv
 from tallylake.sources.schemas import ddl
 from tallylake.sources.tables import read_raw
 
+ARCHIVE = "transaction_lines"
 # The header of a delivered file, and the name each field goes by here.
 HEADER_FIELDS = {
     "Customer ID": "customer_id",
@@ -65,11 +66,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _split_fields(lines.where(_is_record()))
 
 
-def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all deliveries archived in a data folder."""
-    return parse_lines(read_raw(spark, data_dir, "transaction_lines"))
-
-
 def normalize_transactions(records: DataFrame) -> DataFrame:
     """Add the date ``dt`` and the exact ``amount``. Either is null where the delivered value is unusable."""
     return records.withColumns(
@@ -110,13 +106,15 @@ def file_quality(lines: DataFrame) -> DataFrame:
 
 def transactions_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the transactions before loading: how many there are, how many have a date, and the range of dates."""
-    summary = column_summary(normalize_transactions(archived_records(spark, data_dir)), "dt")
+    records = parse_lines(read_raw(spark, data_dir, ARCHIVE))
+    summary = column_summary(normalize_transactions(records), "dt")
     return summary.toDF("row_count", "dated_rows", "undated_rows", "min_dt", "max_dt")
 
 
 def transactions_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions whose date is missing or unreadable, with the text as it was delivered."""
-    undated = check_not_null(normalize_transactions(archived_records(spark, data_dir)), "dt")
+    records = parse_lines(read_raw(spark, data_dir, ARCHIVE))
+    undated = check_not_null(normalize_transactions(records), "dt")
     reason = F.when(F.col("transaction_date").isNull(), "missing").otherwise("unreadable")
     shown = ["customer_id", "transaction_date", "product_purchased", "transaction_amount"]
     return undated.select(*shown, reason.alias("reason"))
@@ -124,7 +122,7 @@ def transactions_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each delivered file, the malformed lines and the values that typing or loading would lose."""
-    return file_quality(read_raw(spark, data_dir, "transaction_lines"))
+    return file_quality(read_raw(spark, data_dir, ARCHIVE))
 
 
 def _is_record() -> Column:

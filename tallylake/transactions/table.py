@@ -18,8 +18,9 @@ from tallylake.sinks.monthly import DEFAULT_FILE_BYTES, MONTH_OF_PROPERTY, Month
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize, scratch_folder, unique_name
 from tallylake.transactions.records import (
+    ARCHIVE,
+    CSV_COLUMNS,
     MAX_TEXT_LENGTH,
-    archived_records,
     is_overlong,
     normalize_transactions,
     parse_lines,
@@ -60,10 +61,13 @@ def create_table(
 
 def load_transactions(warehouse: Warehouse, records: DataFrame, name: str = TABLE_NAME) -> MonthlyTable:
     """Type the records and append them. Those with over-long text go to the table ``<name>_rejected`` instead."""
-    table = create_table(warehouse, name)
-    warehouse.table(NAMESPACE, f"{name}_rejected").append(records.where(is_overlong()))
-    table.append(normalize_transactions(records.where(~is_overlong())))
-    return table
+    return _load(warehouse, name, records, suspects=records)
+
+
+def load_archive(warehouse: Warehouse, lines: DataFrame, name: str = TABLE_NAME) -> MonthlyTable:
+    """``load_transactions`` from archived lines. Only the long ones are parsed a second time, to find the rejects."""
+    long_lines = lines.where(F.octet_length("line_text") > MAX_TEXT_LENGTH)
+    return _load(warehouse, name, parse_lines(lines), suspects=parse_lines(long_lines))
 
 
 def describe_columns(table: MonthlyTable) -> DataFrame:
@@ -121,7 +125,7 @@ def lakehouse_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, load, list, describe and drop a transactions table in namespace ``dev``; returns the description."""
     warehouse, name = Warehouse(spark, scratch_folder(spark, "lakehouse")), unique_name(TABLE_NAME)
     try:
-        table = load_transactions(warehouse, archived_records(spark, data_dir), name)
+        table = load_archive(warehouse, read_raw(spark, data_dir, ARCHIVE), name)
         log.info("Namespaces: %s; tables in %s: %s", list_namespaces(spark), NAMESPACE, list_tables(spark, NAMESPACE))
         description = describe_columns(table)
     finally:
@@ -172,18 +176,25 @@ def transactions_table_compaction(
     spark: SparkSession, data_dir: str, *, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> DataFrame:
     """Load the deliveries quarter by quarter, then compact the small files that late rows leave in old months."""
-    lines, warehouse = read_raw(spark, data_dir, "transaction_lines"), Warehouse.scratch(spark)
+    lines, warehouse = read_raw(spark, data_dir, ARCHIVE), Warehouse.scratch(spark)
     landed_at = F.col("landed_at")
     quarters = lines.select(F.trunc(utc_date(landed_at), "quarter")).distinct().collect()
     for (first_day,) in sorted(quarters):
         years, month = divmod(first_day.month + 2, 12)
         start, end = utc(first_day.year, first_day.month, 1), utc(first_day.year + years, month + 1, 1)
-        load_transactions(warehouse, parse_lines(lines.where((landed_at >= start) & (landed_at < end))))
+        load_archive(warehouse, lines.where((landed_at >= start) & (landed_at < end)))
     return compact_and_report(create_table(warehouse), file_bytes)
 
 
+def _load(warehouse: Warehouse, name: str, records: DataFrame, suspects: DataFrame) -> MonthlyTable:
+    table = create_table(warehouse, name)
+    warehouse.table(NAMESPACE, f"{name}_rejected").append(suspects.where(is_overlong()).select(*CSV_COLUMNS))
+    table.append(normalize_transactions(records.where(~is_overlong())))
+    return table
+
+
 def _loaded_table(spark: SparkSession, data_dir: str) -> MonthlyTable:
-    return load_transactions(Warehouse.scratch(spark), archived_records(spark, data_dir))
+    return load_archive(Warehouse.scratch(spark), read_raw(spark, data_dir, ARCHIVE))
 
 
 def _side_by_side(*reports: DataFrame) -> DataFrame:

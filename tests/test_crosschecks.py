@@ -29,6 +29,7 @@ CROSSCHECKS = {
     staging.staging_inventory_logs_view: retail_sql.STAGED_INVENTORY_LOGS,
     sales.daily_sales_mart: retail_sql.DAILY_SALES,
     sales.daily_sales_as_written: retail_sql.LEGACY_DAILY_SALES,
+    reports.daily_sales_migration_diff: retail_sql.MART_DIFFERENCES,
     sales.daily_sales_incremental_refresh: retail_sql.REFRESHED_DAILY_SALES,
     loads.customers_incremental_append: retail_sql.APPENDED_CUSTOMERS,
     loads.orders_current_upsert: retail_sql.CURRENT_ORDERS,
@@ -58,6 +59,7 @@ CROSSCHECKS = {
     reviews.product_review_scores: retail_sql.REVIEW_SCORES,
     reviews.review_purchase_check: retail_sql.REVIEW_VERDICTS,
     inventory.inventory_daily_balance: retail_sql.DAILY_STOCK_BALANCE,
+    inventory.inventory_stockout_periods: retail_sql.STOCKOUT_PERIODS,
     inventory.inventory_stock_reconciliation: retail_sql.UNRECONCILED_STOCK,
     inventory.stock_at_order_time: retail_sql.STOCK_WHEN_ORDERED,
     records.transactions_profile: transactions_sql.DATE_PROFILE,
@@ -67,6 +69,7 @@ CROSSCHECKS = {
     table.transactions_month_restatement: transactions_sql.RESTATED_MONTHS,
     polling.api_poll_health: feeds_sql.POLL_HEALTH,
     tickers.coin_ticker_records: feeds_sql.TICKER_RECORDS,
+    tickers.coin_price_candles: feeds_sql.HOURLY_CANDLES,
     weather.weather_snapshot_landing: feeds_sql.WEATHER_SNAPSHOTS,
     weather_serving_load: plans_sql.SERVED_PLACES,
     weather.weather_observations_flatten: feeds_sql.WEATHER_OBSERVATIONS,
@@ -74,6 +77,7 @@ CROSSCHECKS = {
     clients.client_batch_landing: feeds_sql.CLIENT_DOCUMENTS,
     clients.client_customer_match: feeds_sql.CLIENT_MATCHES,
     analytics.sensor_partition_audit: sensors_sql.PARTITION_AUDIT,
+    analytics.sensor_payload_fields: sensors_sql.PAYLOAD_FIELDS,
     analytics.sensor_minute_series: sensors_sql.MINUTE_SERIES,
     analytics.sensor_outlier_readings: sensors_sql.OUTLIER_READINGS,
     analytics.sensor_drift_fit: sensors_sql.DRIFT_LINES,

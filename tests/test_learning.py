@@ -145,6 +145,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data, record_property
     assert ours <= 0.9 * naive
 
 
+def test_the_forecast_keeps_the_weekly_rhythm_but_not_a_one_off_peak(spark):
+    start, week = date(2025, 5, 1), [10, 10, 20, 0, 10, 10, 10]
+    history = [(1, start + timedelta(day), 500 if day == -20 else week[day % 7]) for day in range(-280, 0)]
+    lines = frame(spark, "category_id bigint, sales_date date, units bigint", history)
+    assert [row[2] for row in rows_of(forecast.forecast_demand(lines, start))] == pytest.approx(week * 4, rel=0.01)
+
+
 @pytest.mark.parametrize(("units", "expected"), [(4, 4.0), (0, 0.0), (None, 0.0), (-3, 0.0)])
 def test_a_single_day_of_history_gives_a_flat_forecast(spark, units, expected):
     lines = frame(spark, "category_id bigint, sales_date date, units bigint", [(1, date(2025, 4, 30), units)])

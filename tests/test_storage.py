@@ -27,7 +27,17 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
-def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
+def test_releasing_scratch_spares_the_shared_folder_and_what_others_keep_there(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "tallylake_of_another_process").mkdir()
+    storage.materialize(numbers(spark, 1), "numbers")
+    assert len(list(tmp_path.iterdir())) == 2
+    storage.release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["tallylake_of_another_process"]
+
+
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder(monkeypatch):
+    monkeypatch.setattr(storage, "absolute_path", lambda _, path: path)
     assert Path(storage.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(session_without_shared_folder("yarn"))
@@ -45,7 +55,7 @@ def test_only_own_folders_are_ever_removed(spark, tmp_path):
 def test_success_is_marked_even_where_markers_are_turned_off(spark, tmp_path):
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         storage.marked_writer(numbers(spark, 1)).parquet(f"{tmp_path}/out")
-    assert storage.is_complete(spark, f"{tmp_path}/out")
+    assert storage.complete_folders(spark, f"{tmp_path}/out")
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, warehouse):

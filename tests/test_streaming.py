@@ -124,7 +124,7 @@ def test_ingest_reports_each_batch_skips_empty_ones_and_keeps_rows_behind_the_wa
     reports = [text for text in caplog.messages if "wrote" in text]
     assert reports == ["Batch 0: wrote 1 rows", "Batch 1: wrote 0 rows", "Batch 2: wrote 1 rows"]
     assert sorted(path.name for path in (tmp_path / "job" / "serving").iterdir()) == ["batch_id=0", "batch_id=2"]
-    assert len(spark.read.parquet(f"{tmp_path}/job/serving/batch_id=0").columns) == 6
+    assert {len(pq.read_schema(file)) for file in (tmp_path / "job" / "serving").rglob("part-*")} == {6}
     assert job.read().count() == 2
 
 
