@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.text import email_key
 from tallylake.functions.times import format_event_time, parse_date, parse_rfc3339
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import salted_join
 from tallylake.sinks.files import land_json_batch
 from tallylake.sources.files import read_json_documents, read_json_lines
 from tallylake.sources.schemas import TABLES, ddl
@@ -89,16 +89,11 @@ def match_customers(intake: DataFrame, customers: DataFrame) -> DataFrame:
     The accounts of an address are counted before the join, so a shared address multiplies nothing.
     """
     key = email_key(F.col("email")).alias("email_key")
-    accounts = per_key(
-        customers.select(key, "customer_id"),
-        ["email_key"],
-        F.count_distinct("customer_id").alias("match_count"),
-        F.min("customer_id").alias("customer_id"),
+    accounts = customers.groupBy(key).agg(
+        F.count_distinct("customer_id").alias("match_count"), F.min("customer_id").alias("customer_id")
     )
-    return (
-        intake.select("run_time", "record_no", key)
-        .join(accounts, "email_key", "left")
-        .select("run_time", "record_no", "email_key", F.zeroifnull("match_count").alias("match_count"), "customer_id")
+    return salted_join(intake.select("run_time", "record_no", key), accounts, ["email_key"], "left").select(
+        "run_time", "record_no", "email_key", F.zeroifnull("match_count").alias("match_count"), "customer_id"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import DAY, period_number
 from tallylake.operators.frames import all_present, union_all
-from tallylake.operators.skew import hot_keys, split_by_keys
+from tallylake.operators.skew import hot_keys, salted_join, split_by_keys
 from tallylake.storage import materialize
 
 
@@ -59,7 +59,7 @@ def _sweep_by_day(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     # An opening has no time of its own, and nulls sort first.
     openings = _accumulate(_combine(instants, [*keys, "_day"]), earlier_days)
     answers = _sweep(union_all([instants, openings]), [*keys, "_day"]).drop("_is_probe", "_day")
-    return timeline.where("_is_probe").drop("last_event_at", "running_total").join(answers, [*keys, "_at"])
+    return salted_join(timeline.where("_is_probe").drop("last_event_at", "running_total"), answers, [*keys, "_at"])
 
 
 def _combine(events: DataFrame, keys: Sequence[str]) -> DataFrame:

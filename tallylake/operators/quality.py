@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import seconds_between, utc_date
 from tallylake.operators.frames import union_all
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import salted_join
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -23,7 +23,7 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values found in more than one row, with their ``n_records``."""
-    counts = per_key(rows.where(F.col(column).isNotNull()), [column], F.count("*").alias("n_records"))
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_records"))
     return counts.where(F.col("n_records") > 1)
 
 
@@ -34,8 +34,8 @@ def check_duplicate_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str | None = None) -> DataFrame:
     """The child rows whose non-null key is in no parent row."""
-    known = per_key(parent.select(F.col(field or column).alias(column)), [column])
-    return child.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(*child.columns)
+    known = parent.select(F.col(field or column).alias(column)).distinct()
+    return salted_join(child.where(F.col(column).isNotNull()), known, [column], "left_anti").select(*child.columns)
 
 
 def relationship_summary(child: DataFrame, column: str, parent: DataFrame, field: str | None = None) -> DataFrame:

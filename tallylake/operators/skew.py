@@ -1,21 +1,63 @@
 """Helpers that keep a hot key from landing in one task.
 
-Aggregates need none, as Spark combines rows before the shuffle. Joins are left to adaptive execution, which cuts a
-hot key into pieces (even if its rows are identical, which defeats a hashed salt), provided that the plan allows it:
-see ``forget_partitioning``. Windows cannot be cut, so hot keys are found with ``hot_keys`` and take another route.
+Aggregates need none, as Spark combines rows before the shuffle. Raw rows are joined with ``salted_join``. Joins of
+rows that are already distinct are left to adaptive execution, for which ``per_key`` shapes the other side. Windows
+cannot be split, so ``hot_keys`` finds the keys that have to take another route.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.storage import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+# The keys to salt are picked from this share of the rows, and must occur this often in it. That choice only places
+# rows in tasks: a key that is not picked is still joined in full.
+_SCOUTED_SHARE, _MIN_SIGHTINGS, _MAX_SALTED_KEYS = 0.01, 50, 1000
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    left_like: DataFrame | None = None,
+    right_repeats: bool = False,
+) -> DataFrame:
+    """``left.join(right, keys, how)`` for inner and left joins, with each hot key spread over all tasks.
+
+    Adaptive execution finds hot keys by their compressed bytes, and so overlooks a mass of identical rows. Here
+    they are found by counting. The rows of a hot key are salted with the number of the partition they come from,
+    which tells even identical rows apart and is the same when a task is run again. Their partners on the other side
+    are copied to every salt. All other rows, and joins with a table small enough to broadcast, are left as they are.
+
+    ``left_like`` is a cheaper table to count instead of ``left``, such as its input before an earlier join.
+    ``right_repeats`` looks for hot keys on the right as well, which only an inner join allows.
+    """
+    if how not in (("inner",) if right_repeats else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"This {how} join cannot be salted")
+    keys = list(keys)
+    if _is_small(right):
+        return left.join(right, keys, how)
+    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
+    left_hot = _crowded_values(left if left_like is None else left_like, key_hash, salts)
+    right_hot = _crowded_values(right, key_hash, salts) - left_hot if right_repeats else set()
+    if not left_hot and not right_hot:
+        return left.join(right, keys, how)
+
+    def salted(rows: DataFrame, spread: set[int], copied: set[int]) -> DataFrame:
+        salt = F.when(key_hash.isin(*spread), F.spark_partition_id() % salts).otherwise(0)
+        every_salt = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        return rows.withColumn("_salt", F.explode(every_salt.otherwise(F.array(salt))) if copied else salt)
+
+    joined = salted(left, left_hot, right_hot).join(salted(right, right_hot, left_hot), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
@@ -53,3 +95,19 @@ def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFr
     keys = chosen.columns
     among, others = (rows.join(chosen, keys, how).select(*rows.columns) for how in ("left_semi", "left_anti"))
     return forget_partitioning(among, *keys), forget_partitioning(others, *keys)
+
+
+def _crowded_values(rows: DataFrame, value: Column, tasks: int) -> set[int]:
+    """The values that alone would fill half of a task's fair share of the rows."""
+    counts = rows.select(value.alias("value")).sample(_SCOUTED_SHARE, seed=0).rollup("value").count()
+    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
+    sightings = dict(frequent.take(_MAX_SALTED_KEYS + 1))
+    total = sightings.pop(None, 0)
+    return {value for value, count in sightings.items() if 2 * tasks * count >= total}
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether all the tables behind a DataFrame together are within the session's limit for broadcasts."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -25,7 +25,7 @@ from tallylake.operators.quality import (
     has_errors,
     relationship_summary,
 )
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import salted_join
 from tallylake.retail.staging import stg_categories, stg_customers, stg_order_items, stg_orders
 from tallylake.sinks.catalog import Warehouse
 from tallylake.sources.schemas import RETAIL_TABLES
@@ -68,7 +68,7 @@ def run_order_tests(warehouse: Warehouse, orders: DataFrame, customers: DataFram
 
 def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order rows with ``no_lines``, a ``subtotal`` unlike their lines' sum, or a ``total`` that does not add up."""
-    lines = per_key(items, ["order_id"], F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
+    lines = items.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
     subtotal, discount = F.zeroifnull("subtotal"), F.zeroifnull("discount_amount")
     tax, shipping = F.zeroifnull("tax_amount"), F.zeroifnull("shipping_cost")
     lines_total, expected_total = total_or_zero(F.col("lines_total")), subtotal - discount + tax + shipping
@@ -78,8 +78,7 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         .when(~expected_total.eqNullSafe(F.col("total_amount")), "total")
     )
     return (
-        orders.where(F.col("order_id").isNotNull())
-        .join(lines, "order_id", "left")
+        salted_join(orders.where(F.col("order_id").isNotNull()), lines, ["order_id"], "left")
         .where(problem.isNotNull())
         .select(
             "order_id",

@@ -13,7 +13,7 @@ from tallylake.functions.times import month_label, utc_date
 from tallylake.operators.frames import all_present, union_all
 from tallylake.operators.graph import connected_components
 from tallylake.operators.quantiles import order_statistics
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import per_key, salted_join
 from tallylake.retail.sales import INTERMEDIATE, is_completed
 from tallylake.retail.staging import stg_customers, stg_orders
 from tallylake.sinks.catalog import Warehouse
@@ -98,8 +98,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     contacts = accounts.select(
         F.col("customer_id").alias("node"), F.explode(F.array(email, phone_key(F.col("phone")))).alias("contact")
     ).where(F.col("contact").isNotNull())
-    holders = per_key(contacts, ["contact"], F.min("node").alias("other"), F.max("node").alias("highest"))
-    members = connected_components(contacts.join(holders.where(F.col("other") < F.col("highest")), "contact"))
+    holders = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
+    members = connected_components(salted_join(contacts, holders.where(F.col("other") < F.col("highest")), ["contact"]))
 
     sizes = per_key(members, ["component"], (F.count("*") + 1).alias("size"))
     claims = union_all(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import utc_date
 from tallylake.operators.asof import as_of
 from tallylake.operators.frames import all_present, union_all
+from tallylake.operators.skew import salted_join
 from tallylake.retail.staging import stg_inventory_logs, stg_order_items, stg_orders, stg_products
 
 
@@ -73,7 +74,8 @@ def reconcile_stock(products: DataFrame, logs: DataFrame) -> DataFrame:
 def stock_when_ordered(items: DataFrame, orders: DataFrame, logs: DataFrame) -> DataFrame:
     """Every dated order line with its product's logged stock at that moment, and whether that fell short."""
     shown = ["order_item_id", "order_id", "product_id", "quantity", "order_date"]
-    lines = items.join(orders, "order_id").where(all_present("product_id", "order_date")).select(*shown)
+    items, orders = items.where(all_present("product_id")), orders.where(all_present("order_date"))
+    lines = salted_join(items, orders, ["order_id"], right_repeats=True).select(*shown)
     stocked = as_of(lines, movements(logs), ["product_id"], "order_date", "log_time", amount="change")
     on_hand = F.zeroifnull("running_total")
     return stocked.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.asof import as_of
-from tallylake.operators.skew import forget_partitioning, per_key
+from tallylake.operators.skew import per_key, salted_join
 from tallylake.retail.customers import purchases
 from tallylake.retail.staging import stg_order_items, stg_orders, stg_reviews
 from tallylake.storage import materialize
@@ -48,10 +48,10 @@ def check_review_purchases(reviews: DataFrame, orders: DataFrame, items: DataFra
     """Each review with its author's last purchase of the product up to then, and a ``verdict`` on its verified flag."""
     shown = ["review_id", "customer_id", "product_id", "is_verified_purchase"]
     keys = ["customer_id", "product_id"]
-    of_authors = purchases(orders).join(per_key(reviews, ["customer_id"]), "customer_id", "left_semi")
-    of_authors = forget_partitioning(of_authors, "customer_id")
-    bought = items.join(per_key(of_authors, ["order_id", "customer_id", "order_date"]), "order_id")
-    reviewed = bought.join(per_key(reviews, keys), keys, "left_semi")
+    authors = reviews.select("customer_id").distinct()
+    their_orders = salted_join(purchases(orders), authors, ["customer_id"], "left_semi")
+    bought = salted_join(items, their_orders.select("order_id", "customer_id", "order_date").distinct(), ["order_id"])
+    reviewed = per_key(bought, [*keys, "order_date"]).join(per_key(reviews, keys), keys, "left_semi")
     checked = as_of(reviews.select(*shown, "created_at"), reviewed, keys, "created_at", "order_date")
     flagged, found = F.col("is_verified_purchase"), F.col("last_event_at").isNotNull()
     verdict = F.when(flagged & found, "confirmed").when(flagged, "unbacked").when(found, "unflagged")

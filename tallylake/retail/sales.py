@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import average_amount, gross_amount
 from tallylake.functions.times import DAY, utc, utc_date
-from tallylake.operators.skew import forget_partitioning, per_key
+from tallylake.operators.skew import per_key, salted_join
 from tallylake.retail.staging import stg_categories, stg_order_items, stg_orders, stg_products
 from tallylake.sinks.catalog import Table, Warehouse
 from tallylake.storage import materialize
@@ -43,7 +43,7 @@ class SalesTables:
 
     def catalogue(self) -> DataFrame:
         """Each product with the name of its category. Products without a known category drop out."""
-        return self.products.join(self.categories.select("category_id", "category_name"), "category_id")
+        return salted_join(self.products, self.categories.select("category_id", "category_name"), ["category_id"])
 
     def sold_lines(self, *attributes: str, item_key: str = "order_id") -> DataFrame:
         """The sold lines of products with a known category, with those ``attributes`` of the catalogue."""
@@ -54,26 +54,22 @@ class SalesTables:
 def order_details(tables: SalesTables, item_key: str = "order_id", loaded_at: datetime | None = None) -> DataFrame:
     """The fact: one row per order, line, product and category that match. Repeated keys multiply.
 
-    Products meet their categories first, so the lines are shuffled at most twice. No side is forced into a
-    broadcast; adaptive execution picks one by measured size and otherwise splits hot orders and products.
+    Products meet their categories first, so the lines are shuffled at most twice.
     """
     lines = tables.items.select(F.col(item_key).alias("order_id"), "product_id", "unit_price", "quantity")
-    return (
-        lines.join(tables.orders, "order_id")
-        .join(tables.catalogue(), "product_id")
-        .select(
-            "order_id",
-            "order_date",
-            "customer_id",
-            "order_status",
-            "product_id",
-            "product_name",
-            "category_name",
-            "unit_price",
-            "quantity",
-            gross_amount(F.col("quantity"), F.col("unit_price")).alias("item_total"),
-            (F.lit(loaded_at) if loaded_at else F.current_timestamp()).alias("_loaded_at"),
-        )
+    ordered = salted_join(lines, tables.orders, ["order_id"], right_repeats=True)
+    return salted_join(ordered, tables.catalogue(), ["product_id"], left_like=lines, right_repeats=True).select(
+        "order_id",
+        "order_date",
+        "customer_id",
+        "order_status",
+        "product_id",
+        "product_name",
+        "category_name",
+        "unit_price",
+        "quantity",
+        gross_amount(F.col("quantity"), F.col("unit_price")).alias("item_total"),
+        (F.lit(loaded_at) if loaded_at else F.current_timestamp()).alias("_loaded_at"),
     )
 
 
@@ -97,7 +93,7 @@ def sold_lines(items: DataFrame, orders: DataFrame, products: DataFrame, item_ke
     lines = items.withColumn("order_id", F.col(item_key))
     copies = F.col("order_copies") * F.col("product_copies")
     units = copies * F.col("quantity")
-    sold = forget_partitioning(lines.join(orders, "order_id").join(products, "product_id"), "order_id", "product_id")
+    sold = salted_join(salted_join(lines, orders, ["order_id"]), products, ["product_id"], left_like=lines)
     return sold.withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import MONEY_TOTAL
 from tallylake.functions.times import DAY, MICROS_PER_SECOND, period_number, seconds_between
 from tallylake.operators.frames import all_present, union_all
+from tallylake.operators.skew import salted_join
 from tallylake.retail.sales import SalesTables, completed_orders, product_lookup, sold_lines
 from tallylake.retail.staging import stg_inventory_logs, stg_order_items, stg_orders
 from tallylake.sources.streams import read_stream
@@ -22,7 +23,7 @@ class CategoryRevenue(StreamJob):
     """Keeps daily revenue for each category current from a stream of order lines.
 
     Orders, products and categories stand still. They are reduced to two narrow lookups once, when the job is made,
-    and joined inside each batch, where adaptive execution can split hot keys.
+    and joined inside each batch, where hot keys can be found and spread.
     """
 
     GROUP = {"sales_date": "date", "category_name": "string"}
@@ -115,7 +116,7 @@ class DispatchMatch(StreamJob):
         logs = with_logs.where(~F.col("is_order")).withColumnRenamed("at", "log_time")
         delay = F.unix_micros("log_time") - F.unix_micros("order_date")
         return (
-            logs.join(orders, ["order_id", "period"])
+            salted_join(logs, orders, ["order_id", "period"], right_repeats=True)
             .where(delay.between(0, self._within_seconds * MICROS_PER_SECOND))
             .withColumn("delay_seconds", seconds_between(F.col("order_date"), F.col("log_time")))
             .select(*self.MATCH_COLUMNS)

@@ -9,7 +9,7 @@ from tallylake.sinks.catalog import Warehouse
 from tallylake.sources.streams import read_csv_stream
 from tallylake.streaming.job import StreamJob
 from tallylake.streaming.tables import AppendedBatches
-from tallylake.transactions.records import CSV_COLUMNS, as_records, is_overlong, normalize_transactions
+from tallylake.transactions.records import CSV_COLUMNS, RECORD_COLUMNS, as_records, is_overlong, normalize_transactions
 from tallylake.transactions.table import create_table, total_amount
 
 _LINEAGE = {"source_file": "string"}
@@ -29,8 +29,7 @@ class TransactionFileLoad(StreamJob):
     def __init__(self, warehouse: Warehouse, name: str = "delivered_transactions") -> None:
         self.table = create_table(warehouse, name, _LINEAGE)
         super().__init__(warehouse.spark, f"{self.table.folder}_load")
-        columns = CSV_COLUMNS | {"transaction_amount": "double"} | _LINEAGE
-        self.rejected = AppendedBatches(self.spark, f"{self.folder}/rejected", columns)
+        self.rejected = AppendedBatches(self.spark, f"{self.folder}/rejected", RECORD_COLUMNS | _LINEAGE)
 
     def prepare(self, fields: DataFrame) -> DataFrame:
         return as_records(fields)

@@ -31,14 +31,16 @@ HEADER_FIELDS = {
     "Transaction Status": "transaction_status",
     "Transaction Type": "transaction_type",
 }
-CSV_COLUMNS = dict.fromkeys(HEADER_FIELDS.values(), "string")
+CSV_COLUMNS = dict.fromkeys(HEADER_FIELDS, "string")
+RECORD_COLUMNS = dict.fromkeys(HEADER_FIELDS.values(), "string") | {"transaction_amount": "double"}
 TEXT_COLUMNS = ("customer_id", "product_purchased", "payment_method", "transaction_status", "transaction_type")
 MAX_TEXT_LENGTH = 128
 
 
 def as_records(fields: DataFrame) -> DataFrame:
     """Records from rows of ``CSV_COLUMNS``. An amount that is no number is null on its own."""
-    return fields.withColumn("transaction_amount", parse_number(F.col("transaction_amount")))
+    named = fields.withColumnsRenamed(HEADER_FIELDS)
+    return named.withColumn("transaction_amount", parse_number(F.col("transaction_amount")))
 
 
 def land_deliveries(spark: SparkSession, inbox: str, landing: str) -> DataFrame:

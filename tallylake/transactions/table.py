@@ -19,8 +19,8 @@ from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize, scratch_folder, unique_name
 from tallylake.transactions.records import (
     ARCHIVE,
-    CSV_COLUMNS,
     MAX_TEXT_LENGTH,
+    RECORD_COLUMNS,
     is_overlong,
     normalize_transactions,
     parse_lines,
@@ -188,7 +188,7 @@ def transactions_table_compaction(
 
 def _load(warehouse: Warehouse, name: str, records: DataFrame, suspects: DataFrame) -> MonthlyTable:
     table = create_table(warehouse, name)
-    warehouse.table(NAMESPACE, f"{name}_rejected").append(suspects.where(is_overlong()).select(*CSV_COLUMNS))
+    warehouse.table(NAMESPACE, f"{name}_rejected").append(suspects.where(is_overlong()).select(*RECORD_COLUMNS))
     table.append(normalize_transactions(records.where(~is_overlong())))
     return table
 

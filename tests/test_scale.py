@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import re
-from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc
-from tallylake.operators.quality import check_relationships, source_freshness
-from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, per_key
+from tallylake.operators.quality import source_freshness
+from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, per_key, salted_join
 from tallylake.retail import crosscheck_sql as retail_sql
 from tallylake.retail.inventory import stock_at_order_time
 from tallylake.retail.reports import top_products_per_category
 from tallylake.retail.reviews import review_purchase_check
-from tallylake.retail.sales import SalesTables, sum_by_day
+from tallylake.retail.sales import SalesTables, daily_sales, order_details, sum_by_day
 from tallylake.sensors.analytics import sensor_outlier_readings
 from tallylake.sensors.crosscheck_sql import OUTLIER_READINGS
+from tallylake.sources.schemas import RETAIL_TABLES
 from tallylake.sources.tables import read_raw
-from tests.support import assert_matches_sql, executed_plan, frame, settings
+from tests.support import assert_matches_sql, executed_plan, rows_of, run_sql, settings, write_tables
 
 # Spark's thresholds, shrunk so that small tables are treated like large ones, and with no split forced.
 AS_IF_LARGE = {
@@ -29,40 +30,62 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
 }
+NO_HELP_FROM_SPARK = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
-@pytest.fixture
-def skewed_sales(spark):
-    """Sales in which one order has half of all lines."""
+def keys_with_copies(spark, copied, rows=30_000):
+    """Rows with a ``key`` each, of which a third are identical and have the key ``copied``."""
     number = F.col("id")
-    items = spark.range(40_000, numPartitions=8).select(
-        F.when(number % 2 == 0, 0).otherwise(number % 5000).alias("order_id"),
-        F.lit(1).cast("bigint").alias("product_id"),
-        F.hash(number).alias("quantity"),
-        F.lit(Decimal("1.00")).alias("unit_price"),
-    )
-    orders = spark.range(5000).select(
-        number.alias("order_id"),
-        F.timestamp_seconds(number).alias("order_date"),
-        F.lit("Completed").alias("order_status"),
-    )
-    products = frame(spark, "product_id bigint, category_id bigint", [(1, 1)])
-    with settings(spark, AS_IF_LARGE):
-        yield SalesTables(orders, items, products, frame(spark, "category_id bigint, category_name string", [(1, "a")]))
-
-
-def test_a_per_key_lookup_lets_a_hot_key_be_split_where_a_plain_aggregate_does_not(skewed_sales):
-    items, lines = skewed_sales.items, F.count("*").alias("lines")
-    assert "skew=true" not in executed_plan(items.join(items.groupBy("order_id").agg(lines), "order_id"))
-    assert "skew=true" in executed_plan(items.join(per_key(items, ["order_id"], lines), "order_id"))
+    return spark.range(rows, numPartitions=32).select(F.when(number % 3 == 0, copied).otherwise(number).alias("key"))
 
 
-def test_a_hot_order_is_split_although_orders_are_counted_next(skewed_sales):
-    assert "skew=true" in executed_plan(sum_by_day(skewed_sales.sold_lines()))
+def busiest_task_share(rows):
+    sizes = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
 
 
-def test_a_hot_foreign_key_is_split_in_the_relationship_test(skewed_sales):
-    assert "skew=true" in executed_plan(check_relationships(skewed_sales.items, "order_id", skewed_sales.orders))
+@pytest.mark.parametrize(
+    ("how", "copied"), [("inner", 1), ("left", 1), ("left", None), ("left_semi", 1), ("left_anti", -1)]
+)
+def test_a_salted_join_gives_the_same_rows_and_spreads_identical_ones(spark, how, copied):
+    left = keys_with_copies(spark, copied)
+    right = spark.range(40_000).select((F.col("id") % 20_000).cast("int").alias("key"), "id")
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
+        plain, salted = left.join(right, "key", how), salted_join(left, right, ["key"], how)
+        assert rows_of(salted) == rows_of(plain)
+        assert busiest_task_share(salted) < min(0.15, busiest_task_share(plain) / 2)
+
+
+def test_salting_handles_hot_keys_on_both_sides_and_allows_tasks_to_be_retried(spark):
+    left, right = keys_with_copies(spark, 1), keys_with_copies(spark, 2)
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
+        salted = salted_join(left, right, ["key"], right_repeats=True)
+        assert rows_of(salted) == rows_of(left.join(right, "key"))
+        assert busiest_task_share(salted) < 0.15
+        assert salted._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
+    with pytest.raises(ValueError, match="cannot be salted"):
+        salted_join(left, right, ["key"], "left", right_repeats=True)
+
+
+def test_a_per_key_lookup_lets_a_hot_key_be_split_where_a_plain_aggregate_does_not(spark):
+    rows, count = keys_with_copies(spark, 1).withColumn("noise", F.rand(1)), F.count("*").alias("count")
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" not in executed_plan(rows.join(rows.groupBy("key").agg(count), "key"))
+        assert "skew=true" in executed_plan(rows.join(per_key(rows, ["key"], count), "key"))
+
+
+def test_sales_are_right_and_read_few_columns_when_their_joins_are_salted(spark, small_data, tmp_path):
+    tables = {name: pq.read_table(f"{small_data}/{name}.parquet").to_pylist() for name in RETAIL_TABLES}
+    sold = run_sql(f"SELECT DISTINCT order_id FROM ({retail_sql.SOLD_LINES}) ORDER BY 1", small_data)["order_id"]
+    for name, order_id in zip(("raw_orders", "raw_order_items"), sold.to_pylist()):
+        tables[name] += [next(row for row in tables[name] if row["order_id"] == order_id)] * 10_000
+    data = write_tables(tmp_path, **tables)
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.maxMetadataStringLength": 1000}):
+        sales = SalesTables.read(spark, data)
+        for mart in (daily_sales(order_details(sales)), sum_by_day(sales.sold_lines())):
+            plan = executed_plan(mart)
+            assert "_salt" in plan and "shipping_address" not in plan and "discount_amount" not in plan
+            assert_matches_sql(mart, retail_sql.DAILY_SALES, data)
 
 
 @pytest.mark.parametrize(
