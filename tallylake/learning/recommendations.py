@@ -12,24 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc
-from tallylake.operators.frames import all_present, union_all
+from tallylake.operators.frames import union_all
 from tallylake.operators.ranking import with_row_number
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import per_key, salted_join
 from tallylake.retail.customers import purchases
 from tallylake.retail.staging import stg_order_items, stg_orders
 from tallylake.storage import materialize
 
 PROPAGATION_STEPS = 2
-# Overall popularity enters a community's ranking with the weight of this many members.
-PRIOR_MEMBERS = 5
 _PLACES_PER_TASK = 10_000
+# Votes are summed as whole numbers, so that their order cannot matter; the lowest bits are left to break ties.
+_VOTE_UNITS, _TIE_BREAKERS = 1000, 2**20
 
 
 def purchase_history(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """In how many completed ``orders`` each ``customer_id`` bought each ``product_id``."""
-    lines = per_key(items.where(all_present("order_id", "product_id")), ["order_id", "product_id"])
-    buyers = per_key(purchases(orders), ["order_id", "customer_id"])
-    return lines.join(buyers, "order_id").groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
+    """On how many ``lines`` of completed orders each ``customer_id`` bought each ``product_id``."""
+    buyers = purchases(orders).select("order_id", "customer_id").distinct()
+    lines = salted_join(items.where(F.col("product_id").isNotNull()), buyers, ["order_id"], right_repeats=True)
+    return lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
 
 
 def taste_communities(history: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -38,41 +38,43 @@ def taste_communities(history: DataFrame, popularity: DataFrame) -> DataFrame:
     A customer starts out named after the product that sets them apart most. Then products take the label of most of
     their buyers, and customers that of most of their products, where widely bought products count for little.
     """
-    affinity = F.sqrt(F.col("orders") / F.col("buyers"))
-    edges = materialize(history.join(popularity, "product_id").withColumn("affinity", affinity), "affinities")
-    distinction = F.col("orders") * -F.log("reach")
-    customers = _vote(edges.withColumn("community", F.col("product_id")), "customer_id", distinction)
+    edges = materialize(history.join(popularity, "product_id"), "purchase_graph")
+    most_buyers = popularity.select(F.max("buyers")).scalar()
+    distinction = F.col("lines") * F.log1p(most_buyers / F.col("buyers"))
+    customers = _winners(edges.withColumn("community", F.col("product_id")), "customer_id", _as_votes(distinction))
     for _ in range(PROPAGATION_STEPS):
         products = _vote(edges.join(customers, "customer_id"), "product_id", F.lit(1))
-        customers = _vote(edges.join(products, "product_id"), "customer_id", F.col("affinity"))
+        customers = _vote(edges.join(products, "product_id"), "customer_id", F.sqrt(F.col("lines") / F.col("buyers")))
     return customers
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer, the ``count`` products they have not bought that are most bought in their community."""
+    """For each customer, the ``count`` products they have not bought that are most bought in their community.
+
+    Ties go to the product with more buyers overall, and those also fill up the list if the community runs out.
+    """
     history = materialize(history, "purchase_history")
-    everyone = history.select(F.count_distinct("customer_id")).scalar()
-    popularity = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = materialize(popularity.withColumn("reach", F.col("buyers") / everyone), "popularity")
-    bought = history.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    customers = materialize(taste_communities(history, popularity).join(bought, "customer_id"), "communities")
-
-    # One chart for each community, and an overall chart for the products that nobody in a community has bought.
-    own_chart, overall_chart = F.col("community").cast("string").alias("chart"), F.lit("overall").alias("chart")
-    members = history.join(customers, "customer_id").groupBy(own_chart, "product_id").agg(F.count("*").alias("members"))
-    entries = union_all([members.join(popularity, "product_id"), popularity.select(overall_chart, "*")])
-    score = F.zeroifnull("members") + PRIOR_MEMBERS * F.col("reach")
-    best_first = [F.desc("score"), "product_id"]
-    scored = entries.select("chart", "product_id", score.alias("score"))
-    charts = with_row_number(scored, ["chart"], best_first, "place")
-
-    readers = customers.select("customer_id", "bought", F.explode(F.array(own_chart, overall_chart)).alias("chart"))
-    candidates = _places_up_to(readers, F.col("bought") + count).join(charts, ["chart", "place"])
+    popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")), "popularity")
+    history = materialize(history.join(taste_communities(history, popularity), "customer_id"), "communities")
+
+    members = per_key(history, ["community", "product_id"], F.count("*").alias("members"))
+    best_first = [F.desc("members"), F.desc("buyers"), "product_id"]
+    charts = with_row_number(members.join(popularity, "product_id"), ["community"], best_first, "place")
+    overall_chart = with_row_number(popularity.withColumn("members", F.lit(0)), ["members"], best_first, "place")
+
+    # A customer's own products can take no more places than there are of them, so this depth always leaves enough.
+    readers = history.groupBy("customer_id", "community").agg((F.count("*") + count).alias("depth"))
+    lengths = per_key(members, ["community"], F.count("*").alias("length"))
+    underserved = readers.join(lengths, "community").where(F.col("length") < F.col("depth"))
+    candidates = [
+        _down_to_depth(readers).join(charts, ["community", "place"]),
+        _down_to_depth(underserved).join(overall_chart, "place"),
+    ]
     unbought = (
-        union_all([candidates, history])
+        union_all([*candidates, history])
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("orders").alias("orders"))
-        .where(F.col("orders").isNull())
+        .agg(*[F.max(name).alias(name) for name in ("members", "buyers", "lines")])
+        .where(F.col("lines").isNull())
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))
     ranked = unbought.select("customer_id", rank.alias("recommendation_rank"), "product_id")
@@ -85,19 +87,24 @@ def product_recommendations(spark: SparkSession, data_dir: str, *, cut_off: date
     return recommend(purchase_history(orders, stg_order_items.read(spark, data_dir)))
 
 
+def _as_votes(weight: Column) -> Column:
+    return (weight * _VOTE_UNITS).cast("bigint")
+
+
 def _vote(ballots: DataFrame, voter: str, weight: Column) -> DataFrame:
-    """Each voter's ``community`` with the greatest total weight. A hash breaks ties without favouring low ids."""
-    tally = ballots.groupBy(voter, "community").agg(F.sum(weight.cast("decimal(18,9)")).alias("votes"))
-    winner = F.max_by("community", F.struct("votes", F.xxhash64("community")))
-    return per_key(tally, [voter], winner.alias("community"))
+    tally = ballots.groupBy(voter, "community").agg(F.sum(_as_votes(weight)).alias("votes"))
+    return _winners(tally, voter, F.col("votes"))
 
 
-def _places_up_to(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row for every ``place`` from 1 to ``depth``, spreading deep ones over several tasks.
+def _winners(tally: DataFrame, voter: str, votes: Column) -> DataFrame:
+    """Each voter's ``community`` with the most votes. A hash breaks ties without favouring low ids."""
+    strength = votes * _TIE_BREAKERS + F.pmod(F.xxhash64("community"), _TIE_BREAKERS)
+    return per_key(tally, [voter], F.max_by("community", strength).alias("community"))
 
-    At most as many places as a customer has products can be taken by those, so this depth always leaves enough.
-    """
-    firsts = rows.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
-    last = F.least(depth, F.col("first") + _PLACES_PER_TASK - 1)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return firsts.repartition(tasks, *firsts.columns).withColumn("place", F.explode(F.sequence("first", last)))
+
+def _down_to_depth(readers: DataFrame) -> DataFrame:
+    """Repeat each row for every ``place`` from 1 to its ``depth``, spreading deep ones over several tasks."""
+    firsts = readers.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_TASK))))
+    last = F.least("depth", F.col("first") + _PLACES_PER_TASK - 1)
+    spread = firsts.repartition(readers.sparkSession.sparkContext.defaultParallelism, "customer_id", "first")
+    return spread.withColumn("place", F.explode(F.sequence("first", last)))

@@ -6,8 +6,13 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallylake.sources.schemas import ddl
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,13 +27,11 @@ def all_present(*columns: str) -> Column:
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:
     """A handful of Python values, such as a run's log, as a DataFrame that needs no Python worker."""
-    structs = [
-        F.struct(*[F.lit(value).cast(columns[name]).alias(name) for name, value in zip(columns, row, strict=True)])
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return literal_rows(spark, columns, [[None] * len(columns)]).limit(0)
+    return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]).limit(0)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import DAY, MICROS_PER_SECOND, utc_date
-from tallylake.operators.frames import union_all
-
-_WHOLE_NUMBER_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
-_TIME_TYPES = ("date", "timestamp")
+from tallylake.functions.times import utc_date
+from tallylake.operators.frames import literal_rows, union_all
 
 
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:
@@ -33,52 +31,35 @@ def column_summary(rows: DataFrame, column: str) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of every table: rows, nulls, exact distinct values and, for times, the range of UTC dates.
 
-    Each table is scanned once and turned into narrow (column, value) cells, which are counted before the shuffle.
-    A ``count(distinct)`` for each column would instead copy every row at its full width for each of them.
+    A ``count(distinct)`` for each column would copy every row at its full width once for each of them. Instead,
+    columns of one type are stacked into narrow (slot, value) cells, which are counted before the shuffle.
     """
     columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
-    cells = union_all(
-        rows.select(
-            F.inline(F.array(*[_cell(columns.index((table, name, kind)), name, kind) for name, kind in rows.dtypes]))
-        )
-        for table, rows in tables.items()
-    )
-    values = cells.groupBy("slot", "number", "text").agg(F.count("*").alias("rows"))
-    every_column = cells.sparkSession.range(len(columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("slot"), F.lit(0).alias("rows")
-    )
-    table_names, column_names, kinds = (F.get(F.lit(list(part)), "slot") for part in zip(*columns, strict=True))
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-
-    def as_date(micros: Column) -> Column:
-        return F.when(kinds.isin(*_TIME_TYPES), utc_date(F.timestamp_micros(micros)))
-
+    stacks = defaultdict(lambda: defaultdict(list))
+    for slot, (table, name, kind) in enumerate(columns):
+        stacks[kind][table].append(tables[table][name].alias(str(slot)))
+    summaries = [
+        _summarise(union_all(tables[table].unpivot([], stack[table], "slot", "value") for table in stack), kind)
+        for kind, stack in stacks.items()
+    ]
+    slots = [(str(slot), table, name) for slot, (table, name, _) in enumerate(columns)]
+    labels = dict.fromkeys(("slot", "table_name", "column_name"), "string")
+    profile = literal_rows(summaries[0].sparkSession, labels, slots).join(union_all(summaries), "slot", "left")
+    return profile.drop("slot").fillna(0)
+
+
+def _summarise(cells: DataFrame, kind: str) -> DataFrame:
+    value = F.col("value")
+    date = {"date": value, "timestamp": utc_date(value)}.get(kind, F.lit(None).cast("date"))
     return (
-        union_all([values, every_column])
+        cells.groupBy("slot", "value")
+        .count()
         .groupBy("slot")
         .agg(
-            table_names.alias("table_name"),
-            column_names.alias("column_name"),
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            as_date(F.min("number")).alias("min_date"),
-            as_date(F.max("number")).alias("max_date"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(date).alias("min_date"),
+            F.max(date).alias("max_date"),
         )
-        .drop("slot")
     )
-
-
-def _cell(slot: int, name: str, kind: str) -> Column:
-    """A value as a whole number where it has one (times in microseconds), else as text."""
-    value, number, text = f"`{name}`", "NULL", "NULL"
-    if kind == "timestamp":
-        number = f"unix_micros({value})"
-    elif kind == "date":
-        number = f"unix_date({value}) * {DAY * MICROS_PER_SECOND}"
-    elif kind in _WHOLE_NUMBER_TYPES:
-        number = value
-    else:
-        # Adding zero turns -0.0 into 0.0, which would otherwise print as a different value.
-        text = f"{value} + 0" if kind in ("float", "double") else value
-    return F.expr(f"struct({slot} AS slot, CAST({number} AS bigint) AS number, CAST({text} AS string) AS text)")

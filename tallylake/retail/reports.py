@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,21 +14,40 @@ from tallylake.retail.sales import SalesTables, completed_orders, product_lookup
 from tallylake.storage import materialize
 
 WEEK_DAYS = 7
+# The grains of the rollup and their grouping columns, in the order in which a cube numbers them.
+GRAINS = {
+    "category_month": ("category_name", "month"),
+    "category": ("category_name",),
+    "month": ("month",),
+    "total": (),
+}
 
 
 def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total completed sales by category and month, with subtotals for each and a grand total.
 
-    ``grain`` tells a subtotal from a group whose name or month is null. The lines are reduced to orders before the
-    cube copies them to its four grains.
+    ``grain`` tells a subtotal from a group whose name or month is null. Distinct counts do not add up, and a cube of
+    them would shuffle every order once for each grain. So each order is marked once in every group that it belongs
+    to, and the cube only sums marks.
     """
     lines = SalesTables.read(spark, data_dir).sold_lines("category_name")
-    orders = lines.groupBy("category_name", F.trunc("sales_date", "month").alias("month"), "order_id").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
+    orders = lines.groupBy("order_id", "category_name", F.trunc("sales_date", "month").alias("month")).agg(*sums)
+
+    def first_in(group: Sequence[str]) -> Column:
+        # However many lines an order has, it now has at most one row for each category and month.
+        rest = [name for name in ("category_name", "month") if name not in group]
+        return F.row_number().over(Window.partitionBy("order_id", *group).orderBy(*rest)) == 1 if rest else F.lit(True)
+
+    cells = (
+        orders.withColumns({f"in_{grain}": first_in(group) for grain, group in GRAINS.items()})
+        .groupBy("category_name", "month")
+        .agg(F.array(*[F.count_if(f"in_{grain}") for grain in GRAINS]).alias("marks"), *sums)
     )
-    grains = orders.cube("category_name", "month").agg(
-        F.get(F.lit(["category_month", "category", "month", "total"]), F.grouping_id().cast("int")).alias("grain"),
-        F.count_distinct("order_id").alias("order_count"),
+    level = F.grouping_id().cast("int")
+    grains = cells.cube("category_name", "month").agg(
+        F.get(F.lit(list(GRAINS)), level).alias("grain"),
+        F.get(F.array(*[F.sum(F.get("marks", place)) for place in range(len(GRAINS))]), level).alias("order_count"),
         F.sum("units").alias("items_sold"),
         F.sum("revenue").alias("revenue"),
     )

@@ -123,7 +123,7 @@ def test_recommendations_beat_the_best_sellers(spark, data, record_property):
 def test_a_customer_is_offered_whatever_is_left(spark):
     bought = {1: range(30), 2: range(28), 3: [29]}
     history = [(customer, product, 1) for customer, products in bought.items() for product in products]
-    offers = recommendations.recommend(frame(spark, "customer_id bigint, product_id bigint, orders bigint", history))
+    offers = recommendations.recommend(frame(spark, "customer_id bigint, product_id bigint, lines bigint", history))
     assert rows_of(offers) == [(2, 1, 29), (2, 2, 28), *[(3, product + 1, product) for product in range(10)]]
 
 
