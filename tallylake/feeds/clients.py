@@ -12,7 +12,7 @@ from tallylake.sinks.files import land_json_batch
 from tallylake.sources.files import read_json_documents, read_json_lines
 from tallylake.sources.schemas import TABLES, ddl
 from tallylake.sources.tables import read_raw
-from tallylake.storage import materialize, scratch_folder
+from tallylake.storage import ensure_folder, materialize, scratch_folder
 
 BATCH_PREFIX = "clients_data_"
 # The groups of a client document; in each, the name of a field and the flat column that it holds.
@@ -59,6 +59,7 @@ def nest_clients(intake: DataFrame) -> DataFrame:
 
 def land_client_batches(intake: DataFrame, root: str) -> DataFrame:
     """Land each run as a JSON batch that replaces any batch of its name, and read everything landed under ``root``."""
+    ensure_folder(intake.sparkSession, root)
     land_json_batch(nest_clients(intake), root, "batch_name")
     landed = read_json_lines(intake.sparkSession, root, {**DOCUMENT_FIELDS, "batch_name": "string"})
     return landed.select("batch_name", *DOCUMENT_FIELDS)

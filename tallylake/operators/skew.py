@@ -18,7 +18,9 @@ HOT_KEY_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # The keys to salt are picked from this share of the rows, and must occur this often in it. That choice only places
 # rows in tasks: a key that is not picked is still joined in full.
-_SCOUTED_SHARE, _MIN_SIGHTINGS, _MAX_SALTED_KEYS = 0.01, 50, 1000
+_SCOUTED_SHARE = 0.01
+_MIN_SIGHTINGS = 50
+_MAX_SALTED_KEYS = 1000
 
 
 def salted_join(
@@ -42,7 +44,7 @@ def salted_join(
     if how not in (("inner",) if right_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"This {how} join cannot be salted")
     keys = list(keys)
-    if _is_small(right):
+    if is_small(right):
         return left.join(right, keys, how)
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
@@ -97,6 +99,13 @@ def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFr
     return forget_partitioning(among, *keys), forget_partitioning(others, *keys)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the tables behind a DataFrame together are within the session's limit for broadcasts."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _crowded_values(rows: DataFrame, value: Column, tasks: int) -> set[int]:
     """The values that alone would fill half of a task's fair share of the rows."""
     counts = rows.select(value.alias("value")).sample(_SCOUTED_SHARE, seed=0).rollup("value").count()
@@ -104,10 +113,3 @@ def _crowded_values(rows: DataFrame, value: Column, tasks: int) -> set[int]:
     sightings = dict(frequent.take(_MAX_SALTED_KEYS + 1))
     total = sightings.pop(None, 0)
     return {value for value, count in sightings.items() if 2 * tasks * count >= total}
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all the tables behind a DataFrame together are within the session's limit for broadcasts."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

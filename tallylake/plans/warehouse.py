@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,40 +76,51 @@ def _rebuild_fact(warehouse: Warehouse, _: str) -> None:
     rebuild_fact(warehouse, SalesTables(*[warehouse.table(STAGING, view.name).read() for view in views]))
 
 
-# In an order in which every model follows those that it reads.
-MODELS = (
-    *[Model(view.name, STAGING, "view", view.publish) for view in staging.VIEWS],
-    Model(CUSTOMERS_TABLE, STAGING, "incremental", _append_customers),
-    Model(MERGED_TABLE, STAGING, "incremental", _merge_categories),
-    Model(FACT_TABLE, INTERMEDIATE, "table", _rebuild_fact),
-    Model(DAILY_SALES_TABLE, MART, "table", lambda warehouse, _: rebuild_daily_sales(warehouse)),
+# Within a chain, a model may read those before it. The chains share no table, so they are built side by side.
+CHAINS = (
+    (
+        *[Model(view.name, STAGING, "view", view.publish) for view in staging.VIEWS],
+        Model(FACT_TABLE, INTERMEDIATE, "table", _rebuild_fact),
+        Model(DAILY_SALES_TABLE, MART, "table", lambda warehouse, _: rebuild_daily_sales(warehouse)),
+    ),
+    (Model(CUSTOMERS_TABLE, STAGING, "incremental", _append_customers),),
+    (Model(MERGED_TABLE, STAGING, "incremental", _merge_categories),),
 )
+MODELS = tuple(model for chain in CHAINS for model in chain)
 
 
 def build_models(warehouse: Warehouse, data_dir: str, select: Collection[str] = ()) -> DataFrame:
     """Build all models, or only those named in ``select``, and return their layer, kind and number of rows.
 
-    The status and duration of each are appended to ``audit.run_results``. A model that fails stays as it was, the
-    later ones are recorded as skipped, and the error is raised. Every step can safely be run again.
+    The status and duration of each are appended to ``audit.run_results``. A model that fails stays as it was and the
+    rest of its chain is skipped; the error is raised once the other chains are done. Any step can be run again.
     """
     if unknown := set(select) - {model.name for model in MODELS}:
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
     chosen = [model for model in MODELS if not select or model.name in select]
     started_at = datetime.now(UTC)
     outcomes = {model.name: ("skipped", None, None) for model in chosen}
-    try:
-        for model in chosen:
+
+    def build_chain(chain: Sequence[Model]) -> None:
+        for model in (model for model in chain if model in chosen):
             began = time.monotonic()
             try:
                 model.build(warehouse, data_dir)
             except Exception as error:
                 outcomes[model.name] = ("error", time.monotonic() - began, str(error))
+                error.add_note(f"While building the model {model.name}")
                 raise
             outcomes[model.name] = ("success", time.monotonic() - began, None)
             log.info("Built %s in %.1f s", model.name, outcomes[model.name][1])
-    finally:
-        results = [(started_at, name, *outcome) for name, outcome in outcomes.items()]
-        warehouse.table(AUDIT, RUN_RESULTS_TABLE).append(literal_rows(warehouse.spark, _RUN_RESULT_COLUMNS, results))
+
+    for layer in {model.layer for model in chosen}:
+        warehouse.namespace(layer)
+    with ThreadPoolExecutor(len(CHAINS)) as pool:
+        builds = [pool.submit(inheritable_thread_target(warehouse.spark)(build_chain), chain) for chain in CHAINS]
+    results = [(started_at, name, *outcome) for name, outcome in outcomes.items()]
+    warehouse.table(AUDIT, RUN_RESULTS_TABLE).append(literal_rows(warehouse.spark, _RUN_RESULT_COLUMNS, results))
+    for build in builds:
+        build.result()
     return union_all(_published(warehouse, model) for model in chosen)
 
 

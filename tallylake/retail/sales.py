@@ -16,6 +16,7 @@ from tallylake.retail.staging import stg_categories, stg_order_items, stg_orders
 from tallylake.sinks.catalog import Table, Warehouse
 from tallylake.storage import materialize
 
+# The status of an order that counts as a sale.
 COMPLETED = "Completed"
 INTERMEDIATE, MART = "intermediate", "mart"
 FACT_TABLE, DAILY_SALES_TABLE = "int_order_details", "mart_daily_sales"

@@ -14,6 +14,7 @@ from tallylake.sensors.messages import MESSAGE_FIELDS, is_usable, parse_sensor_m
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize
 
+# The range that the sensors can measure.
 MIN_TEMPERATURE, MAX_TEMPERATURE = 18, 32
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale factor, and the limit they recommend.
 MAD_SCALE, OUTLIER_SCORE = 0.6745, 3.5

@@ -15,6 +15,7 @@ from tallylake.sources.schemas import ddl
 from tallylake.sources.tables import read_raw
 from tallylake.storage import scratch_folder
 
+# The fields of a sensor message, and the flat columns of a reading.
 VALUE_FIELDS = {"sensor_id": "string", "temperature": "double", "humidity": "int", "pressure": "int"}
 MESSAGE_FIELDS = {"id": "string", "timestamp": "string", "value": f"struct<{ddl(VALUE_FIELDS)}>"}
 READING_COLUMNS = {"message_id": "string", "event_time": "string", **VALUE_FIELDS}

@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loops and micro-batches repeat the same stages. These let them share generated code instead of compiling it anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows the building of plans several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default encoding of timestamps carries no statistics, so time filters could skip no row group.

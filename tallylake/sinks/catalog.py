@@ -155,10 +155,14 @@ class Warehouse:
         """An empty warehouse in the shared folder, apart from all others."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"{unique_name('run')}_")
 
-    def qualify(self, layer: str, name: str) -> str:
-        """The catalog name of a table or view. The layer's namespace is created if it is missing."""
+    def namespace(self, layer: str) -> str:
+        """The namespace of a layer, which is created if it is missing."""
         ensure_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-        return f"{self.prefix}{layer}.{name}"
+        return self.prefix + layer
+
+    def qualify(self, layer: str, name: str) -> str:
+        """The catalog name of a table or view in a layer."""
+        return f"{self.namespace(layer)}.{name}"
 
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer, whether or not it exists yet."""

@@ -24,7 +24,13 @@ def read_topic(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic, with the columns of the ``sensor_messages`` table. Needs the Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # Otherwise a topic with few partitions, or one busy partition, is parsed by as few tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
     if messages_per_batch:
         settings["maxOffsetsPerTrigger"] = str(messages_per_batch)
     return message_envelope(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc
+from tallylake.operators.incremental import incremental_merge, split_untouched, upsert_versions
 from tallylake.operators.quality import source_freshness
 from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, per_key, salted_join
 from tallylake.retail import crosscheck_sql as retail_sql
@@ -20,7 +21,16 @@ from tallylake.sensors.analytics import sensor_outlier_readings
 from tallylake.sensors.crosscheck_sql import OUTLIER_READINGS
 from tallylake.sources.schemas import RETAIL_TABLES
 from tallylake.sources.tables import read_raw
-from tests.support import assert_matches_sql, executed_plan, rows_of, run_sql, settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 # Spark's thresholds, shrunk so that small tables are treated like large ones, and with no split forced.
 AS_IF_LARGE = {
@@ -56,17 +66,40 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_identical_ones(spark, how
         assert busiest_task_share(salted) < min(0.15, busiest_task_share(plain) / 2)
 
 
-def test_salting_handles_hot_keys_on_both_sides_and_allows_tasks_to_be_retried(spark):
+def test_salting_handles_hot_keys_on_both_sides(spark):
     left, right = keys_with_copies(spark, 1), keys_with_copies(spark, 2)
     with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
         salted = salted_join(left, right, ["key"], right_repeats=True)
         assert rows_of(salted) == rows_of(left.join(right, "key"))
         assert busiest_task_share(salted) < 0.15
-        assert salted._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(left, right, ["key"], "left", right_repeats=True)
 
 
+def test_salted_rows_go_to_the_same_tasks_after_an_executor_is_lost(spark):
+    environment = spark.sparkContext._jsc.sc().env()
+    with settings(spark, NO_HELP_FROM_SPARK):
+        salted = salted_join(keys_with_copies(spark, 1), keys_with_copies(spark, 2), ["key"], right_repeats=True)
+        placed = salted.withColumn("task", F.spark_partition_id())
+        before = sorted(placed.collect())
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(placed.collect()) == before
+        assert placed._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
+
+
+def test_a_few_changes_leave_most_of_a_large_target_unshuffled(spark, warehouse):
+    columns = "id bigint, version int"
+    stored = [(number, 1) for number in (*range(5000), None)]
+    target = warehouse.table("staging", "large").replace(frame(spark, columns, stored))
+    changes = frame(spark, columns, [(1, 0), (2, 2), (-1, 2)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert [part.count() for part in split_untouched(target, changes, "id")] == [2, len(stored) - 2]
+        merged = incremental_merge(target, changes, "id", ["version"])
+        assert_same_rows(rows_of(merged), (dict(stored) | {1: 0, 2: 2, -1: 2}).items())
+        upserted = upsert_versions(target, changes, "id", ["version"])
+        assert_same_rows(rows_of(upserted), (dict(stored) | {2: 2, -1: 2}).items())
+
+
 def test_a_per_key_lookup_lets_a_hot_key_be_split_where_a_plain_aggregate_does_not(spark):
     rows, count = keys_with_copies(spark, 1).withColumn("noise", F.rand(1)), F.count("*").alias("count")
     with settings(spark, AS_IF_LARGE):

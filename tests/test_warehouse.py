@@ -22,14 +22,16 @@ SHOP = {
 def test_a_stopped_build_is_recorded_and_can_be_run_again(warehouse, tmp_path):
     data = write_tables(tmp_path, **SHOP)
     # This damage is made up for the test.
+    (tmp_path / "raw_inventory_logs.parquet").write_text("not a Parquet file")
     (tmp_path / "category_extracts.parquet").write_text("not a Parquet file")
-    with pytest.raises(Exception, match="category_extracts"):
+    with pytest.raises(Exception, match="building the model stg_inventory_logs"):
         build_models(warehouse, data)
     results = warehouse.table("audit", "run_results")
     assert rows_of(results.read().where("status != 'success'").select("model_name", "status")) == [
         ("int_order_details", "skipped"),
         ("mart_daily_sales", "skipped"),
         ("stg_categories_merge", "error"),
+        ("stg_inventory_logs", "error"),
     ]
     assert not warehouse.table("staging", "stg_categories_merge").exists()
 
