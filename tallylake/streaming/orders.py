@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ DISPATCH_MOVEMENT, ORDER_PREFIX = "OUT", "ORD-"
 class CategoryRevenue(StreamJob):
     """Keeps daily revenue for each category current from a stream of order lines.
 
-    Orders, products and categories stand still. They are reduced to two narrow lookups once, when the job is made,
+    Orders, products and categories stand still. They are reduced to two narrow lookups once, for the first batch,
     and joined inside each batch, where hot keys can be found and spread.
     """
 
@@ -31,15 +33,20 @@ class CategoryRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: SalesTables) -> None:
         super().__init__(spark, folder)
-        self._orders = materialize(completed_orders(tables.orders), "completed_orders")
-        self._products = materialize(product_lookup(tables.catalogue(), ["category_name"]), "product_categories")
+        self._tables = tables
         self._totals = MergedBatches(spark, f"{folder}/totals", self.GROUP | self.TOTALS, self._add_up, small=True)
 
+    @cached_property
+    def _lookups(self) -> tuple[DataFrame, DataFrame]:
+        orders = completed_orders(self._tables.orders)
+        products = product_lookup(self._tables.catalogue(), ["category_name"])
+        return materialize(orders, "completed_orders"), materialize(products, "product_categories")
+
     def prepare(self, items: DataFrame) -> DataFrame:
         return items.select("order_id", "product_id", "quantity", "unit_price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = sold_lines(batch, self._orders, self._products)
+        lines = sold_lines(batch, *self._lookups)
         self._totals.add(lines.withColumnsRenamed({"copies": "line_count", "units": "items_sold"}), batch_id)
 
     def read(self) -> DataFrame:

@@ -45,6 +45,37 @@ def test_segments_are_compact(spark, data, record_property):
     assert (distances.argmin(1) == labels).mean() >= 0.95 and unexplained <= 0.45
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 60])
+def test_equal_customers_share_a_segment_however_few_kinds_there_are(spark, kinds):
+    # Most customers are copies of one, the frequency never varies, and negative values count as zero.
+    values = [(number, number % kinds if number < 120 else -number, 1, -5) for number in range(400)]
+    columns = "customer_id bigint, recency_days int, frequency bigint, monetary decimal(38,2)"
+    segmented = rows_of(customers.segment_customers(frame(spark, columns, values)))
+    assert len(segmented) == len(values)
+    assert len({(max(recency, 0), segment) for _, recency, _, _, segment in segmented}) == kinds
+    assert len({segment for *_, segment in segmented}) == min(kinds, 5)
+
+
+def test_with_only_one_outcome_to_learn_from_everyone_gets_the_base_rate(spark):
+    def order(order_id, customer_id, moment):
+        return {"order_id": order_id, "customer_id": customer_id, "order_date": moment, "status": "Completed"}
+
+    rows = [order(1, 1, utc(2024, 1, 1))] * 2 + [order(2, 2, NEW_YEAR), order(None, 3, NEW_YEAR), order(4, 4, None)]
+    orders = stg_orders(frame(spark, TABLES["raw_orders"], rows))
+    assert rows_of(customers.predict_churn(orders, APRIL)) == [(1, 1, 2 / 3), (2, 1, 2 / 3)]
+    assert rows_of(cancellations.cancellation_risk(orders, NEW_YEAR)) == [(None, NEW_YEAR, 0.25), (2, NEW_YEAR, 0.25)]
+
+
+def test_orders_with_null_or_unseen_values_are_scored(spark):
+    outcomes = [("Cash", "Cancelled"), ("Card", "Completed")] * 10
+    past = [{"order_date": utc(2024, 1, 1), "payment_method": method, "status": status} for method, status in outcomes]
+    methods = [" CASH ", "card", "Barter", None]
+    new = [{"order_id": key, "order_date": NEW_YEAR, "payment_method": method} for key, method in enumerate(methods)]
+    scored = cancellations.cancellation_risk(stg_orders(frame(spark, TABLES["raw_orders"], past + new)), NEW_YEAR)
+    cash, card, unseen, missing = (probability for *_, probability in rows_of(scored))
+    assert 0 < card < min(unseen, missing) <= max(unseen, missing) < cash < 1
+
+
 def test_churn_is_predicted_better_than_by_chance(spark, data, record_property):
     predicted = customers.customer_churn_prediction(spark, data).toPandas()
     bought = run_sql(PURCHASES, data).to_pandas()
