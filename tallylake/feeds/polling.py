@@ -12,7 +12,7 @@ from tallylake.sources.tables import read_raw
 
 
 def land_responses(requests: DataFrame, folder: str, fetcher: Fetcher = http_get, **options: int) -> DataFrame:
-    """Make the requests as ``fetch_json`` does and store the outcomes, so that no reader calls the service again."""
+    """Make the requests and store the outcomes in a new folder, so that no reader calls the service again."""
     return write_parquet(fetch_json(requests, fetcher, **options), folder)
 
 

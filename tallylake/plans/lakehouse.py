@@ -13,5 +13,5 @@ def load_deliveries(warehouse: Warehouse, inbox: str) -> MonthlyTable:
 
     Every call appends the whole inbox. For an inbox that keeps growing, use ``streaming.transactions``.
     """
-    landed = land_deliveries(warehouse.spark, inbox, f"{warehouse.root}/landing/{TABLE_NAME}")
+    landed = land_deliveries(inbox, warehouse.table("landing", TABLE_NAME))
     return load_transactions(warehouse, landed)

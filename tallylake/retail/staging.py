@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.sinks.catalog import Warehouse, materialize_view
 from tallylake.sources.schemas import RETAIL_TABLES
 from tallylake.sources.tables import read_raw, table_path
+from tallylake.storage import absolute_path
 
 STAGING = "staging"
 
@@ -35,7 +36,7 @@ class StagingModel:
 
         The view names the source by its path, so every read lists the files anew and no copy is kept.
         """
-        path = table_path(data_dir, self.source).replace("`", "``")
+        path = absolute_path(warehouse.spark, table_path(data_dir, self.source)).replace("`", "``")
         query = f"SELECT {', '.join(self._expressions())} FROM parquet.`{path}`"
         return materialize_view(warehouse.spark, warehouse.qualify(STAGING, self.name), query)
 

@@ -15,7 +15,7 @@ from tallylake.functions.text import csv_field_count, parse_number
 from tallylake.functions.times import parse_date
 from tallylake.operators.profile import column_summary
 from tallylake.operators.quality import check_not_null
-from tallylake.sinks.files import write_parquet
+from tallylake.sinks.catalog import Table
 from tallylake.sources.files import RFC_4180, file_inventory, read_csv
 from tallylake.sources.schemas import ddl
 from tallylake.sources.tables import read_raw
@@ -43,9 +43,9 @@ def as_records(fields: DataFrame) -> DataFrame:
     return named.withColumn("transaction_amount", parse_number(F.col("transaction_amount")))
 
 
-def land_deliveries(spark: SparkSession, inbox: str, landing: str) -> DataFrame:
+def land_deliveries(inbox: str, landing: Table) -> DataFrame:
     """Replace the Parquet dataset ``landing`` with the records of the CSV files below ``inbox``, and read it."""
-    return write_parquet(as_records(read_csv(spark, inbox, CSV_COLUMNS)), landing)
+    return landing.replace(as_records(read_csv(landing.spark, inbox, CSV_COLUMNS)))
 
 
 def delivery_inventory(spark: SparkSession, root: str) -> DataFrame:

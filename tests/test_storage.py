@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.sinks import catalog
+from tallylake.sinks.files import write_parquet
 from tests.support import failing, frame, rows_of, settings
 
 
@@ -52,6 +53,15 @@ def test_only_own_folders_are_ever_removed(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
+def test_a_new_dataset_can_follow_a_failed_attempt_but_never_destroys_data(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped"):
+        write_parquet(failing(numbers(spark, 1)), str(tmp_path))
+    written = write_parquet(numbers(spark, 2), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_parquet(numbers(spark, 3), str(tmp_path))
+    assert rows_of(written) == [(2,)]
+
+
 def test_success_is_marked_even_where_markers_are_turned_off(spark, tmp_path):
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         storage.marked_writer(numbers(spark, 1)).parquet(f"{tmp_path}/out")

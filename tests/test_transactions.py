@@ -67,12 +67,12 @@ def loaded_twice(spark, warehouse):
     return table.load_transactions(warehouse, records.parse_lines(lines))
 
 
-def test_files_and_their_archive_give_the_same_records(spark, tmp_path):
+def test_files_and_their_archive_give_the_same_records(spark, warehouse, tmp_path):
     lines = [*LINES, "", "   ", *LINES]
     deliver(tmp_path / "inbox" / "deep" / "a.csv", *lines)
     deliver(tmp_path / "inbox" / "only_header.csv")
     for _ in range(2):
-        landed = records.land_deliveries(spark, f"{tmp_path}/inbox", f"{tmp_path}/landed")
+        landed = records.land_deliveries(f"{tmp_path}/inbox", warehouse.table("landing", "transactions"))
     assert_same_rows(rows_of(landed), [*LINES.values()] * 2)
     assert rows_of(records.parse_lines(archive(spark, *lines)).select(*landed.columns)) == rows_of(landed)
 
