@@ -17,7 +17,6 @@ from tallylake.sources.schemas import ddl
 from tallylake.storage import (
     complete_folders,
     ensure_folder,
-    exists,
     has_data,
     marked_writer,
     matching_paths,
@@ -100,7 +99,8 @@ class MonthlyTable:
         if staged is None:
             staged = f"{staging}/{unique_name('attempt')}"
             marked_writer(self._by_month(rows)).partitionBy(self.month_column).parquet(staged)
-        files = {path: self._month_of(path) for path in matching_paths(self.spark, f"{staged}/*=*/*.parquet")}
+        paths = matching_paths(self.spark, f"{staged}/*=*/*.parquet")
+        files = {path: self._month_of(path.split("/")[-2]) for path in paths}
         partitions = {month: self._partition(month) for month in files.values()}
         if partitions:
             self._alter(f"ADD IF NOT EXISTS {' '.join(partitions.values())}")
@@ -134,12 +134,12 @@ class MonthlyTable:
         """Write the months anew, then point the catalog at each. At any moment a month is wholly old or wholly new."""
         rewrite = f"{self.folder}/{unique_name('_rewrite')}"
         rows.write.partitionBy(self.month_column).parquet(rewrite)
-        for month in months:
+        stored = {self._month_of(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for month in (month for month in months if month in stored):
+            # A month left without rows gets an empty folder. Were it dropped, an append would bring its old files back.
             folder = f"{rewrite}/{self.month_column}={month or _NULL_FOLDER}"
-            if exists(self.spark, folder):
-                self._alter(f"{self._partition(month)} SET LOCATION {sql_text(folder)}")
-            else:
-                self._alter(f"DROP IF EXISTS {self._partition(month)}")
+            ensure_folder(self.spark, folder)
+            self._alter(f"{self._partition(month)} SET LOCATION {sql_text(folder)}")
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         month = month_label(F.col(self.date_column)).alias(self.month_column)
@@ -157,6 +157,6 @@ class MonthlyTable:
         self.spark.sql(f"ALTER TABLE {sql_name(self.name)} {change}")
 
     @staticmethod
-    def _month_of(file: str) -> str | None:
-        label = file.rsplit("/", 2)[-2].partition("=")[2]
+    def _month_of(folder_name: str) -> str | None:
+        label = folder_name.partition("=")[2]
         return None if label == _NULL_FOLDER else label

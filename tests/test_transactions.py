@@ -129,6 +129,13 @@ def test_a_stopped_restatement_loses_no_month_and_leaves_other_files_alone(loade
     assert [file for file in rows_of(loaded_twice.files()) if file[0] not in months] == untouched
 
 
+def test_rows_removed_by_a_restatement_do_not_return_with_the_next_append(spark, warehouse, loaded_twice):
+    loaded_twice.restate(["2024-01", None], lambda rows: rows.limit(0))
+    table.load_archive(warehouse, archive(spark, sale("2024-01-09"), sale("?")))
+    counts = rows_of(loaded_twice.read().groupBy("dt_month").count())
+    assert counts == [(None, 1), ("2024-01", 1), ("2024-02", 4), ("2024-03", 2)]
+
+
 def test_a_stopped_compaction_keeps_every_row_and_appends_go_on_afterwards(spark, warehouse, loaded_twice, monkeypatch):
     before = rows_of(loaded_twice.read())
     stop_at_second_call(monkeypatch, monthly.MonthlyTable, "_alter")
