@@ -44,7 +44,10 @@ def batch_name(run_time: Column) -> Column:
 
 
 def nest_clients(intake: DataFrame) -> DataFrame:
-    """Flat records as nested documents with their ``batch_name``. Of runs with the same name, the latest survives."""
+    """Flat records as nested documents, after their ``batch_name`` and ``record_no``.
+
+    Of runs with the same name, only the latest survives.
+    """
     named = intake.withColumn("batch_name", batch_name(F.col("run_time")))
     # Runs that share a name are rare, so the records are checked against those and usually need no shuffle.
     latest = F.max("run_time").over(Window.partitionBy("batch_name"))
@@ -54,13 +57,13 @@ def nest_clients(intake: DataFrame) -> DataFrame:
         F.struct(*[F.col(column).alias(field) for field, column in fields.items()]).alias(group)
         for group, fields in DOCUMENT_LAYOUT.items()
     ]
-    return named.join(replaced, "run_time", "left_anti").select("batch_name", *groups)
+    return named.join(replaced, "run_time", "left_anti").select("batch_name", "record_no", *groups)
 
 
 def land_client_batches(intake: DataFrame, root: str) -> DataFrame:
     """Land each run as a JSON batch that replaces any batch of its name, and read everything landed under ``root``."""
     ensure_folder(intake.sparkSession, root)
-    land_json_batch(nest_clients(intake), root, "batch_name")
+    land_json_batch(nest_clients(intake), root, "batch_name", "record_no")
     landed = read_json_lines(intake.sparkSession, root, {**DOCUMENT_FIELDS, "batch_name": "string"})
     return landed.select("batch_name", *DOCUMENT_FIELDS)
 

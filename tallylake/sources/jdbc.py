@@ -96,24 +96,26 @@ def _even_cuts(spark: SparkSession, database: Database, table: str, column: str,
     """Values that cut a column into ranges with about equal numbers of rows.
 
     Ranges of equal width would let one stray id push all other rows into a single slice. So the database counts the
-    rows in narrow ranges, and any range that is still crowded is looked at more closely.
+    rows in narrow ranges, and all ranges that are still crowded are looked at more closely in one further query.
     """
 
     def ranges_in(source: str, grouping: str = "") -> list[tuple]:
         query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {source} {grouping}"
         return sorted(spark.read.format("jdbc").options(**database.spark_options, query=query).load().collect())
 
-    def closer_look(low: float, high: float, count: int) -> list[tuple]:
-        if count <= slice_rows or low == high:
-            return [(low, high, count)]
-        width = (high - low) // _HISTOGRAM_BARS + 1
-        bars = f"SELECT {column}, FLOOR({column} / {width}) AS bar FROM {table} WHERE {column} BETWEEN {low} AND {high}"
-        return ranges_in(f"({bars}) bars", "GROUP BY bar")
+    def closer_look(crowded: list[tuple]) -> list[tuple]:
+        spans = [(f"{column} BETWEEN {low} AND {high}", _bar_width(high - low)) for low, high, _ in crowded]
+        span_no = " ".join(f"WHEN {within} THEN {number}" for number, (within, _) in enumerate(spans))
+        bar = " ".join(f"WHEN {within} THEN FLOOR({column} / {width})" for within, width in spans)
+        inside = " OR ".join(within for within, _ in spans)
+        bars = f"SELECT {column}, CASE {span_no} END AS span_no, CASE {bar} END AS bar FROM {table} WHERE {inside}"
+        return ranges_in(f"({bars}) bars", "GROUP BY span_no, bar")
 
     ranges = ranges_in(table)
     slice_rows = ranges[0][2] // slices + 1
     for _ in range(_HISTOGRAM_DEPTH):
-        ranges = [narrower for wider in ranges for narrower in closer_look(*wider)]
+        if crowded := [(low, high, count) for low, high, count in ranges if count > slice_rows and low < high]:
+            ranges = sorted([*(known for known in ranges if known not in crowded), *closer_look(crowded)])
     cuts, gathered = [], 0
     for low, _, count in ranges:
         if gathered >= slice_rows:
@@ -121,3 +123,7 @@ def _even_cuts(spark: SparkSession, database: Database, table: str, column: str,
             gathered = 0
         gathered += count
     return cuts
+
+
+def _bar_width(span: float) -> float:
+    return span / _HISTOGRAM_BARS if isinstance(span, float) else span // _HISTOGRAM_BARS + 1

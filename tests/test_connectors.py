@@ -39,7 +39,7 @@ def test_an_extract_loses_and_doubles_nothing(spark, database, rough_data, tmp_p
 
 
 def test_slices_are_even_despite_stray_ids(spark, database):
-    ids = [*range(4000), None, -(2**63), 2**63 - 1]
+    ids = [*range(2000), *range(10**12, 10**12 + 2000), None, -(2**63), 2**63 - 1]
     write_jdbc(frame(spark, "id bigint", [(value,) for value in ids]), database, "stray")
     rows = read_jdbc(spark, database, "stray", {"id": "bigint"}, slice_by="id", slices=8)
     sizes = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
