@@ -73,8 +73,8 @@ def train_toxicity_model(
 
     At most about ``docs_per_grade`` documents of each grade are used, weighted back to the grades' true shares. Spark
     finds the ``max_terms`` terms that go most clearly with high grades, and only their values come back to be fitted.
-    Null labels are skipped, and of several labels the highest counts. With fewer than two grades there is nothing to
-    learn, and the model calls every text harmless.
+    Null labels are skipped, and of several labels the highest counts. With fewer than two grades, or no telling term,
+    there is nothing to learn, and the model calls every text harmless.
     """
     graded = labels.where(all_present("doc_id", "grade")).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     graded = materialize(graded.join(docs.select("doc_id"), "doc_id", "left_semi"), "grades")
@@ -84,7 +84,9 @@ def train_toxicity_model(
     examples = materialize(_examples(docs, graded, totals, docs_per_grade), "examples")
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     grades = np.array(list(sizes), np.int64)
-    vocabulary = _telling_terms(examples, np.repeat(grades, list(sizes.values())), max_terms)
+    vocabulary = _telling_terms(examples, sizes, max_terms)
+    if not vocabulary:
+        return _indifferent_model()
     features, example_grades = _collect_features(examples, vocabulary)
     levels = np.searchsorted(grades, example_grades)
     importance = np.array([totals[grade] / size for grade, size in sizes.items()])[levels]
@@ -151,23 +153,27 @@ def _examples(docs: DataFrame, graded: DataFrame, totals: dict[int, int], docs_p
     return families.groupBy("grade", "family").agg(F.min("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, grades: np.ndarray, max_terms: int) -> list[str]:
-    """The terms whose documents have a mean grade furthest above that of all, in standard errors."""
-    partial = examples.mapInArrow(_sum_grades_by_term, "term string, docs long, grade_sum double")
-    sums = partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("grade_sum").alias("grade_sum"))
-    n_docs = F.col("docs")
-    spread = F.sqrt(n_docs * (1 - (n_docs - 1) / len(grades)) * float(grades.var()))
-    z_score = F.try_divide(F.col("grade_sum") - n_docs * float(grades.mean()), spread)
-    telling = sums.where((n_docs >= MIN_TERM_DOCS) & (z_score >= MIN_TERM_Z_SCORE))
-    return [row["term"] for row in telling.orderBy(z_score.desc(), "term").take(max_terms)]
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
+    """The terms whose documents reach some grade most clearly more often than all do, in standard errors."""
+    counts = examples.mapInArrow(_count_terms, "term string, grade long, docs long")
+    total, n_docs = sum(sizes.values()), F.sum("docs")
+
+    def z_score(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other >= grade) / total
+        excess = F.sum(F.when(F.col("grade") >= grade, F.col("docs"))) - n_docs * share
+        return F.try_divide(excess, F.sqrt(n_docs * (1 - (n_docs - 1) / total) * share * (1 - share)))
+
+    scored = counts.groupBy("term").agg(n_docs.alias("n_docs"), F.greatest(*map(z_score, sizes)).alias("z_score"))
+    telling = scored.where((F.col("n_docs") >= MIN_TERM_DOCS) & (F.col("z_score") >= MIN_TERM_Z_SCORE))
+    return [row["term"] for row in telling.orderBy(F.desc("z_score"), "term").take(max_terms)]
 
 
-def _sum_grades_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
-        features, terms = term_features(examples["text"])
-        n_docs = np.bincount(features.columns, minlength=len(terms))
-        grade_sums = np.bincount(features.columns, examples["grade"].to_numpy()[features.rows], len(terms))
-        yield pa.record_batch({"term": terms, "docs": n_docs, "grade_sum": grade_sums.astype(float)})
+        for grade in examples["grade"].unique().to_pylist():
+            features, terms = term_features(examples["text"].filter(pc.equal(examples["grade"], grade)))
+            n_docs = np.bincount(features.columns, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "grade": np.full(len(terms), grade), "docs": n_docs})
 
 
 def _collect_features(examples: DataFrame, vocabulary: list[str]) -> tuple[SparseRows, np.ndarray]:
@@ -177,7 +183,8 @@ def _collect_features(examples: DataFrame, vocabulary: list[str]) -> tuple[Spars
         return list(zip(np.split(features.columns, cuts), np.split(features.values, cuts)))
 
     encoded = examples.withColumn("row", arrow_column(encode, "columns array<long>, values array<double>", "text"))
-    table = encoded.select("grade", "family", "row.*").toArrow().sort_by([("grade", "ascending"), ("family", "ascending")])
+    table = encoded.select("grade", "family", "row.*").toArrow()
+    table = table.sort_by([("grade", "ascending"), ("family", "ascending")])
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     entries = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
     return SparseRows(*(part.to_numpy() for part in entries), (len(table), len(vocabulary))), table["grade"].to_numpy()
