@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.json_fields import json_values
 from tallylake.operators.sequences import longest_gaps
 from tallylake.sinks.files import write_parquet
 from tallylake.sources.http import HTTP_OK, Fetcher, fetch_json, http_get
@@ -31,6 +34,24 @@ def poll_health(responses: DataFrame) -> DataFrame:
     return urls.join(longest_gaps(responses.where(is_good), "url", "called_at"), "url", "left")
 
 
+def response_fields(responses: DataFrame) -> DataFrame:
+    """For each endpoint, field and JSON type in the good responses: how often it occurs, in how many, and when."""
+    values = json_values(responses.where(F.col("status_code") == HTTP_OK), F.col("body"), "endpoint", "called_at")
+    return values.groupBy("endpoint", "field_path", "json_type").agg(
+        F.sum("value_count").alias("value_count"),
+        F.count("*").alias("response_count"),
+        F.min("called_at").alias("first_seen_at"),
+        F.max("called_at").alias("last_seen_at"),
+    )
+
+
+def weather_payload_fields(
+    spark: SparkSession, data_dir: str, *, endpoints: Sequence[str] = ("weather", "ticker")
+) -> DataFrame:
+    """Count the fields and JSON types that the weather and ticker services really send, to spot drift."""
+    return response_fields(read_raw(spark, data_dir, "api_responses").where(F.col("endpoint").isin(*endpoints)))
+
+
 def api_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each polled address its failures, its retries and its longest stretch without a good answer."""
     return poll_health(read_raw(spark, data_dir, "api_responses"))

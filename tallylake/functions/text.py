@@ -1,4 +1,4 @@
-"""Numbers, match keys and field counts taken from text."""
+"""Numbers, match keys and CSV fields taken from text."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 MIN_PHONE_DIGITS = 7
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_QUOTED_FIELD = r'(\A|,)"[^"]*+(?:""[^"]*+)*+"'
+# A comma and the field after it. RFC 4180 writes a quote inside a quoted field as two quotes.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def parse_number(text: Column) -> Column:
@@ -31,6 +32,18 @@ def phone_key(phone: Column) -> Column:
     return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, however many, without their quotes. A field with broken quoting stays as written."""
+
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
+
+
 def csv_field_count(line: Column) -> Column:
     """How many fields a CSV line has. A comma inside quotes separates nothing."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, "$1"), F.lit(",")) + 1
+    return F.array_size(csv_fields(line))

@@ -17,6 +17,11 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TO_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _TO_SECOND = rf"{_TO_MINUTE}:\d\d(?:\.\d+)?"
 _OFFSET = r"[+-]\d\d(?::?\d\d)?"
+# The basic format leaves out the separators, and either format may write the fraction after a comma.
+_OTHER_SPELLINGS = (
+    rf"(?!0000)(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)([.,]\d+)?(?:Z|({_OFFSET}))?",
+    rf"(?!0000)(\d{{4}})-(\d\d)-(\d\d)[T ](\d\d):(\d\d):(\d\d)(,\d+)(?:Z|({_OFFSET}))?",
+)
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
@@ -42,6 +47,9 @@ def parse_iso_timestamp(text: Column) -> Column:
         .when(_is(text, f"{_TO_MINUTE}(?:Z|{_OFFSET})?"), F.regexp_replace(text, f"({_TO_MINUTE})Z?", "$1:00UTC"))
         .when(_is(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
+    for spelling in _OTHER_SPELLINGS:
+        respelled = F.translate(F.regexp_replace(text, spelling, "$1-$2-$3T$4:$5:$6$7UTC$8"), ",", ".")
+        zoned = zoned.when(_is(text, spelling), respelled)
     return zoned.try_cast("timestamp")
 
 

@@ -2,12 +2,14 @@
 
 Spark's parsers stop after the first value and would accept ``{"a": 1} rubbish``. Each text is therefore parsed as the
 first element of an array whose second element is a marker: the marker arrives only if the text is exactly one value.
+The marker is drawn at random, so that no text can bring its own.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,21 +19,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructF
 from tallylake.functions.evaluation import once
 from tallylake.sources.files import STRICT_JSON
 from tallylake.sources.schemas import ddl
+from tallylake.storage import unique_name
 
-_MARKER = "_end_of_text_"
-_MEMBERS = "map<string,variant>"
-# Spark's names for the kinds of value in a variant, and their names in JSON.
-_JSON_TYPES = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "integer",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_ELEMENT_THAT_OPENS_LIKE_AN_OBJECT = r'[\[,]\s*+"(?=\{|\\u007[bB])'
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
@@ -40,66 +31,37 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[s
     It is null unless the text is a well-formed JSON object. A missing or mistyped field is null on its own, and
     undeclared fields are ignored.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]'))
+    end = unique_name("end")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{end}":true}}]'))
     declared = StructType.fromDDL(ddl(fields))
-    marker = StructField(_MARKER, BooleanType())
+    marker = StructField(end, BooleanType())
     parsed = rows.withColumn(name, once(F.from_json(framed, ArrayType(StructType([*declared, marker])), STRICT_JSON)))
-    document, ends_cleanly = F.get(name, 0), F.get(name, 1)[_MARKER]
+    document, ends_cleanly = F.get(name, 0), F.get(name, 1)[end]
     # Inside a declared field, the parser takes a syntax error for a wrong type, leaves a null and carries on. So the
     # few documents with a null are parsed again with nothing declared, where any error is final.
-    is_sound = F.get(F.from_json(framed, ArrayType(StructType([marker])), STRICT_JSON), 1)[_MARKER]
+    is_sound = F.get(F.from_json(framed, ArrayType(StructType([marker])), STRICT_JSON), 1)[end]
     accepted = ends_cleanly & (_is_filled(document, declared) | is_sound)
-    return parsed.withColumn(name, once(F.when(accepted, document.dropFields(_MARKER))))
+    return parsed.withColumn(name, once(F.when(accepted, document.dropFields(end))))
 
 
 def explode_json_array(rows: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
     """Replace the text ``column`` by one row per array element: ``element_no`` (from 1) and the declared fields.
 
-    Text that is no well-formed array gives no rows. An element that is no object gives a row of nulls.
+    Text that is no well-formed array gives no rows. An element that is no object gives a row of nulls. Of a repeated
+    name the last value counts, and a number in a text field keeps its spelling.
     """
-    others = [name for name in rows.columns if name != column]
-    arrays = _decode_untyped(rows, column, "array<variant>")
-    elements = arrays.select(*others, F.posexplode(column).alias("_index", column))
-    values = [_variant_field(column, name, data_type).alias(name) for name, data_type in fields.items()]
-    return elements.select(*others, (F.col("_index") + 1).alias("element_no"), *values)
-
-
-def json_field_census(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
-    """In how many ``documents`` each ``field`` occurs with each ``json_type``, and the ``declared_type``, if any.
-
-    Reading with a schema silently ignores new fields and nulls changed ones; this shows both. Nested fields are named
-    by their dotted path. Only objects that are declared are looked into.
-    """
-    declared = dict(_flatten(StructType.fromDDL(ddl(fields))))
-    objects = [path for path, data_type in declared.items() if data_type == "struct"]
-    found = _decode_untyped(rows.select(text.alias("text")), "text", _MEMBERS)
-    found = found.select(F.explode("text").alias("field", "value"))
-    for parent in objects:
-        children = F.when(F.col("field") == parent, F.try_variant_get("value", "$", _MEMBERS))
-        itself = F.create_map("field", "value")
-        nested = F.map_concat(itself, F.transform_keys(children, lambda name, _: F.concat_ws(".", "field", name)))
-        found = found.select(F.explode(F.coalesce(nested, itself)).alias("field", "value"))
-    kind = F.regexp_extract(F.schema_of_variant("value"), "[A-Z]+", 0)
-    counts = found.groupBy("field", _look_up(_JSON_TYPES, kind).alias("json_type")).agg(F.count("*").alias("documents"))
-    return counts.withColumn("declared_type", _look_up(declared, F.col("field")))
-
-
-def _decode_untyped(rows: DataFrame, column: str, container: str) -> DataFrame:
-    """The rows with well-formed JSON in ``column``, now as an array or map of variants; null if it is neither."""
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f',"{_MARKER}"]')))
-    complete = rows.withColumn(column, once(framed)).where(F.try_variant_get(column, "$[1]", "string") == _MARKER)
-    return complete.withColumn(column, once(F.try_variant_get(column, "$[0]", container)))
-
-
-def _flatten(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for field in schema:
-        yield prefix + field.name, field.dataType.typeName()
-        if isinstance(field.dataType, StructType):
-            yield from _flatten(field.dataType, f"{prefix}{field.name}.")
-
-
-def _look_up(table: Mapping[str, str], key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+    others, end = [name for name in rows.columns if name != column], unique_name("end")
+    text_fields = "|".join(re.escape(name) for name, data_type in fields.items() if data_type == "string")
+    # Splitting an array into texts respells numbers and unquotes strings. So numbers that are to stay text get quotes
+    # first, and a string that would then pass for an object gets a leading space. Neither changes what is well-formed.
+    guarded = F.regexp_replace(column, rf'("(?:{text_fields})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    guarded = F.regexp_replace(guarded, _ELEMENT_THAT_OPENS_LIKE_AN_OBJECT, "$0 ")
+    framed = F.from_json(F.concat(F.lit("["), guarded, F.lit(f',["{end}"]]')), "array<array<string>>", STRICT_JSON)
+    complete = rows.withColumn(column, once(framed)).where(F.get(F.get(column, 1), 0) == end)
+    elements = complete.select(*others, F.posexplode(F.get(column, 0)).alias("_index", column))
+    objects = F.from_json(F.when(F.col(column).startswith("{"), F.col(column)), ddl(fields), STRICT_JSON)
+    decoded = elements.withColumn(column, once(objects))
+    return decoded.select(*others, (F.col("_index") + 1).alias("element_no"), f"{column}.*")
 
 
 def _is_filled(value: Column, data_type: DataType) -> Column:
@@ -107,11 +69,3 @@ def _is_filled(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return reduce(operator.and_, (_is_filled(value[field.name], field.dataType) for field in data_type))
     return F.lit(False) if isinstance(data_type, ArrayType | MapType) else value.isNotNull()
-
-
-def _variant_field(element: str, name: str, data_type: str) -> Column:
-    path = f"$['{name}']"
-    value = F.try_variant_get(element, path, data_type)
-    if data_type in _INTEGER_TYPES:
-        return F.when(F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "BIGINT", value)
-    return value

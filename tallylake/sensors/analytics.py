@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_date
-from tallylake.operators.documents import json_field_census
+from tallylake.operators.json_fields import json_field_census
 from tallylake.operators.quantiles import with_median
 from tallylake.operators.sequences import number_gaps
 from tallylake.operators.skew import hot_keys, split_by_keys

@@ -14,18 +14,25 @@ USABLE_MESSAGES = f"SELECT * FROM ({PARSED_MESSAGES}) WHERE sensor_id IS NOT NUL
 TIMED_READINGS = f"SELECT * FROM ({USABLE_MESSAGES}) WHERE event_at IS NOT NULL"
 
 PAYLOAD_FIELDS = """
-WITH documents AS (SELECT TRY_CAST(try(decode(payload)) AS JSON) AS doc FROM sensor_messages),
-paths AS (
-    SELECT doc, unnest(json_keys(doc)) AS field FROM documents
-    UNION ALL SELECT doc, 'value.' || unnest(json_keys(doc, '$.value')) FROM documents)
+WITH RECURSIVE documents AS MATERIALIZED (
+    SELECT row_number() OVER () AS message, TRY_CAST(try(decode(payload)) AS JSON) AS doc FROM sensor_messages),
+found AS (
+    SELECT message, '$' AS path, doc AS node FROM documents
+    UNION ALL
+    SELECT message, path || child.step, child.node FROM found, unnest(CASE json_type(node)
+        WHEN 'ARRAY' THEN list_transform(json_extract(node, '$[*]'), lambda element: {'step': '[]', 'node': element})
+        WHEN 'OBJECT' THEN list_transform(list_zip(json_keys(node), json_extract(node, '$.*')),
+                                          lambda member: {'step': '.' || member[1], 'node': member[2]})
+        END) AS t(child))
 SELECT field,
        CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number' WHEN 'BIGINT' THEN 'integer'
-                 WHEN 'UBIGINT' THEN 'integer' ELSE lower(kind) END AS json_type,
+                 WHEN 'UBIGINT' THEN 'integer' ELSE coalesce(lower(kind), 'unreadable') END AS json_type,
        count(*) AS documents,
        CASE WHEN field IN ('id', 'timestamp', 'value.sensor_id') THEN 'string' WHEN field = 'value' THEN 'struct'
             WHEN field IN ('value.humidity', 'value.pressure') THEN 'integer'
             WHEN field = 'value.temperature' THEN 'double' END AS declared_type
-FROM (SELECT field, json_type(doc, '$.' || field) AS kind FROM paths) GROUP BY 1, 2
+FROM (SELECT DISTINCT message, regexp_replace(path, '^[$][.]', '') AS field, json_type(node) AS kind FROM found)
+WHERE field <> '$' OR kind IS DISTINCT FROM 'OBJECT' GROUP BY 1, 2
 """
 
 PARTITION_AUDIT = f"""

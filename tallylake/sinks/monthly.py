@@ -7,22 +7,16 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import month_label
 from tallylake.sinks.catalog import sql_name, sql_text, table_location
+from tallylake.sources.files import file_inventory
 from tallylake.sources.schemas import ddl
-from tallylake.storage import (
-    complete_folders,
-    ensure_folder,
-    has_data,
-    marked_writer,
-    matching_paths,
-    move_into,
-    unique_name,
-)
+from tallylake.storage import absolute_path, ensure_folder, has_data, unique_name
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 MONTH_OF_PROPERTY = "partitioned.by.month.of"
@@ -88,26 +82,38 @@ class MonthlyTable:
         """Add rows to their months. Small months get one file and large ones are split among tasks."""
         self._by_month(rows).write.insertInto(self.name)
 
-    def append_once(self, rows: DataFrame, staging: str) -> None:
-        """Add rows exactly once, however often the call is stopped and repeated with the same ``staging`` folder.
+    def complete_append(self, rows: DataFrame, origin: str) -> None:
+        """Finish an ``append`` of these rows that may have been stopped at any point, adding only what is missing.
 
-        The rows are first written there in full, and their files then moved into the table, which must be on the
-        same file system. A repeat finds the write complete and moves only what is left. The lengths of text values
-        are not checked on this path.
+        No other append may have stored rows with the same values in the column ``origin``.
         """
-        staged = next(iter(complete_folders(self.spark, f"{staging}/attempt_*")), None)
-        if staged is None:
-            staged = f"{staging}/{unique_name('attempt')}"
-            marked_writer(self._by_month(rows)).partitionBy(self.month_column).parquet(staged)
-        paths = matching_paths(self.spark, f"{staged}/*=*/*.parquet")
-        files = {path: self._month_of(path.split("/")[-2]) for path in paths}
-        partitions = {month: self._partition(month) for month in files.values()}
-        if partitions:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions.values())}")
-        folders = {month: table_location(self.spark, self.name, spec) for month, spec in partitions.items()}
-        for path, month in files.items():
-            move_into(self.spark, path, folders[month])
-        self.spark.catalog.refreshTable(self.name)
+        months = [month for (month,) in rows.select(month_label(F.col(self.date_column))).distinct().collect()]
+        if months:
+            # The stopped append may have left files in a month that the catalog does not know yet.
+            self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._partition, months))}")
+            self.spark.catalog.refreshTable(self.name)
+            origins = rows.select(origin).distinct()
+            stored = self.read().where(self._in_months(months)).join(origins, origin, "left_semi")
+            self.append(rows.select(*self.columns).exceptAll(stored.select(*self.columns)))
+
+    def expire(self, first_kept: str) -> None:
+        """Take the rows of all months before ``first_kept`` out of the table. Their files become ``unused_files``."""
+        old = self.read().where(F.col(self.month_column) < first_kept)
+        if months := [month for (month,) in old.select(self.month_column).distinct().collect()]:
+            self._swap_in(old.limit(0), months)
+
+    def unused_files(self) -> DataFrame:
+        """Month, ``path`` and ``size_bytes`` of the data files in the table's folder that it no longer reads.
+
+        They were expired, replaced or left by a stopped run. Ask while no write is running.
+        """
+        locations = {table_location(self.spark, self.name, self._partition(month)) for month in self._months()}
+        # Catalogs differ in whether they escape the characters of a location.
+        in_use = [absolute_path(self.spark, place) for place in locations | set(map(unquote, locations))]
+        label = F.regexp_extract("path", f"/{self.month_column}=([^/]*)/[^/]*$", 1)
+        month = F.nullif(label, F.lit(_NULL_FOLDER)).alias(self.month_column)
+        files = file_inventory(self.spark, self.folder).where(F.col("file_name").endswith(".parquet"))
+        return files.where(~F.regexp_replace("path", "/[^/]*$", "").isin(in_use)).select(month, "path", "size_bytes")
 
     def restate(self, months: Collection[str | None], correct: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given months by ``correct(their rows)``, which must leave each row in its month."""
@@ -134,13 +140,16 @@ class MonthlyTable:
         """Write the months anew, then point the catalog at each. At any moment a month is wholly old or wholly new."""
         rewrite = f"{self.folder}/{unique_name('_rewrite')}"
         rows.write.partitionBy(self.month_column).parquet(rewrite)
-        stored = {self._month_of(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        stored = self._months()
         for month in (month for month in months if month in stored):
             # A month left without rows gets an empty folder. Were it dropped, an append would bring its old files back.
             folder = f"{rewrite}/{self.month_column}={month or _NULL_FOLDER}"
             ensure_folder(self.spark, folder)
             self._alter(f"{self._partition(month)} SET LOCATION {sql_text(folder)}")
 
+    def _months(self) -> set[str | None]:
+        return {self._month_of(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)}").collect()}
+
     def _by_month(self, rows: DataFrame) -> DataFrame:
         month = month_label(F.col(self.date_column)).alias(self.month_column)
         return rows.select(*self.columns, month).hint("rebalance", self.month_column)

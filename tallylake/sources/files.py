@@ -1,38 +1,36 @@
-"""Parquet, CSV and JSON files, and listings of landing folders."""
+"""Parquet and JSON files, and listings of landing folders."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import literal_rows, no_rows
 from tallylake.sources.schemas import ddl
+from tallylake.storage import SUCCESS_MARKER, ensure_folder, files_below, scratch_folder
 
-# RFC 4180 writes a quote inside a field as two quotes; Spark expects a backslash unless told otherwise.
-RFC_4180 = {"sep": ",", "quote": '"', "escape": '"'}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FILES_AT_ONCE = 100_000
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Scan a Parquet file or folder."""
-    return spark.read.schema(ddl(columns)).parquet(path)
+def read_parquet(spark: SparkSession, path: str | list[str], columns: Mapping[str, str]) -> DataFrame:
+    """Scan a Parquet file or folder, or any number of them."""
+    paths = path if isinstance(path, list) else [path]
+    return spark.read.schema(ddl(columns)).parquet(*paths) if paths else no_rows(spark, columns)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Scan the CSV files at any depth below ``path``. Each starts with a header; fields are taken by position."""
-    return spark.read.schema(ddl(columns)).options(header=True, recursiveFileLookup=True, **RFC_4180).csv(path)
-
-
-def read_json_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_json_documents(spark: SparkSession, path: str | list[str], columns: Mapping[str, str]) -> DataFrame:
     """Scan files that each hold one JSON object, or one array of them, over any number of lines.
 
-    ``columns`` may cover only some of the fields, and may name the ``name=value`` folders above the files.
+    ``columns`` may cover only some of the fields.
     """
     return spark.read.schema(ddl(columns)).options(multiLine=True, encoding="UTF-8", **STRICT_JSON).json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], columns: Mapping[str, str]) -> DataFrame:
     """Scan files with one JSON object on each line. Unlike whole documents, these can be split among tasks."""
     return spark.read.schema(ddl(columns)).options(**STRICT_JSON).json(path)
 
@@ -40,12 +38,15 @@ def read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str])
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``file_name``, ``size_bytes`` and ``modified_at`` of the files at any depth below ``root``.
 
-    No content is read. Markers, checksums and files of no bytes are not listed.
+    No content is read. Only success markers and checksum files are left out, whereas Spark's own listing also hides
+    empty files and names that start with an underscore. The list goes to the shared folder in bounded portions.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    columns, listing = {"path": "string", "size_bytes": "bigint", "millis": "bigint"}, scratch_folder(spark, "listing")
+    ensure_folder(spark, listing)
+    files = files_below(spark, root)
+    while portion := list(islice(files, _FILES_AT_ONCE)):
+        literal_rows(spark, columns, portion).write.mode("append").parquet(listing)
+    name = F.substring_index("path", "/", -1)
+    listed = read_parquet(spark, listing, columns).where((name != SUCCESS_MARKER) & ~name.like(".%.crc"))
+    modified_at = F.timestamp_millis("millis").alias("modified_at")
+    return listed.select("path", name.alias("file_name"), "size_bytes", modified_at)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallylake.sources.files import RFC_4180
+from tallylake.sources.csv import LINE_OPTIONS, file_records
 from tallylake.sources.schemas import TABLES, ddl
 from tallylake.sources.tables import table_path
 
 FILES_PER_BATCH_SETTING = "spark.tallylake.stream.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file dated a week before the newest it has seen, as backfilled files often are.
+_ANY_AGE = "36500d"
 
 
 def read_topic(
@@ -54,13 +56,13 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
 
 
 def read_csv_stream(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, folder: str, columns: Iterable[str], files_per_batch: int | None = None
 ) -> DataFrame:
     """The CSV files that arrive below a folder, each with a header, plus ``source_file``: the path of a row's file."""
-    reader = _file_reader(spark, columns, files_per_batch).options(header=True, recursiveFileLookup=True, **RFC_4180)
-    return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
+    lines = _file_reader(spark, {"value": "string"}, files_per_batch).options(**LINE_OPTIONS).text(folder)
+    return file_records(lines, columns, F.col("_metadata.file_path").alias("source_file"))
 
 
 def _file_reader(spark: SparkSession, columns: Mapping[str, str], files_per_batch: int | None) -> DataStreamReader:
     cap = files_per_batch or spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", cap)
+    return spark.readStream.schema(ddl(columns)).options(maxFilesPerTrigger=cap, maxFileAge=_ANY_AGE)

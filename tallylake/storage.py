@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -51,14 +52,14 @@ def release_scratch(spark: SparkSession) -> None:
         file_system.delete(target, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -99,7 +100,23 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, target = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(target) or []]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(target))
+    # One joined text crosses from the JVM far faster than many single paths.
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Path, size and time of change in milliseconds of every file below ``folder``, hidden and empty ones included."""
+    file_system, top = _resolve(spark, folder)
+    pending = [top]
+    while pending:
+        children = file_system.listStatusIterator(pending.pop())
+        while children.hasNext():
+            status = children.next()
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:
@@ -109,14 +126,6 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Cannot reach or create {folder}")
 
 
-def move_into(spark: SparkSession, file: str, folder: str) -> None:
-    """Move a file into a folder of the same file system, keeping its name."""
-    file_system, source = _resolve(spark, file)
-    _, target = _resolve(spark, f"{folder}/{source.getName()}")
-    if not file_system.rename(source, target):
-        raise OSError(f"Cannot move {file} into {folder}")
-
-
 class OwnFolders:
     """Writes Parquet folders and remembers them, so that it can later remove those and nothing else."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallylake.sinks.catalog import Warehouse
 from tallylake.sources.streams import read_csv_stream
-from tallylake.streaming.job import StreamJob
+from tallylake.storage import ensure_folder, exists
+from tallylake.streaming.job import BatchJob, cached
 from tallylake.streaming.tables import AppendedBatches
 from tallylake.transactions.records import CSV_COLUMNS, RECORD_COLUMNS, as_records, is_overlong, normalize_transactions
 from tallylake.transactions.table import create_table, total_amount
@@ -20,7 +21,7 @@ def watch_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return read_csv_stream(spark, inbox, CSV_COLUMNS, files_per_batch)
 
 
-class TransactionFileLoad(StreamJob):
+class TransactionFileLoad(BatchJob):
     """Appends each delivered file exactly once to a month-partitioned table, which also records its ``source_file``.
 
     Records with over-long text go to ``rejected``.
@@ -35,13 +36,17 @@ class TransactionFileLoad(StreamJob):
         return as_records(fields)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        begun = f"{self.folder}/begun/{batch_id}"
+        with cached(batch):
             self.rejected.add(batch.where(is_overlong()), batch_id)
             accepted = normalize_transactions(batch.where(~is_overlong()))
-            self.table.append_once(accepted, f"{self.folder}/staging/{batch_id}")
-        finally:
-            batch.unpersist()
+            if exists(self.spark, begun):
+                self.table.complete_append(accepted, origin="source_file")
+            else:
+                ensure_folder(self.spark, begun)
+                self.table.append(accepted)
+        # The batch belongs to the stream's own session, so the job's session would go on using its old listing.
+        self.spark.catalog.refreshTable(self.table.name)
 
     def read(self) -> DataFrame:
         """The loaded transactions."""

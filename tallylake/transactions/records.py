@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.evaluation import once
 from tallylake.functions.money import to_money
 from tallylake.functions.text import csv_field_count, parse_number
 from tallylake.functions.times import parse_date
 from tallylake.operators.profile import column_summary
 from tallylake.operators.quality import check_not_null
 from tallylake.sinks.catalog import Table
-from tallylake.sources.files import RFC_4180, file_inventory, read_csv
-from tallylake.sources.schemas import ddl
+from tallylake.sources.csv import is_blank, read_csv, with_fields
+from tallylake.sources.files import file_inventory
 from tallylake.sources.tables import read_raw
 
 ARCHIVE = "transaction_lines"
@@ -128,9 +127,8 @@ def transactions_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_record() -> Column:
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    split = lines.withColumn("_fields", once(F.from_csv("line_text", ddl(CSV_COLUMNS), RFC_4180)))
-    return as_records(split.select(*lines.columns, "_fields.*"))
+    return as_records(with_fields(lines, F.col("line_text"), CSV_COLUMNS))

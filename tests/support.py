@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,8 @@ def start_session(folder: Path) -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -92,7 +95,7 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, table: str, rows: Iterable | pa.Table) -> None:
+def add_file(folder: Path, table: str, rows: Iterable | pa.Table) -> Path:
     """Add a file to a table that is a folder. A stream sees the files in the order in which they were added."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
@@ -100,6 +103,7 @@ def add_file(folder: Path, table: str, rows: Iterable | pa.Table) -> None:
     file = target / f"part-{number:04}.parquet"
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(TABLES[table], rows), file)
     os.utime(file, (1_700_000_000 + number,) * 2)
+    return file
 
 
 def sensor_message(offset: int, second: int, temperature: float | None, delay: float = 0) -> tuple:
@@ -172,6 +176,24 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stop_at_call(monkeypatch, owner: object, name: str, number: int) -> None:
+    """Make one call of a function, counted from 1, fail with the message "stopped"."""
+    original, calls = getattr(owner, name), []
+
+    def stopping(*arguments):
+        calls.append(arguments)
+        if len(calls) == number:
+            raise RuntimeError("stopped")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def local_path(uri: str) -> Path:
+    """The path of a ``file:`` address."""
+    return Path(urlparse(uri).path)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but every task that meets a row fails with the message "stopped"."""
     return rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tallylake.operators.documents import explode_json_array, with_json_object
 from tallylake.sensors.messages import MESSAGE_FIELDS
-from tests.support import frame, rows_of
+from tests.support import frame, in_order, rows_of
 
 MESSAGE = (
     '{"id": "17", "timestamp": "t", "value": {"sensor_id": "s", "temperature": 21.5, "humidity": 6}, "x": [1, {}]}'
 )
+LARGE_BODY = """concat('[{"id": "large", "x": "', repeat('x', int(id)), '"}]')"""
 
 
 def decoded(spark, texts):
@@ -67,3 +70,38 @@ def test_array_elements_keep_their_place_whatever_they_are(spark):
     rows = frame(spark, "call int, body string", enumerate(bodies))
     records = rows_of(explode_json_array(rows, "body", {"id": "string", "rank": "int"}))
     assert records == [(0, 1, "a", 1), *[(0, place, None, None) for place in range(2, 10)], (0, 10, "a", 1)]
+
+
+def test_a_text_cannot_forge_the_end_marker(spark):
+    rows = frame(spark, "text string", [])
+    plan = with_json_object(rows, "document", F.col("text"), MESSAGE_FIELDS)._jdf.queryExecution().analyzed().toString()
+    earlier_marker = re.search(r'"(\w+)":true', plan)[1]
+    assert list(decoded(spark, [f'{MESSAGE},{{"{earlier_marker}":true}}] rubbish']).values()) == [None]
+
+
+def test_repeated_names_and_large_bodies_lose_no_element_and_numbers_keep_their_spelling(spark):
+    bodies = [
+        '[{"id": "a", "x": 1, "x": 2}, {"id": "first", "id": "last"}]',
+        '[{"id":1.50}, {"id" : 1e3 , "rank": 2}, {"id": -0}, {"id": "say \\"id\\": 5, \\"{"}, "\\u007b\\"id\\": 1}"]',
+        '[{"id": 01}]',
+        '[{"id": 1.}]',
+    ]
+    rows = frame(spark, "body string", zip(bodies)).union(spark.range(17 << 20, (17 << 20) + 1).selectExpr(LARGE_BODY))
+    records = explode_json_array(rows, "body", {"id": "string", "rank": "int"}).drop("element_no")
+    unranked = ["a", "last", "1.50", "-0", 'say "id": 5, "{', None, "large"]
+    assert rows_of(records) == in_order([("1e3", 2), *[(text, None) for text in unranked]])
+
+
+def test_arrays_are_accepted_like_by_a_strict_parser(spark):
+    def elements(text):
+        try:
+            return len(value) if isinstance(value := json.loads(text), list) else 0
+        except ValueError:
+            return 0
+
+    body = '[{"id": 1.5, "rank": 1, "x": [{}]}, "{"]'
+    edits = product(range(len(body) + 1), (0, 1), ["", *'{}[]",:x0'])
+    texts = {body[:place] + mark + body[place + cut :] for place, cut, mark in edits}
+    rows = frame(spark, "text string, body string", zip(texts, texts))
+    counts = explode_json_array(rows, "body", {"id": "string", "rank": "int"}).groupBy("text").count()
+    assert dict(rows_of(counts)) == {text: elements(text) for text in texts if elements(text)}

@@ -40,6 +40,8 @@ def test_iso_timestamps_are_utc_unless_they_name_a_zone(assert_maps):
     unreadable = ["not set", "12:30", "2025", "now", "2025-06-29T25:00:00", "2025-06-29T12:00:00+99:00"]
     cases = {f"2025-06-29{spelling}": NOON for spelling in spellings} | dict.fromkeys(unreadable)
     cases |= {"2025-06-29": utc(2025, 6, 29), "2025-06-29T11:59:59.9999999": NOON - MICROSECOND}
+    cases |= dict.fromkeys(["20250629T120000Z", "20250629T120000", "20250629T133000+0130"], NOON)
+    cases |= {"2025-06-29T12:00:00,5": NOON + timedelta(seconds=0.5), "20250631T120000Z": None}
     assert_maps(times.parse_iso_timestamp, cases)
 
 
