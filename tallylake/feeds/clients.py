@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import email_key
-from tallylake.functions.times import format_event_time, parse_date, parse_rfc3339
+from tallylake.functions.times import format_event_time, parse_date, parse_iso_timestamp, parse_rfc3339
 from tallylake.operators.skew import salted_join
-from tallylake.sinks.files import land_json_batch
-from tallylake.sources.files import read_json_documents, read_json_lines
+from tallylake.sinks.files import Partitions, land_json_arrays
+from tallylake.sources.files import read_json_documents
 from tallylake.sources.schemas import TABLES, ddl
 from tallylake.sources.tables import read_raw
-from tallylake.storage import ensure_folder, materialize, scratch_folder
+from tallylake.storage import ensure_folder, matching_paths, materialize, scratch_folder
 
 BATCH_PREFIX = "clients_data_"
 # The groups of a client document; in each, the name of a field and the flat column that it holds.
@@ -60,22 +60,39 @@ def nest_clients(intake: DataFrame) -> DataFrame:
     return named.join(replaced, "run_time", "left_anti").select("batch_name", "record_no", *groups)
 
 
+def batch_time(name: Column) -> Column:
+    """The UTC second that a batch is named for."""
+    return parse_iso_timestamp(F.translate(F.substr(name, F.lit(len(BATCH_PREFIX) + 1)), "_", "T"))
+
+
 def land_client_batches(intake: DataFrame, root: str) -> DataFrame:
-    """Land each run as a JSON batch that replaces any batch of its name, and read everything landed under ``root``."""
-    ensure_folder(intake.sparkSession, root)
-    land_json_batch(nest_clients(intake), root, "batch_name", "record_no")
-    landed = read_json_lines(intake.sparkSession, root, {**DOCUMENT_FIELDS, "batch_name": "string"})
-    return landed.select("batch_name", *DOCUMENT_FIELDS)
+    """Land each run as JSON arrays that replace any batch of its name, and read everything landed under ``root``.
 
+    Nothing is written without records, and a landing that stops leaves all batches as they were.
+    """
+    spark = intake.sparkSession
+    ensure_folder(spark, root)
+    if not intake.isEmpty():
+        land_json_arrays(nest_clients(intake), Partitions(spark, root, "batch_name"), "record_no")
+    return read_client_documents(spark, root)
 
-def read_client_arrays(spark: SparkSession, root: str) -> DataFrame:
-    """Read batches that are each one JSON array, as flat typed rows.
 
-    The batch's name is taken from its path, where it may name the file or its folder.
+def read_client_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The nested records under ``root`` after their ``batch_name``.
+
+    Besides landed batches, this reads array files that others have put there under a batch's name.
     """
-    documents = read_json_documents(spark, root, DOCUMENT_FIELDS)
-    flat = documents.select(
-        F.regexp_extract("_metadata.file_path", rf".*({BATCH_PREFIX}\d+_\d+)", 1).alias("batch_name"),
+    delivered = matching_paths(spark, f"{root}/{BATCH_PREFIX}*")
+    batches = {path.rpartition("/")[2].removesuffix(".json"): path for path in delivered}
+    batches |= Partitions(spark, root, "batch_name").current()
+    name = F.regexp_extract("_metadata.file_path", rf".*({BATCH_PREFIX}\d+_\d+)", 1).alias("batch_name")
+    return read_json_documents(spark, list(batches.values()), DOCUMENT_FIELDS).select(name, *DOCUMENT_FIELDS)
+
+
+def read_client_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The batches under ``root`` as flat typed rows."""
+    flat = read_client_documents(spark, root).select(
+        "batch_name",
         *[
             F.col(group)[field].alias(column)
             for group, fields in DOCUMENT_LAYOUT.items()
@@ -106,6 +123,13 @@ def client_batch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_client_batches(read_raw(spark, data_dir, "client_intake"), scratch_folder(spark, "clients"))
 
 
+def client_batches_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the client batches and read their JSON arrays back into one flat typed table."""
+    root = scratch_folder(spark, "clients")
+    land_client_batches(read_raw(spark, data_dir, "client_intake"), root)
+    return read_client_arrays(spark, root)
+
+
 def client_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match collected client records to existing customer accounts by e-mail."""
     return match_customers(read_raw(spark, data_dir, "client_intake"), read_raw(spark, data_dir, "raw_customers"))

@@ -13,6 +13,25 @@ FROM api_responses r GROUP BY url
 
 _ANSWERS = "SELECT *, TRY_CAST(body AS JSON) AS doc FROM api_responses WHERE status_code = 200"
 
+RESPONSE_FIELDS = f"""
+WITH RECURSIVE documents AS (SELECT * FROM ({_ANSWERS}) WHERE endpoint IN ('weather', 'ticker')),
+found AS (
+    SELECT call_id, '$' AS path, doc AS node FROM documents
+    UNION ALL
+    SELECT call_id, path || child.step, child.node FROM found, unnest(CASE json_type(node)
+        WHEN 'ARRAY' THEN list_transform(json_extract(node, '$[*]'), lambda element: {{'step': '[]', 'node': element}})
+        WHEN 'OBJECT' THEN list_transform(list_zip(json_keys(node), json_extract(node, '$.*')),
+                                          lambda member: {{'step': '.' || member[1], 'node': member[2]}})
+        END) AS t(child))
+SELECT endpoint, path AS field_path,
+       CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
+            WHEN json_type(node) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+            ELSE coalesce(lower(json_type(node)), 'unreadable') END AS json_type,
+       count(*) AS value_count, count(DISTINCT call_id) AS response_count,
+       min(called_at) AS first_seen_at, max(called_at) AS last_seen_at
+FROM found JOIN documents USING (call_id) GROUP BY 1, 2, 3
+"""
+
 TICKER_RECORDS = f"""
 SELECT call_id, CAST(element_no AS INTEGER) AS element_no, called_at, coin ->> 'id' AS coin_id,
        coin ->> 'symbol' AS symbol, coin ->> 'name' AS coin_name,
@@ -79,6 +98,23 @@ SELECT batch_name,
 FROM ({SURVIVING_CLIENTS})
 """
 
+TYPED_CLIENTS = rf"""
+SELECT batch_name, * EXCLUDE (batch_name, run_time, record_no) REPLACE (
+    CASE WHEN regexp_full_match(birthday, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST(birthday AS DATE) END AS birthday,
+    CASE WHEN regexp_full_match(registration_date, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+         THEN TRY_CAST(registration_date AS TIMESTAMPTZ) END AS registration_date)
+FROM ({SURVIVING_CLIENTS})
+"""
+
+LANDED_FEEDS = f"""
+SELECT *, CAST(if(source_time < '2025-06-30', 1, 2) AS INTEGER) AS landed_run FROM (
+    SELECT 'weather' AS feed, url AS object_name, 1 AS record_count, call_id, called_at AS source_time
+    FROM ({WEATHER_SNAPSHOTS})
+    UNION ALL
+    SELECT 'clients', batch_name, count(*), NULL, date_trunc('second', max(run_time))
+    FROM ({SURVIVING_CLIENTS}) GROUP BY batch_name)
+"""
+
 CLIENT_MATCHES = """
 SELECT run_time, record_no, email_key, count(DISTINCT customer_id) AS match_count, min(customer_id) AS customer_id
 FROM (SELECT run_time, record_no, nullif(lower(trim(email, ' ')), '') AS email_key FROM client_intake)
