@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -18,7 +18,7 @@ from tallylake.operators.quality import has_errors, source_freshness
 from tallylake.retail import staging
 from tallylake.retail.categories import MERGED_TABLE, merge_extracts
 from tallylake.retail.checks import AUDIT, run_order_tests
-from tallylake.retail.loads import CUSTOMERS_TABLE, append_customers
+from tallylake.retail.loads import CUSTOMERS_TABLE, append_unseen_customers
 from tallylake.retail.sales import (
     DAILY_SALES_TABLE,
     FACT_TABLE,
@@ -35,6 +35,9 @@ from tallylake.sources.tables import read_raw
 log = logging.getLogger(__name__)
 
 RUN_RESULTS_TABLE, FRESHNESS_TABLE = "run_results", "source_freshness"
+_SALES_VIEWS = [
+    view.name for view in (staging.stg_orders, staging.stg_order_items, staging.stg_products, staging.stg_categories)
+]
 _RUN_RESULT_COLUMNS = {
     "run_started_at": "timestamp",
     "model_name": "string",
@@ -46,12 +49,13 @@ _RUN_RESULT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Model:
-    """A published view or table, and the step that builds it from a warehouse and a data folder."""
+    """A published view or table, the step that builds it from a warehouse and a data folder, and what it reads."""
 
     name: str
     layer: str
     kind: str
     build: Callable[[Warehouse, str], object]
+    reads: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,8 @@ class CheckOutcome:
 
 
 def _append_customers(warehouse: Warehouse, data_dir: str) -> None:
-    append_customers(warehouse.table(STAGING, CUSTOMERS_TABLE), staging.stg_customers.read(warehouse.spark, data_dir))
+    customers = staging.stg_customers.read(warehouse.spark, data_dir)
+    append_unseen_customers(warehouse.table(STAGING, CUSTOMERS_TABLE), customers)
 
 
 def _merge_categories(warehouse: Warehouse, data_dir: str) -> None:
@@ -72,28 +77,24 @@ def _merge_categories(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def _rebuild_fact(warehouse: Warehouse, _: str) -> None:
-    views = (staging.stg_orders, staging.stg_order_items, staging.stg_products, staging.stg_categories)
-    rebuild_fact(warehouse, SalesTables(*[warehouse.table(STAGING, view.name).read() for view in views]))
-
-
-# Within a chain, a model may read those before it. The chains share no table, so they are built side by side.
-CHAINS = (
-    (
-        *[Model(view.name, STAGING, "view", view.publish) for view in staging.VIEWS],
-        Model(FACT_TABLE, INTERMEDIATE, "table", _rebuild_fact),
-        Model(DAILY_SALES_TABLE, MART, "table", lambda warehouse, _: rebuild_daily_sales(warehouse)),
-    ),
-    (Model(CUSTOMERS_TABLE, STAGING, "incremental", _append_customers),),
-    (Model(MERGED_TABLE, STAGING, "incremental", _merge_categories),),
+    rebuild_fact(warehouse, SalesTables(*[warehouse.table(STAGING, name).read() for name in _SALES_VIEWS]))
+
+
+# A model comes after those that it reads.
+MODELS = (
+    *[Model(view.name, STAGING, "view", view.publish) for view in staging.VIEWS],
+    Model(FACT_TABLE, INTERMEDIATE, "table", _rebuild_fact, _SALES_VIEWS),
+    Model(DAILY_SALES_TABLE, MART, "table", lambda warehouse, _: rebuild_daily_sales(warehouse), [FACT_TABLE]),
+    Model(CUSTOMERS_TABLE, STAGING, "incremental", _append_customers),
+    Model(MERGED_TABLE, STAGING, "incremental", _merge_categories),
 )
-MODELS = tuple(model for chain in CHAINS for model in chain)
 
 
 def build_models(warehouse: Warehouse, data_dir: str, select: Collection[str] = ()) -> DataFrame:
     """Build all models, or only those named in ``select``, and return their layer, kind and number of rows.
 
-    The status and duration of each are appended to ``audit.run_results``. A model that fails stays as it was and the
-    rest of its chain is skipped; the error is raised once the other chains are done. Any step can be run again.
+    The status and duration of each are appended to ``audit.run_results``. A model that fails stays as it was and
+    only those that read it are skipped; the error is raised once the others are done. Any step can be run again.
     """
     if unknown := set(select) - {model.name for model in MODELS}:
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
@@ -101,26 +102,31 @@ def build_models(warehouse: Warehouse, data_dir: str, select: Collection[str] =
     started_at = datetime.now(UTC)
     outcomes = {model.name: ("skipped", None, None) for model in chosen}
 
-    def build_chain(chain: Sequence[Model]) -> None:
-        for model in (model for model in chain if model in chosen):
-            began = time.monotonic()
-            try:
-                model.build(warehouse, data_dir)
-            except Exception as error:
-                outcomes[model.name] = ("error", time.monotonic() - began, str(error))
-                error.add_note(f"While building the model {model.name}")
-                raise
-            outcomes[model.name] = ("success", time.monotonic() - began, None)
-            log.info("Built %s in %.1f s", model.name, outcomes[model.name][1])
+    def build(model: Model, inputs: dict[str, Future]) -> None:
+        wait(inputs.values())
+        if any(outcomes[name][0] != "success" for name in inputs):
+            return
+        began = time.monotonic()
+        try:
+            model.build(warehouse, data_dir)
+        except Exception as error:
+            outcomes[model.name] = ("error", time.monotonic() - began, str(error))
+            error.add_note(f"While building the model {model.name}")
+            raise
+        outcomes[model.name] = ("success", time.monotonic() - began, None)
+        log.info("Built %s in %.1f s", model.name, outcomes[model.name][1])
 
     for layer in {model.layer for model in chosen}:
         warehouse.namespace(layer)
-    with ThreadPoolExecutor(len(CHAINS)) as pool:
-        builds = [pool.submit(inheritable_thread_target(warehouse.spark)(build_chain), chain) for chain in CHAINS]
+    builds: dict[str, Future] = {}
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        for model in chosen:
+            inputs = {name: builds[name] for name in model.reads if name in builds}
+            builds[model.name] = pool.submit(inheritable_thread_target(warehouse.spark)(build), model, inputs)
     results = [(started_at, name, *outcome) for name, outcome in outcomes.items()]
     warehouse.table(AUDIT, RUN_RESULTS_TABLE).append(literal_rows(warehouse.spark, _RUN_RESULT_COLUMNS, results))
-    for build in builds:
-        build.result()
+    for finished in builds.values():
+        finished.result()
     return union_all(_published(warehouse, model) for model in chosen)
 
 

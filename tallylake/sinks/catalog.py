@@ -14,11 +14,16 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.sources.schemas import ddl
 from tallylake.storage import absolute_path, matching_paths, scratch_folder, unique_name
 
-_LOAD_COLUMN = "_load"
+# The helper columns by which appended and upserted tables are partitioned.
+_LOAD_COLUMN, RANGE_COLUMN = "_load", "_range"
+_SUCCESSOR_SUFFIX = "__next"
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
 
+_scratch_prefixes: set[str] = set()
+
 
 def sql_name(name: str) -> str:
     """A dotted catalog name, checked so that it is safe inside a statement."""
@@ -43,6 +48,14 @@ def list_namespaces(spark: SparkSession) -> list[str]:
     return [row.namespace for row in spark.sql("SHOW NAMESPACES").collect()]
 
 
+def drop_scratch_namespaces(spark: SparkSession) -> None:
+    """Drop the namespaces of the scratch warehouses that this process has made, with all their tables."""
+    for namespace in list_namespaces(spark):
+        if namespace.startswith(tuple(_scratch_prefixes)):
+            spark.sql(f"DROP NAMESPACE {sql_name(namespace)} CASCADE")
+    _scratch_prefixes.clear()
+
+
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The tables and views of a namespace."""
     listing = spark.sql(f"SHOW TABLES IN {sql_name(namespace)}")
@@ -67,6 +80,11 @@ def table_location(spark: SparkSession, name: str, partition: str = "") -> str:
     return next(row.data_type for row in description[details:] if row.col_name == "Location")
 
 
+def create_table_like(rows: DataFrame, name: str, layout: str) -> None:
+    """Declare a Parquet table with the columns of ``rows``. ``layout`` is the SQL for its partitions and location."""
+    rows.sparkSession.sql(f"CREATE TABLE {sql_name(name)} ({ddl(dict(rows.dtypes))}) USING parquet {layout}")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take a table out of the catalog, if it is there."""
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
@@ -87,12 +105,16 @@ class Table:
     folder: str
 
     def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether anything has been stored yet. This finishes a change of columns that was stopped half-way."""
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if has_successor := self.spark.catalog.tableExists(self.name + _SUCCESSOR_SUFFIX):
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name + _SUCCESSOR_SUFFIX)} RENAME TO {self.name}")
+        return has_successor
 
     def read(self) -> DataFrame:
         """The stored rows. A later ``replace`` does not change what the returned DataFrame holds."""
-        return self.spark.table(self.name).drop(_LOAD_COLUMN)
+        return self.spark.table(self.name).drop(_LOAD_COLUMN, RANGE_COLUMN)
 
     def read_if_exists(self) -> DataFrame | None:
         """The stored rows, or ``None`` before the first load."""
@@ -103,13 +125,15 @@ class Table:
         version = f"{self.folder}/{unique_name('version')}"
         rows.write.parquet(version)
         stored = self.read_if_exists()
-        if stored is not None and stored.dtypes == rows.dtypes:
+        if stored is None:
+            create_table_like(rows, self.name, f"LOCATION {sql_text(version)}")
+        elif stored.dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {sql_name(self.name)} SET LOCATION {sql_text(version)}")
         else:
-            if stored is not None:
-                drop_table(self.spark, self.name)
-            self._create(rows, f"LOCATION {sql_text(version)}")
-        return self.read()
+            drop_table(self.spark, self.name + _SUCCESSOR_SUFFIX)
+            create_table_like(rows, self.name + _SUCCESSOR_SUFFIX, f"LOCATION {sql_text(version)}")
+            drop_table(self.spark, self.name)
+        return self.read_if_exists()
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` all at once, as a partition of their own. Earlier files are not touched.
@@ -120,22 +144,23 @@ class Table:
         rows.write.parquet(f"{self.folder}/{part}")
         if not self.exists():
             layout = f"PARTITIONED BY ({_LOAD_COLUMN}) LOCATION {sql_text(self.folder)}"
-            self._create(rows.withColumn(_LOAD_COLUMN, F.lit(part)), layout)
+            create_table_like(rows.withColumn(_LOAD_COLUMN, F.lit(part)), self.name, layout)
         self.spark.sql(
             f"ALTER TABLE {sql_name(self.name)} "
             f"ADD IF NOT EXISTS PARTITION ({_LOAD_COLUMN} = {sql_text(load or part)}) "
             f"LOCATION {sql_text(f'{self.folder}/{part}')}"
         )
 
+    def loads(self) -> set[str]:
+        """The names of the loads that have been appended."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)}").collect() if self.exists() else []
+        return {name.partition("=")[2] for (name,) in partitions}
+
     def retired_folders(self) -> list[str]:
         """Replaced and abandoned versions, which a retention policy may remove once nobody reads them."""
         current = table_location(self.spark, self.name).rsplit("/", 1)[-1]
         return [path for path in matching_paths(self.spark, f"{self.folder}/version_*") if not path.endswith(current)]
 
-    def _create(self, rows: DataFrame, layout: str) -> None:
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        self.spark.sql(f"CREATE TABLE {sql_name(self.name)} ({columns}) USING parquet {layout}")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -153,7 +178,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, apart from all others."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"{unique_name('run')}_")
+        prefix = f"{unique_name('run')}_"
+        _scratch_prefixes.add(prefix)
+        return cls(spark, scratch_folder(spark, "warehouse"), prefix)
 
     def namespace(self, layer: str) -> str:
         """The namespace of a layer, which is created if it is missing."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,15 +75,26 @@ def read_jdbc(
     slice_by: str | None = None,
     slices: int | None = None,
     fetch_size: int = 10_000,
+    after: tuple[str, int | datetime | None] | None = None,
 ) -> DataFrame:
     """Read a database table and deliver the declared column types.
 
     With ``slice_by``, the table is read in about ``slices`` parallel ranges of that numeric column. The outer ranges
     are open-ended and nulls have a slice of their own, so every row arrives exactly once wherever the cuts fall.
+
+    ``after`` is a column and a cursor. Unless that is ``None``, the database itself keeps only the rows above it, and
+    the slices divide those rows evenly.
     """
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    if after and after[1] is not None:
+        name, cursor = after
+        if isinstance(cursor, datetime):
+            instant = spark._jvm.java.time.OffsetDateTime.parse(cursor.isoformat()).toInstant()
+            cursor = dialect.compileValue(getattr(spark._jvm.java.sql.Timestamp, "from")(instant))
+        table = f"(SELECT * FROM {table} WHERE {dialect.quoteIdentifier(name)} > {cursor}) newer"
     predicates = None
     if slice_by:
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(slice_by)
+        column = dialect.quoteIdentifier(slice_by)
         cuts = _even_cuts(spark, database, table, column, slices or spark.sparkContext.defaultParallelism)
         starts = [f"{column} IS NOT NULL", *[f"{column} >= {cut}" for cut in cuts]]
         ends = [*[f" AND {column} < {cut}" for cut in cuts], ""]

@@ -6,6 +6,7 @@ import io
 import urllib.error
 import urllib.request
 from email.message import Message
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from tallylake.feeds.polling import land_responses
 from tallylake.functions.times import utc
 from tallylake.retail.extract import extract_table
+from tallylake.retail.sync import REJECTS_TABLE, sync_categories, sync_customers
 from tallylake.sinks.jdbc import write_jdbc
+from tallylake.sinks.topics import KafkaTopic
 from tallylake.sources.http import Response, http_get
 from tallylake.sources.jdbc import Database, read_jdbc
 from tallylake.sources.schemas import TABLES
-from tallylake.sources.streams import message_envelope
+from tallylake.sources.streams import message_envelope, read_topic
 from tallylake.sources.tables import read_raw
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -120,3 +123,29 @@ def test_kafka_records_take_the_columns_of_the_archive(spark):
     messages = message_envelope(frame(spark, columns, [(None, b"{}", "readings", 2, 40, utc(2025, 1, 1))]))
     assert dict(messages.dtypes) == TABLES["sensor_messages"]
     assert rows_of(messages) == [(40, 2, utc(2025, 1, 1), b"{}")]
+
+
+def test_a_topic_is_read_from_its_start_in_capped_batches_and_written_by_name(spark):
+    session, payloads = MagicMock(sparkContext=spark.sparkContext), MagicMock()
+    read_topic(session, "broker.example:9092", "readings", 500, {"kafka.client.id": "shop"})
+    KafkaTopic("broker.example:9092", "replay").publish(payloads)
+    reading, writing = str(session.mock_calls), str(payloads.mock_calls)
+    assert all("format('kafka')" in calls and "broker.example:9092" in calls for calls in (reading, writing))
+    assert all(text in reading for text in ("subscribe='readings'", "Offsets='earliest'", "PerTrigger='500'", "'shop'"))
+    assert "'replay'" in writing
+
+
+def test_a_sync_fetches_only_the_rows_past_its_cursor(spark, database, warehouse):
+    def sync(customer_ids, categories):
+        write_jdbc(frame(spark, TABLES["raw_customers"], zip(customer_ids)), database, "people")
+        rows = [{"category_id": key, "updated_at": utc(2025, 1, day).replace(microsecond=1)} for key, day in categories]
+        write_jdbc(frame(spark, TABLES["category_extracts"], rows).drop("extract_no"), database, "shelves")
+        reports = sync_customers(warehouse, database, "people", 2), sync_categories(warehouse, database, "shelves", 2)
+        return [row[3:] for report in reports for row in rows_of(report)]
+
+    assert sync([1, 5, None], [(1, 1), (2, 2), (None, 1)]) == [(3, 0, 0, 3, 3), (3, 0, 0, 3, 3)]
+    assert sync([4, 6, 6], [(1, 3), (3, 3), (4, 2), (5, 4), (5, 4)]) == [(2, 0, 0, 2, 5), (4, 2, 1, 1, 4)]
+    assert sync([], []) == [(0, 0, 0, 0, 5), (2, 2, 0, 0, 4)]
+    assert warehouse.table("staging", REJECTS_TABLE).read().count() == 2
+    newer = read_jdbc(spark, database, "people", {"customer_id": "bigint"}, after=("customer_id", 5))
+    assert "Filter" not in newer._jdf.queryExecution().optimizedPlan().toString() and newer.count() == 2

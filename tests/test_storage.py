@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.sinks import catalog
-from tallylake.sinks.files import write_parquet
-from tests.support import failing, frame, rows_of, settings
+from tallylake.sinks.files import Partitions, write_parquet
+from tests.support import failing, frame, rows_of, settings, stop_at_call
 
 
 def numbers(spark, *values):
@@ -84,6 +84,34 @@ def test_a_replacement_may_change_the_columns(spark, warehouse):
     assert rows_of(table.replace(frame(spark, "n int, word string", [(2, "two")]))) == [(2, "two")]
 
 
+@pytest.mark.parametrize(
+    ("step", "rows"), [((catalog, "drop_table"), [(1,)]), ((catalog.Table, "read_if_exists"), [("two",)])]
+)
+def test_a_stopped_change_of_columns_leaves_the_old_table_or_the_new(spark, warehouse, monkeypatch, step, rows):
+    table, words = warehouse.table("mart", "numbers"), frame(spark, "word string", [("two",)])
+    table.replace(numbers(spark, 1))
+    stop_at_call(monkeypatch, *step, 2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.replace(words)
+    assert rows_of(table.read_if_exists()) == rows
+    assert rows_of(table.replace(words)) == [("two",)]
+    assert catalog.list_tables(spark, warehouse.namespace("mart")) == ["numbers"]
+
+
+def test_partitions_are_replaced_together_or_not_at_all(spark, tmp_path):
+    def write(*rows):
+        stored.replace(frame(spark, "part int, n bigint", rows))
+
+    stored = Partitions(spark, str(tmp_path), "part")
+    write((1, 10), (2, 20))
+    write((2, 21), (3, 30))
+    write((1, 99))
+    max(tmp_path.iterdir()).joinpath("_SUCCESS").unlink()
+    assert rows_of(spark.read.parquet(*stored.folders())) == [(10,), (21,), (30,)]
+    assert list(stored.current([2, 4])) == ["2"]
+    assert [folder[-6:] for folder in stored.retired_folders()] == ["part=2", "part=1"]
+
+
 @pytest.mark.parametrize("write", [catalog.Table.replace, catalog.Table.append])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, write):
     table = warehouse.table("mart", "numbers")

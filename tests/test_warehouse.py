@@ -6,7 +6,7 @@ import pytest
 
 from tallylake.functions.times import utc
 from tallylake.plans.warehouse import MODELS, build_models, check_warehouse
-from tests.support import rows_of, write_tables
+from tests.support import local_path, rows_of, write_tables
 
 LOADED = utc(2025, 1, 1)
 SHOP = {
@@ -28,8 +28,6 @@ def test_a_stopped_build_is_recorded_and_can_be_run_again(warehouse, tmp_path):
         build_models(warehouse, data)
     results = warehouse.table("audit", "run_results")
     assert rows_of(results.read().where("status != 'success'").select("model_name", "status")) == [
-        ("int_order_details", "skipped"),
-        ("mart_daily_sales", "skipped"),
         ("stg_categories_merge", "error"),
         ("stg_inventory_logs", "error"),
     ]
@@ -53,6 +51,30 @@ def test_a_stopped_build_is_recorded_and_can_be_run_again(warehouse, tmp_path):
     assert check_warehouse(warehouse, utc(2025, 1, 3)).failed
 
 
+def test_only_the_models_that_read_a_broken_one_are_skipped(warehouse, tmp_path):
+    data = write_tables(tmp_path, **SHOP)
+    # This damage is made up for the test.
+    (tmp_path / "raw_products.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="building the model stg_products"):
+        build_models(warehouse, data)
+    results = warehouse.table("audit", "run_results").read()
+    assert rows_of(results.where("status != 'success'").select("model_name", "status")) == [
+        ("int_order_details", "skipped"),
+        ("mart_daily_sales", "skipped"),
+        ("stg_products", "error"),
+    ]
+
+
+def test_a_rebuild_on_unchanged_sources_adds_no_customer_without_an_id_and_writes_no_category(warehouse, tmp_path):
+    def build():
+        counts = build_models(warehouse, data, ["stg_customers_append", "stg_categories_merge"]).select("row_count")
+        return rows_of(counts), sorted(local_path(warehouse.root).glob("staging/*categories*/**/*.parquet"))
+
+    data = write_tables(tmp_path, **SHOP | {"raw_customers": [{}, {}]})
+    first = build()
+    assert first[0] == [(1,), (2,)] and first[1] and build() == first
+
+
 def test_an_unknown_model_is_refused(warehouse, tmp_path):
     with pytest.raises(ValueError, match="stg_nothing"):
         build_models(warehouse, str(tmp_path), ["stg_nothing"])
