@@ -74,3 +74,5 @@ SELECT order_id, order_date, log_id, product_id, log_timestamp AS log_time,
 FROM raw_orders JOIN raw_inventory_logs ON reference_id = 'ORD-' || order_id
 WHERE movement_type = 'OUT' AND log_timestamp BETWEEN order_date AND order_date + INTERVAL 72 HOUR
 """
+
+USABLE_READINGS = f"SELECT * EXCLUDE (debug_info) FROM ({SERVED_READINGS})"

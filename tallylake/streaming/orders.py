@@ -13,19 +13,22 @@ from tallylake.operators.frames import all_present, union_all
 from tallylake.operators.skew import salted_join
 from tallylake.retail.sales import SalesTables, completed_orders, product_lookup, sold_lines
 from tallylake.retail.staging import stg_inventory_logs, stg_order_items, stg_orders
+from tallylake.sinks.ranges import id_range, touched_ranges
 from tallylake.sources.streams import read_stream
 from tallylake.storage import materialize, scratch_folder
-from tallylake.streaming.job import StreamJob
-from tallylake.streaming.tables import AppendedBatches, MergedBatches
+from tallylake.streaming.job import BatchJob, cached
+from tallylake.streaming.tables import AppendedBatches, MergedBatches, PeriodLog
 
 DISPATCH_MOVEMENT, ORDER_PREFIX = "OUT", "ORD-"
+_COPIES_AT_ONCE = 10_000
 
 
-class CategoryRevenue(StreamJob):
+class CategoryRevenue(BatchJob):
     """Keeps daily revenue for each category current from a stream of order lines.
 
     Orders, products and categories stand still. They are reduced to two narrow lookups once, for the first batch,
-    and joined inside each batch, where hot keys can be found and spread.
+    and joined inside each batch, where hot keys can be found and spread. The orders are stored by ranges of their id,
+    and a batch reads only the ranges that its lines refer to.
     """
 
     GROUP = {"sales_date": "date", "category_name": "string"}
@@ -34,30 +37,32 @@ class CategoryRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: SalesTables) -> None:
         super().__init__(spark, folder)
         self._tables = tables
-        self._totals = MergedBatches(spark, f"{folder}/totals", self.GROUP | self.TOTALS, self._add_up, small=True)
+        self.stored = MergedBatches(spark, f"{folder}/totals", self.GROUP | self.TOTALS, self._add_up, small=True)
 
     @cached_property
     def _lookups(self) -> tuple[DataFrame, DataFrame]:
-        orders = completed_orders(self._tables.orders)
+        orders = completed_orders(self._tables.orders).withColumn("range", id_range("order_id"))
         products = product_lookup(self._tables.catalogue(), ["category_name"])
-        return materialize(orders, "completed_orders"), materialize(products, "product_categories")
+        by_range = materialize(orders.hint("rebalance", "range"), "completed_orders", partition_by="range")
+        return by_range, materialize(products, "product_categories")
 
     def prepare(self, items: DataFrame) -> DataFrame:
         return items.select("order_id", "product_id", "quantity", "unit_price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = sold_lines(batch, *self._lookups)
-        self._totals.add(lines.withColumnsRenamed({"copies": "line_count", "units": "items_sold"}), batch_id)
+        orders, products = self._lookups
+        lines = sold_lines(batch, orders.where(F.col("range").isin(touched_ranges(batch, "order_id"))), products)
+        self.stored.add(lines.withColumnsRenamed({"copies": "line_count", "units": "items_sold"}), batch_id)
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._totals.read()
+        return self.stored.read()
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy(*self.GROUP).agg(*[F.sum(name).alias(name) for name in self.TOTALS])
 
 
-class DispatchMatch(StreamJob):
+class DispatchMatch(BatchJob):
     """Pairs a stream of orders with the stock movements that dispatch them within ``within_seconds``.
 
     Either side may be late by any amount, for which a stream-stream join would keep all rows in executor state for
@@ -65,15 +70,16 @@ class DispatchMatch(StreamJob):
     batch that brings its later half, which reads only the stored periods next to its own.
     """
 
-    SEEN_COLUMNS = {
+    ROW_COLUMNS = {
         "is_order": "boolean",
         "order_id": "bigint",
         "at": "timestamp",
         "log_id": "bigint",
         "product_id": "bigint",
         "period": "bigint",
-        "batch_id": "bigint",
     }
+    # Equal rows of a batch are stored once with their number, so that a batch stored twice can be told from them.
+    SEEN_COLUMNS = {**ROW_COLUMNS, "copies": "bigint", "batch_id": "bigint"}
     MATCH_COLUMNS = {
         "order_id": "bigint",
         "order_date": "timestamp",
@@ -86,7 +92,7 @@ class DispatchMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3 * DAY) -> None:
         super().__init__(spark, folder)
         self._within_seconds = within_seconds
-        self._seen = MergedBatches(spark, f"{folder}/seen", self.SEEN_COLUMNS, merge=lambda rows: rows)
+        self._seen = PeriodLog(spark, f"{folder}/seen", self.SEEN_COLUMNS, "period")
         self._matches = AppendedBatches(spark, f"{folder}/matches", self.MATCH_COLUMNS)
 
     def prepare(self, orders: DataFrame, logs: DataFrame) -> DataFrame:
@@ -104,12 +110,11 @@ class DispatchMatch(StreamJob):
         return both.withColumn("period", period_number(F.col("at"), self._within_seconds))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        seen, is_new = self._seen.read(), F.col("batch_id") == batch_id
-        new = seen.where(is_new)
-        first_period, last_period = new.agg(F.min("period") - 1, F.max("period") + 1).first()
-        nearby = seen.where(F.col("period").between(first_period, last_period))
-        self._matches.add(self._pairs(new, nearby).union(self._pairs(nearby.where(~is_new), new)), batch_id)
+        with cached(batch.groupBy(*self.ROW_COLUMNS).agg(F.count("*").alias("copies"))) as new:
+            stored = self._seen.near(new, distances=(-1, 0, 1))
+            earlier = stored.where(F.col("batch_id") < batch_id).distinct().drop("batch_id")
+            self._matches.add(self._pairs(new, new.union(earlier)).union(self._pairs(earlier, new)), batch_id)
+            self._seen.add(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """The pairs found so far."""
@@ -118,14 +123,20 @@ class DispatchMatch(StreamJob):
     def _pairs(self, with_orders: DataFrame, with_logs: DataFrame) -> DataFrame:
         period = F.col("period")
         orders = with_orders.where("is_order").select(
-            "order_id", F.col("at").alias("order_date"), F.explode(F.array(period, period + 1)).alias("period")
+            "order_id",
+            F.col("at").alias("order_date"),
+            F.col("copies").alias("order_copies"),
+            F.explode(F.array(period, period + 1)).alias("period"),
         )
         logs = with_logs.where(~F.col("is_order")).withColumnRenamed("at", "log_time")
         delay = F.unix_micros("log_time") - F.unix_micros("order_date")
+        copies = F.col("copies") * F.col("order_copies")
         return (
             salted_join(logs, orders, ["order_id", "period"], right_repeats=True)
             .where(delay.between(0, self._within_seconds * MICROS_PER_SECOND))
             .withColumn("delay_seconds", seconds_between(F.col("order_date"), F.col("log_time")))
+            .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+            .withColumn("copy", F.explode(F.sequence("first", F.least(copies, F.col("first") + _COPIES_AT_ONCE - 1))))
             .select(*self.MATCH_COLUMNS)
         )
 

@@ -9,19 +9,22 @@ from tallylake.functions.times import HOUR, MINUTE, period_number, period_start
 from tallylake.operators.incremental import latest_versions
 from tallylake.operators.sequences import merge_sessions
 from tallylake.sensors.messages import READING_COLUMNS, timed_readings, validate_sensor_readings
+from tallylake.sinks.files import Partitions
+from tallylake.sources.files import read_parquet
 from tallylake.sources.streams import read_stream
 from tallylake.storage import scratch_folder
-from tallylake.streaming.job import StreamJob
-from tallylake.streaming.tables import MergedBatches
+from tallylake.streaming.job import BatchJob, cached
+from tallylake.streaming.tables import MergedBatches, PeriodLog
 
 MEASURES = ("temperature", "humidity", "pressure")
 
 
-class FirstCopies(StreamJob):
+class FirstCopies(BatchJob):
     """Keeps the first arrival of each message id, however late a copy comes. Readings without an id all stay.
 
-    The stored table is itself the memory of the ids seen. Unlike ``dropDuplicates`` it picks by arrival and not by
-    the order of processing, so an earlier copy from a lagging partition still wins.
+    The stored table holds each id once and is itself the memory of the ids seen. A batch looks its ids up there and
+    adds the new ones as a partition of its own. Only an earlier copy, such as one from a lagging topic partition,
+    causes a rewrite: of the one partition in which it takes the later copy's place.
     """
 
     ARRIVAL = {"broker_time": "timestamp", "msg_partition": "bigint", "msg_offset": "bigint"}
@@ -29,17 +32,39 @@ class FirstCopies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._readings = MergedBatches(spark, f"{folder}/readings", self.COLUMNS, self._earliest)
+        self.stored = Partitions(spark, f"{folder}/readings", "batch")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return validate_sensor_readings(messages).select(*self.COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.add(batch, batch_id)
+        partitions = self.stored.current()
+        if not partitions:
+            self.stored.replace(self._earliest(batch).withColumn("batch", F.lit(batch_id)))
+        elif str(batch_id) not in partitions:
+            with cached(self._earliest(batch)) as arrivals, cached(self._against_stored(arrivals)) as winners:
+                replacing = winners.where(F.col("batch").isNotNull())
+                amended = self._scan(replacing.agg(F.collect_set("batch")).first()[0])
+                staying = amended.join(replacing.select("message_id"), "message_id", "left_anti")
+                self.stored.replace(staying.unionByName(winners.fillna({"batch": str(batch_id)})))
 
     def read(self) -> DataFrame:
         """The deduplicated readings with their place in the topic."""
-        return self._readings.read().drop("broker_time")
+        return self._scan().drop("broker_time", "batch")
+
+    def _scan(self, batches: list[str] | None = None) -> DataFrame:
+        folders = self.stored.folders(batches)
+        batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1) if folders else F.lit("")
+        return read_parquet(self.spark, folders, self.COLUMNS).withColumn("batch", batch)
+
+    def _against_stored(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are new or earlier than their stored copy, with the ``batch`` of that copy."""
+        has_id, arrival = F.col("message_id").isNotNull(), F.struct(*self.ARRIVAL)
+        stored = self._scan().select("message_id", "batch", arrival.alias("stored"))
+        copies = stored.join(arrivals.select("message_id"), "message_id", "left_semi")
+        compared = arrivals.where(has_id).join(copies, "message_id", "left")
+        winners = compared.where(F.col("stored").isNull() | (arrival < F.col("stored"))).drop("stored")
+        return winners.unionByName(arrivals.where(~has_id), allowMissingColumns=True)
 
     def _earliest(self, readings: DataFrame) -> DataFrame:
         # A reading without an id is a group of its own, so that nulls do not gather in one task.
@@ -48,7 +73,7 @@ class FirstCopies(StreamJob):
         return readings.groupBy("message_id", *own_place).agg(earliest).select("earliest.*")
 
 
-class WindowStats(StreamJob):
+class WindowStats(BatchJob):
     """Keeps counts, extremes and means for each sensor and tumbling window of event time."""
 
     # What is stored for a window: its type, and how the values of several batches combine.
@@ -64,7 +89,7 @@ class WindowStats(StreamJob):
         self._window_seconds = window_seconds
         columns = {"sensor_id": "string", "window_start": "timestamp"}
         columns |= {name: data_type for name, (data_type, _) in self.PARTIALS.items()}
-        self._windows = MergedBatches(spark, f"{folder}/windows", columns, self._combine)
+        self.stored = MergedBatches(spark, f"{folder}/windows", columns, self._combine)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return timed_readings(messages).select(
@@ -77,11 +102,11 @@ class WindowStats(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.add(batch, batch_id)
+        self.stored.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The statistics of every window so far, the open ones included."""
-        return self._windows.read().select(
+        return self.stored.read().select(
             "sensor_id",
             "window_start",
             F.col("temperature_count").alias("reading_count"),
@@ -95,14 +120,14 @@ class WindowStats(StreamJob):
         return windows.groupBy("sensor_id", "window_start").agg(*combined)
 
 
-class Sessions(StreamJob):
+class Sessions(BatchJob):
     """Keeps the periods in which each sensor was reporting. A late reading can join two stored sessions."""
 
     COLUMNS = {"sensor_id": "string", "start": "timestamp", "end": "timestamp", "events": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 5 * MINUTE) -> None:
         super().__init__(spark, folder)
-        self._sessions = MergedBatches(
+        self.stored = MergedBatches(
             spark, f"{folder}/sessions", self.COLUMNS, lambda spans: merge_sessions(spans, "sensor_id", gap_seconds)
         )
 
@@ -111,14 +136,14 @@ class Sessions(StreamJob):
         return spans.toDF(*self.COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._sessions.add(batch, batch_id)
+        self.stored.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         """Every session so far, the open ones included."""
-        return self._sessions.read().toDF("sensor_id", "session_start", "session_end", "reading_count")
+        return self.stored.read().toDF("sensor_id", "session_start", "session_end", "reading_count")
 
 
-class LatestState(StreamJob):
+class LatestState(BatchJob):
     """Upserts each sensor's newest reading and its number of readings into a current-state table.
 
     The state is one row for each sensor, so it lives in Spark's state store, which emits the sensors that changed.
@@ -134,7 +159,7 @@ class LatestState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._sensors = MergedBatches(
+        self.stored = MergedBatches(
             spark,
             f"{folder}/sensors",
             self.COLUMNS,
@@ -156,16 +181,16 @@ class LatestState(StreamJob):
         # The state store commits only when the whole batch is consumed, even if the table already has its rows.
         batch.persist().count()
         try:
-            self._sensors.add(batch, batch_id)
+            self.stored.add(batch, batch_id)
         finally:
             batch.unpersist()
 
     def read(self) -> DataFrame:
         """The current state of every sensor."""
-        return self._sensors.read()
+        return self.stored.read()
 
 
-class HeatAlerts(StreamJob):
+class HeatAlerts(BatchJob):
     """Finds the runs in which a sensor is above ``limit`` in at least ``min_points`` successive seconds with a reading.
 
     A late reading can split or join runs, so each second's highest temperature is kept. A batch turns only the
@@ -174,7 +199,7 @@ class HeatAlerts(StreamJob):
     """
 
     HOUR_KEY = {"sensor_id": "string", "hour": "bigint"}
-    POINT_COLUMNS = {**HOUR_KEY, "event_at": "timestamp", "temperature": "double", "batch_id": "bigint"}
+    POINT_COLUMNS = {**HOUR_KEY, "event_at": "timestamp", "temperature": "double"}
     ALERT_COLUMNS = {
         "started_at": "timestamp",
         "ended_at": "timestamp",
@@ -187,29 +212,24 @@ class HeatAlerts(StreamJob):
         super().__init__(spark, folder)
         self._is_hot = F.col("peak_temperature") > limit
         self._min_points = min_points
-        self._points = MergedBatches(spark, f"{folder}/points", self.POINT_COLUMNS, self._hottest)
-        self._stretches = MergedBatches(spark, f"{folder}/stretches", self.STRETCH_COLUMNS, self._newest)
+        self._points = PeriodLog(spark, f"{folder}/points", self.POINT_COLUMNS, "hour")
+        self.stored = MergedBatches(spark, f"{folder}/stretches", self.STRETCH_COLUMNS, self._newest)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         hour = period_number(F.col("event_at"), HOUR).alias("hour")
         return timed_readings(messages).select("sensor_id", hour, "event_at", "temperature")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        self._points.add(batch.withColumn("batch_id", this_batch), batch_id)
-        touched = self._points.read(lambda points: points.where(F.col("batch_id") == this_batch)).select(*self.HOUR_KEY)
-        first_hour, last_hour = touched.agg(F.min("hour"), F.max("hour")).first()
-
-        def of_touched_hours(points: DataFrame) -> DataFrame:
-            in_range = points.where(F.col("hour").between(first_hour, last_hour))
-            return in_range.join(touched.distinct(), list(self.HOUR_KEY), "left_semi")
-
-        stretches = self._hourly_stretches(self._points.read(of_touched_hours))
-        self._stretches.add(stretches.withColumn("batch_id", this_batch), batch_id)
+        with cached(self._hottest(batch)) as points:
+            touched = points.select(*self.HOUR_KEY).distinct()
+            earlier = self._points.near(points).join(touched, list(self.HOUR_KEY), "left_semi")
+            stretches = self._hourly_stretches(self._hottest(points.unionByName(earlier)))
+            self.stored.add(stretches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            self._points.add(points)
 
     def read(self) -> DataFrame:
         """Every alert so far, those still running included."""
-        stretches = self._stretches.read()
+        stretches = self.stored.read()
         in_order = Window.partitionBy("sensor_id").orderBy("started_at")
         # The two edges of one hour are distinct stretches, or they would have been joined within it.
         breaks = (self._is_hot != F.lag(self._is_hot).over(in_order)) | (F.col("hour") == F.lag("hour").over(in_order))
@@ -226,9 +246,7 @@ class HeatAlerts(StreamJob):
         return stretches.withColumn("at_edge", at_edge)
 
     def _hottest(self, points: DataFrame) -> DataFrame:
-        return points.groupBy(*self.HOUR_KEY, "event_at").agg(
-            F.max("temperature").alias("temperature"), F.max("batch_id").alias("batch_id")
-        )
+        return points.groupBy(*self.HOUR_KEY, "event_at").agg(F.max("temperature").alias("temperature"))
 
     def _newest(self, stretches: DataFrame) -> DataFrame:
         newest = F.max("batch_id").over(Window.partitionBy(*self.HOUR_KEY))

@@ -1,15 +1,19 @@
-"""Parquet outputs for ``foreachBatch`` to which a batch counts once, even if it is delivered twice."""
+"""Parquet outputs for ``foreachBatch``, which may deliver a batch twice."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.operators.frames import no_rows
+from tallylake.sources.files import read_parquet
 from tallylake.sources.schemas import ddl
-from tallylake.storage import OwnFolders, complete_folders, marked_writer, unique_name
+from tallylake.storage import OwnFolders, complete_folders, marked_writer, matching_paths, unique_name
+
+PERIOD_FOLDERS = 4096
 
 
 class AppendedBatches:
@@ -39,6 +43,36 @@ class AppendedBatches:
         return no_rows(self._spark, columns)
 
 
+class PeriodLog:
+    """Rows with a ``period`` number, partitioned so that a batch reads only the periods it touches, however late.
+
+    Periods wrap around ``PERIOD_FOLDERS`` folders. A batch that is delivered twice is stored twice, so the rows must
+    be such that repeats do no harm or can be dropped on reading.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], period: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._columns = columns
+        self._period = period
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the declared columns."""
+        placed = rows.select(*self._columns, self._slot().alias("slot")).hint("rebalance", "slot")
+        placed.write.mode("append").partitionBy("slot").parquet(self._folder)
+
+    def near(self, rows: DataFrame, distances: Collection[int] = (0,)) -> DataFrame:
+        """The rows stored so far in the folders of those periods that are at one of the distances from ``rows``."""
+        stored = matching_paths(self._spark, f"{self._folder}/slot=*")
+        touched = rows.agg(F.collect_set(self._slot())).first()[0] if stored else []
+        wanted = {(slot + distance) % PERIOD_FOLDERS for slot in touched for distance in distances}
+        folders = [folder for folder in stored if int(folder.rpartition("=")[2]) in wanted]
+        return read_parquet(self._spark, folders, self._columns)
+
+    def _slot(self) -> Column:
+        return F.pmod(self._period, F.lit(PERIOD_FOLDERS))
+
+
 class _Part(NamedTuple):
     first_batch: int
     last_batch: int
@@ -97,6 +131,12 @@ class MergedBatches:
         rows = self._scan(parts) if narrow is None else narrow(self._scan(parts))
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self._columns)
 
+    def retired_folders(self) -> list[str]:
+        """Absorbed and abandoned parts of earlier runs, which a retention policy may remove while the job rests."""
+        live = {part.folder.rsplit("/", 1)[1] for part in self._parts()}
+        found = matching_paths(self._spark, f"{self._folder}/batches_*")
+        return [folder for folder in found if folder.rsplit("/", 1)[1] not in live]
+
     def _parts(self) -> list[_Part]:
         """The complete parts that no later part has absorbed, oldest first."""
         names = [folder.rsplit("/", 1)[1] for folder in complete_folders(self._spark, f"{self._folder}/batches_*")]
@@ -108,6 +148,4 @@ class MergedBatches:
         return live
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self._spark, self._columns)
-        return self._spark.read.schema(ddl(self._columns)).parquet(*[part.folder for part in parts])
+        return read_parquet(self._spark, [part.folder for part in parts], self._columns)

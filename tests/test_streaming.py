@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,9 +16,18 @@ from tallylake.retail.staging import stg_inventory_logs, stg_orders
 from tallylake.sources.jdbc import Database
 from tallylake.sources.streams import read_stream
 from tallylake.streaming import crosscheck_sql, orders, sensor_delivery, sensor_state
-from tallylake.streaming.job import guarded_write
+from tallylake.streaming.job import FileJob, guarded_write
 from tallylake.streaming.tables import MergedBatches
-from tests.support import SENSOR_START, add_file, assert_matches_sql, failing, frame, rows_of, sensor_message
+from tests.support import (
+    SENSOR_START,
+    add_file,
+    assert_matches_sql,
+    failing,
+    frame,
+    local_path,
+    rows_of,
+    sensor_message,
+)
 
 PARTS = 3
 
@@ -30,6 +40,11 @@ def add_part(folder: Path, source: str, table: str, part: int) -> None:
 
 def crash_after_batch(job, last_batch: int, *streams) -> None:
     """Run a job that stores a batch and then dies, before Spark has recorded that batch as done."""
+    if isinstance(job, FileJob):
+        job.catch_up(*streams)
+        for name in (str(last_batch), f".{last_batch}.crc"):
+            Path(job.folder, "checkpoint", "commits", name).unlink()
+        return
     process = job.process
 
     def process_and_crash(batch, batch_id):
@@ -107,14 +122,16 @@ def test_a_dispatch_must_name_its_order_exactly_and_fall_within_three_days(spark
     assert rows_of(matches.select("delay_seconds")) == [(0,), (259_200,)]
 
 
-def test_the_database_gets_every_message_once_across_clean_restarts(spark, small_data, tmp_path):
+@pytest.mark.parametrize("usable_only", [False, True])
+def test_the_database_gets_every_message_once_across_clean_restarts(spark, small_data, tmp_path, usable_only):
     database = Database.embedded(spark)
     for parts in ([0], [1, 2], []):
         for part in parts:
             add_part(tmp_path, small_data, "sensor_messages", part)
-        job = sensor_delivery.DatabaseDelivery(spark, f"{tmp_path}/job", database, "readings")
+        job = sensor_delivery.DatabaseDelivery(spark, f"{tmp_path}/job", database, "readings", usable_only)
         job.catch_up(read_stream(spark, str(tmp_path), "sensor_messages"))
-    assert_matches_sql(job.read(), crosscheck_sql.ALL_READINGS, small_data)
+    sql = crosscheck_sql.USABLE_READINGS if usable_only else crosscheck_sql.ALL_READINGS
+    assert_matches_sql(job.read(), sql, small_data)
 
 
 def test_ingest_reports_each_batch_skips_empty_ones_and_keeps_rows_behind_the_watermark(spark, tmp_path, caplog):
@@ -123,8 +140,9 @@ def test_ingest_reports_each_batch_skips_empty_ones_and_keeps_rows_behind_the_wa
         job = run_batches(spark, sensor_delivery.ReadingIngest, tmp_path, *batches)
     reports = [text for text in caplog.messages if "wrote" in text]
     assert reports == ["Batch 0: wrote 1 rows", "Batch 1: wrote 0 rows", "Batch 2: wrote 1 rows"]
-    assert sorted(path.name for path in (tmp_path / "job" / "serving").iterdir()) == ["batch_id=0", "batch_id=2"]
-    assert {len(pq.read_schema(file)) for file in (tmp_path / "job" / "serving").rglob("part-*")} == {6}
+    files = sorted((tmp_path / "job" / "serving").rglob("part-*"))
+    assert [file.parent.name for file in files] == ["arrival_date=2025-06-29", "arrival_date=2025-06-30"]
+    assert {len(pq.read_schema(file)) for file in files} == {6}
     assert job.read().count() == 2
 
 
@@ -149,7 +167,7 @@ def test_every_message_goes_to_exactly_one_side_of_the_quarantine(spark, tmp_pat
     job = run_batches(spark, sensor_delivery.Quarantine, tmp_path, batch)
     reasons = rows_of(job.read().select("msg_offset", "reason"))
     assert reasons == [(1, "late"), (2, "no_temperature"), (3, "no_sensor"), (4, "malformed")]
-    assert rows_of(job.clean.read().select("msg_offset")) == [(0,)]
+    assert rows_of(job.read_clean().select("msg_offset")) == [(0,)]
 
 
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
@@ -188,5 +206,45 @@ def test_merged_batches_stay_few_count_each_batch_once_and_ignore_unfinished_wri
     ]
     table().add(one, 11)
     assert rows_of(table().read()) == [(12,)]
+    retired = [local_path(folder) for folder in table().retired_folders()]
+    assert sorted(path.name.split("_")[1:3] for path in tmp_path.iterdir() if path not in retired) == [
+        ["0", "7"],
+        ["8", "11"],
+    ]
     with pytest.raises(RuntimeError, match="ahead of the stream"):
         table().add(one, 0)
+
+
+def test_a_file_dated_a_year_back_is_read_once_after_a_restart(spark, tmp_path):
+    run_batches(spark, sensor_delivery.RawTap, tmp_path, [sensor_message(0, 0, 20)])
+    backfilled = add_file(tmp_path, "sensor_messages", [sensor_message(1, 0, 20)])
+    os.utime(backfilled, (backfilled.stat().st_mtime - 365 * 86_400,) * 2)
+    for _ in range(2):
+        job = run_batches(spark, sensor_delivery.RawTap, tmp_path)
+        assert rows_of(job.read().select("offset_text")) == [("0",), ("1",)]
+
+
+def test_the_stored_table_holds_each_id_once_and_only_an_earlier_copy_causes_a_rewrite(spark, tmp_path):
+    def copy_of(message_id, offset, delay):
+        return offset, *sensor_message(message_id, 0, 20, delay)[1:]
+
+    originals = [copy_of(1, 0, 5), copy_of(2, 1, 5)], [copy_of(3, 2, 5)]
+    job = run_batches(spark, sensor_state.FirstCopies, tmp_path, *originals)
+    before = job.stored.current()
+    assert run_batches(spark, sensor_state.FirstCopies, tmp_path, [copy_of(1, 3, 9)]).stored.current() == before
+    after = run_batches(spark, sensor_state.FirstCopies, tmp_path, [copy_of(1, 4, 0)]).stored.current()
+    assert [batch for batch in after if after[batch] != before[batch]] == ["0"]
+    stored = spark.read.parquet(*after.values()).select("message_id", "msg_offset")
+    assert rows_of(stored) == [("1", 4), ("2", 1), ("3", 2)]
+
+
+def test_a_very_late_reading_makes_its_batch_read_only_the_hours_it_touches(spark, tmp_path):
+    def hot(hour, *seconds):
+        return [sensor_message(3600 * hour + second, 3600 * hour + second, 35) for second in seconds]
+
+    run_batches(spark, sensor_state.HeatAlerts, tmp_path, *[hot(hour, 0) + hot(hour + 1, 0) for hour in range(0, 8, 2)])
+    for hour in sorted((tmp_path / "job" / "points").glob("slot=*"))[1:-1]:
+        for file in hour.glob("*.parquet"):
+            file.write_text("damaged on purpose")
+    job = run_batches(spark, sensor_state.HeatAlerts, tmp_path, hot(0, 1) + hot(7, 1))
+    assert rows_of(job.read()) == [("s", second(0), second(7 * 3600 + 1), 10, 35.0)]
