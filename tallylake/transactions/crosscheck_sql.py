@@ -63,3 +63,9 @@ MONTH_CONTENTS = f"""
 SELECT dt_month, count(*) AS row_count, min(dt) AS min_dt, max(dt) AS max_dt, sum(amount) AS total_amount
 FROM ({LOADED}) GROUP BY dt_month
 """
+
+MONTHS_AFTER_EXPIRY = f"""
+SELECT dt_month, expired, count(*) AS rows_before, count(*) FILTER (NOT expired) AS rows_after,
+       sum(amount) FILTER (NOT expired) AS total_amount
+FROM (SELECT *, coalesce(dt_month < '2024-07', false) AS expired FROM ({LOADED})) GROUP BY dt_month, expired
+"""

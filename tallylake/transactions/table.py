@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -13,7 +14,16 @@ from tallylake.functions.money import MONEY, MONEY_TOTAL
 from tallylake.functions.times import utc, utc_date
 from tallylake.operators.frames import literal_rows, union_all
 from tallylake.operators.profile import preview
-from tallylake.sinks.catalog import Warehouse, column_types, drop_table, list_namespaces, list_tables, table_location
+from tallylake.sinks.catalog import (
+    Table,
+    Warehouse,
+    column_types,
+    drop_table,
+    ensure_namespace,
+    list_namespaces,
+    list_tables,
+    table_location,
+)
 from tallylake.sinks.monthly import DEFAULT_FILE_BYTES, MONTH_OF_PROPERTY, MonthlyTable
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize, scratch_folder, unique_name
@@ -116,6 +126,26 @@ def compact_and_report(table: MonthlyTable, file_bytes: int = DEFAULT_FILE_BYTES
     return _side_by_side(before, after).select("dt_month", "row_count", "total_amount", "files_before", "files_after")
 
 
+def expire_and_report(table: MonthlyTable, first_kept: str, unused_list: Table) -> DataFrame:
+    """Expire the months before ``first_kept``, store the list of unused files, and report on every month."""
+    if not re.fullmatch(r"\d{4}-\d\d", first_kept):
+        raise ValueError(f"A month is written yyyy-MM, not {first_kept!r}")
+    before = materialize(table.read().groupBy("dt_month").agg(F.count("*").alias("rows_before")), "month_counts")
+    table.expire(first_kept)
+    after = table.read().groupBy("dt_month").agg(F.count("*").alias("rows_after"), total_amount())
+    unused = unused_list.replace(table.unused_files()).groupBy("dt_month")
+    report = _side_by_side(before, after, unused.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")))
+    return report.where(F.col("rows_before").isNotNull()).select(
+        "dt_month",
+        (F.col("dt_month") < first_kept).eqNullSafe(True).alias("expired"),
+        "rows_before",
+        F.zeroifnull("rows_after").alias("rows_after"),
+        "total_amount",
+        F.zeroifnull("files").alias("unused_files"),
+        F.zeroifnull("bytes").alias("unused_bytes"),
+    )
+
+
 def total_amount() -> Column:
     """The exact sum of a group's amounts."""
     return F.sum("amount").cast(MONEY_TOTAL).alias("total_amount")
@@ -124,6 +154,8 @@ def total_amount() -> Column:
 def lakehouse_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, load, list, describe and drop a transactions table in namespace ``dev``; returns the description."""
     warehouse, name = Warehouse(spark, scratch_folder(spark, "lakehouse")), unique_name(TABLE_NAME)
+    # The namespace outlasts this run, so it must not be located in the run's scratch space.
+    ensure_namespace(spark, NAMESPACE)
     try:
         table = load_archive(warehouse, read_raw(spark, data_dir, ARCHIVE), name)
         log.info("Namespaces: %s; tables in %s: %s", list_namespaces(spark), NAMESPACE, list_tables(spark, NAMESPACE))
@@ -176,14 +208,26 @@ def transactions_table_compaction(
     spark: SparkSession, data_dir: str, *, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> DataFrame:
     """Load the deliveries quarter by quarter, then compact the small files that late rows leave in old months."""
-    lines, warehouse = read_raw(spark, data_dir, ARCHIVE), Warehouse.scratch(spark)
+    table = _load_by_quarter(Warehouse.scratch(spark), read_raw(spark, data_dir, ARCHIVE))
+    return compact_and_report(table, file_bytes)
+
+
+def transactions_table_retention(spark: SparkSession, data_dir: str, *, first_kept: str = "2024-07") -> DataFrame:
+    """Load and compact the transactions table, expire its old months, and list the files that can be reclaimed."""
+    warehouse = Warehouse.scratch(spark)
+    table = _load_by_quarter(warehouse, read_raw(spark, data_dir, ARCHIVE))
+    table.compact()
+    return expire_and_report(table, first_kept, warehouse.table(NAMESPACE, f"{TABLE_NAME}_unused_files"))
+
+
+def _load_by_quarter(warehouse: Warehouse, lines: DataFrame) -> MonthlyTable:
     landed_at = F.col("landed_at")
     quarters = lines.select(F.trunc(utc_date(landed_at), "quarter")).distinct().collect()
     for (first_day,) in sorted(quarters):
         years, month = divmod(first_day.month + 2, 12)
         start, end = utc(first_day.year, first_day.month, 1), utc(first_day.year + years, month + 1, 1)
         load_archive(warehouse, lines.where((landed_at >= start) & (landed_at < end)))
-    return compact_and_report(create_table(warehouse), file_bytes)
+    return create_table(warehouse)
 
 
 def _load(warehouse: Warehouse, name: str, records: DataFrame, suspects: DataFrame) -> MonthlyTable:

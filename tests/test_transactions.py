@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -17,7 +17,16 @@ from tallylake.sinks.catalog import drop_table, list_tables
 from tallylake.sources.schemas import TABLES
 from tallylake.streaming.transactions import TransactionFileLoad, watch_inbox
 from tallylake.transactions import crosscheck_sql, records, table
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    local_path,
+    rows_of,
+    run_sql,
+    settings,
+    stop_at_call,
+)
 
 HEADER = ",".join(records.HEADER_FIELDS)
 LINES = {
@@ -48,18 +57,6 @@ def files_by_month(stored):
     return Counter(month for month, *_ in rows_of(stored.files()))
 
 
-def stop_at_second_call(monkeypatch, owner, name):
-    original, calls = getattr(owner, name), []
-
-    def stopping(*arguments):
-        calls.append(arguments)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, name, stopping)
-
-
 @pytest.fixture
 def loaded_twice(spark, warehouse):
     lines = archive(spark, sale("2024-01-01"), sale("2024-02-01"), sale("2024-02-20"), sale("2024-03-01"), sale("?"))
@@ -77,6 +74,19 @@ def test_files_and_their_archive_give_the_same_records(spark, warehouse, tmp_pat
     assert rows_of(records.parse_lines(archive(spark, *lines)).select(*landed.columns)) == rows_of(landed)
 
 
+def test_any_line_gives_one_row_in_the_landing_the_stream_and_the_archive(spark, warehouse, tmp_path):
+    lines = ["\t", "C1,2024-01-01,a\rb", "C2" + "," * 30_000, HEADER, *[sale("2024-01-02")] * 200]
+    expected = [("\t", None), ("C1", "a\rb"), ("C2", None), ("Customer ID", "Product Purchased")]
+    expected += [("C1", "Lamp")] * 200
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["another header", *lines, "", ""]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        landed = records.land_deliveries(str(tmp_path), warehouse.table("landing", "transactions"))
+    streamed = TransactionFileLoad(warehouse).catch_up(watch_inbox(spark, str(tmp_path))).read()
+    for rows in (landed, streamed, records.parse_lines(archive(spark, *lines))):
+        assert_same_rows(rows_of(rows.select("customer_id", "product_purchased")), expected)
+        assert rows.where("transaction_type = 'Sale'").count() == 200
+
+
 def test_loaded_and_rejected_rows_add_up(warehouse, tmp_path):
     deliver(tmp_path / "a.csv", *LINES)
     stored = load_deliveries(warehouse, str(tmp_path))
@@ -100,7 +110,11 @@ def test_the_inventory_lists_deliveries_at_any_depth_but_no_markers(spark, tmp_p
     deliver(tmp_path / "day=2024-03-04" / "file_name=b+c%3Dd.csv" / "part-0.txt")
     deliver(tmp_path / "2024-01-02" / "_SUCCESS")
     deliver(tmp_path / "2024-01-02" / ".a.csv.crc")
+    deliver(tmp_path / "2024-01-02" / "_late" / "_resent.csv")
+    (tmp_path / "2024-01-02" / "0.csv").touch()
     assert rows_of(records.delivery_inventory(spark, str(tmp_path)).drop("path")) == [
+        ("0.csv", date(2024, 1, 2), 0),
+        ("_resent.csv", date(2024, 1, 2), len(HEADER) + 1),
         ("a b.csv", date(2024, 1, 2), len(HEADER) + 4),
         ("b+c=d.csv", date(2024, 3, 4), len(HEADER) + 1),
     ]
@@ -109,7 +123,7 @@ def test_the_inventory_lists_deliveries_at_any_depth_but_no_markers(spark, tmp_p
 def test_a_period_reads_only_its_months(loaded_twice):
     for month, path, *_ in rows_of(loaded_twice.files()):
         if month != "2024-02":
-            Path(urlparse(path).path).write_text("damaged on purpose")
+            local_path(path).write_text("damaged on purpose")
     report = table.period_report(loaded_twice, date(2024, 2, 2), date(2024, 2, 20))
     assert rows_of(report) == [("2024-02", "Card", "Done", "Sale", 2, 1, 2)]
 
@@ -117,7 +131,7 @@ def test_a_period_reads_only_its_months(loaded_twice):
 def test_a_stopped_restatement_loses_no_month_and_leaves_other_files_alone(loaded_twice, monkeypatch):
     months = ["2024-01", "2024-02", "2030-01"]
     untouched = [file for file in rows_of(loaded_twice.files()) if file[0] not in months]
-    stop_at_second_call(monkeypatch, monthly.MonthlyTable, "_alter")
+    stop_at_call(monkeypatch, monthly.MonthlyTable, "_alter", 2)
     with pytest.raises(RuntimeError, match="stopped"):
         table.remove_repeats(loaded_twice, months)
     assert rows_of(table.remove_repeats(loaded_twice, months)) == [
@@ -138,7 +152,7 @@ def test_rows_removed_by_a_restatement_do_not_return_with_the_next_append(spark,
 
 def test_a_stopped_compaction_keeps_every_row_and_appends_go_on_afterwards(spark, warehouse, loaded_twice, monkeypatch):
     before = rows_of(loaded_twice.read())
-    stop_at_second_call(monkeypatch, monthly.MonthlyTable, "_alter")
+    stop_at_call(monkeypatch, monthly.MonthlyTable, "_alter", 2)
     with pytest.raises(RuntimeError, match="stopped"):
         loaded_twice.compact()
     assert rows_of(loaded_twice.read()) == before
@@ -163,19 +177,25 @@ def test_a_table_is_not_created_over_files_that_the_catalog_has_forgotten(spark,
         table.create_table(warehouse)
 
 
-def test_arriving_files_are_loaded_once_despite_a_crash_in_mid_batch(spark, warehouse, tmp_path, monkeypatch):
+def test_a_back_dated_file_is_loaded_once_despite_a_crash_in_mid_batch(spark, warehouse, tmp_path, monkeypatch):
     def restart():
         return TransactionFileLoad(warehouse).catch_up(watch_inbox(spark, str(tmp_path)))
 
+    def store_some_files_and_stop(stored, rows):
+        dated = stored._by_month(rows.where("dt IS NOT NULL").distinct())
+        dated.write.mode("append").partitionBy("dt_month").parquet(stored.folder)
+        raise RuntimeError("stopped")
+
     deliver(tmp_path / "a.csv", sale("2024-01-01"), sale("2024-01-01"))
     restart()
-    deliver(tmp_path / "b.csv", sale("2024-01-05"), sale("2024-02-01"), sale("?"), "x" * 129)
-    stop_at_second_call(monkeypatch, monthly, "move_into")
-    with pytest.raises(Exception, match="stopped"):
+    deliver(tmp_path / "b.csv", sale("2024-01-05"), *[sale("2024-02-01")] * 2, sale("?"), "x" * 129)
+    os.utime(tmp_path / "b.csv", ((tmp_path / "a.csv").stat().st_mtime - 365 * 86_400,) * 2)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(monthly.MonthlyTable, "append", store_some_files_and_stop)
         restart()
     for _ in range(2):
         job = restart()
-        assert rows_of(job.summary()) == [(None, 1, 1, 1), ("2024-01", 3, 2, 3), ("2024-02", 1, 1, 1)]
+        assert rows_of(job.summary()) == [(None, 1, 1, 1), ("2024-01", 3, 2, 3), ("2024-02", 2, 1, 2)]
         assert job.rejected.read().count() == 1
 
 
@@ -187,6 +207,7 @@ def test_the_life_of_a_table(spark, small_data):
     assert [row[:5] for row in description] == expected
     assert description[0][5].startswith("file:")
     assert list_tables(spark, "dev") == []
+    assert spark.conf.get("spark.checkpoint.dir") not in spark.catalog.getDatabase("dev").locationUri
 
 
 def test_the_preview_shows_ten_stored_rows(spark, small_data):
@@ -200,7 +221,7 @@ def test_table_files_describe_what_is_on_disk(spark, small_data):
     expected = rows_of(run_sql(crosscheck_sql.MONTH_CONTENTS, small_data))
     assert [row[:4] for row in months] == [row[:4] for row in expected]
     for *_, file_count, total_bytes, paths in months:
-        sizes = [Path(urlparse(path).path).stat().st_size for path in paths]
+        sizes = [local_path(path).stat().st_size for path in paths]
         assert (file_count, total_bytes) == (len(sizes), sum(sizes))
 
 
@@ -209,3 +230,24 @@ def test_quarterly_loads_compact_to_one_file_a_month(spark, sample_data):
     expected = rows_of(run_sql(crosscheck_sql.MONTH_CONTENTS, sample_data))
     assert [row[:3] for row in months] == [(month, count, total) for month, count, _, _, total in expected]
     assert max(row[3] for row in months) > 1 and {row[4] for row in months} == {1}
+
+
+def test_expiry_can_be_stopped_and_repeated_and_lists_just_the_unused_files(warehouse, loaded_twice, monkeypatch):
+    listed = warehouse.table("dev", "unused")
+    loaded_twice.restate(["2024-03"], lambda rows: rows)
+    stop_at_call(monkeypatch, monthly.MonthlyTable, "_alter", 2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loaded_twice.expire("2024-03")
+    loaded_twice.expire("2024-03")
+    report = table.expire_and_report(loaded_twice, "2024-03", listed)
+    assert rows_of(report.drop("unused_bytes")) == [(None, False, 2, 2, 2, 0), ("2024-03", False, 2, 2, 2, 2)]
+    in_use = {local_path(path) for _, path, *_ in rows_of(loaded_twice.files())}
+    on_disk = set(local_path(loaded_twice.folder).rglob("*.parquet"))
+    unused = {file: file.stat().st_size for file in on_disk - in_use}
+    assert {local_path(path): size for _, path, size in rows_of(listed.read())} == unused
+
+
+def test_retention_matches_its_sql(spark, small_data):
+    report = table.transactions_table_retention(spark, small_data)
+    assert_matches_sql(report.drop("unused_files", "unused_bytes"), crosscheck_sql.MONTHS_AFTER_EXPIRY, small_data)
+    assert report.where("expired AND (unused_files = 0 OR unused_bytes = 0)").isEmpty()
