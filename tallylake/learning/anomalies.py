@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import per_key, salted_join
 from tallylake.sources.tables import read_raw
 from tallylake.storage import materialize
 from tallylake.transactions.records import ARCHIVE, normalize_transactions, parse_lines
@@ -49,18 +49,15 @@ def score_transactions(transactions: DataFrame, flag_score: float = FLAG_SCORE)
     mean = smoothed(F.col("_sum") - own, others, overall_mean)
     variance = smoothed(F.col("_squares") - own * own, others, overall_square) - mean * mean
     score = F.zeroifnull(F.col("amount_z") ** 2 / 2) - F.log("method_share")
-    return (
-        rows.join(customers, "customer_id", "left")
-        .join(habits, ["customer_id", "_method"], "left")
-        .join(methods, "_method")
-        .select(
-            *transactions.columns,
-            F.expm1(mean).alias("usual_amount"),
-            ((size - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))).alias("amount_z"),
-            smoothed(F.col("_alike") - 1, F.col("_rows") - 1, F.col("_overall_share")).alias("method_share"),
-        )
-        .withColumns({"anomaly_score": score, "is_flagged": score > flag_score})
+    profiled = salted_join(rows, customers, ["customer_id"], "left")
+    profiled = salted_join(profiled, habits, ["customer_id", "_method"], "left", left_like=rows)
+    scored = salted_join(profiled, methods, ["_method"], left_like=rows).select(
+        *transactions.columns,
+        F.expm1(mean).alias("usual_amount"),
+        ((size - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))).alias("amount_z"),
+        smoothed(F.col("_alike") - 1, F.col("_rows") - 1, F.col("_overall_share")).alias("method_share"),
     )
+    return scored.withColumns({"anomaly_score": score, "is_flagged": score > flag_score})
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,14 @@ def taste_communities(history: DataFrame, popularity: DataFrame) -> DataFrame:
     A customer starts out named after the product that sets them apart most. Then products take the label of most of
     their buyers, and customers that of most of their products, where widely bought products count for little.
     """
-    edges = materialize(history.join(popularity, "product_id"), "purchase_graph")
+    edges = materialize(salted_join(history, popularity, ["product_id"]), "purchase_graph")
     most_buyers = popularity.select(F.max("buyers")).scalar()
     distinction = F.col("lines") * F.log1p(most_buyers / F.col("buyers"))
     customers = _winners(edges.withColumn("community", F.col("product_id")), "customer_id", _as_votes(distinction))
     for _ in range(PROPAGATION_STEPS):
-        products = _vote(edges.join(customers, "customer_id"), "product_id", F.lit(1))
-        customers = _vote(edges.join(products, "product_id"), "customer_id", F.sqrt(F.col("lines") / F.col("buyers")))
+        products = _vote(salted_join(edges, customers, ["customer_id"]), "product_id", F.lit(1))
+        ballots = salted_join(edges, products, ["product_id"])
+        customers = _vote(ballots, "customer_id", F.sqrt(F.col("lines") / F.col("buyers")))
     return customers
 
 
@@ -55,7 +56,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """
     history = materialize(history, "purchase_history")
     popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")), "popularity")
-    history = materialize(history.join(taste_communities(history, popularity), "customer_id"), "communities")
+    history = materialize(salted_join(history, taste_communities(history, popularity), ["customer_id"]), "communities")
 
     members = per_key(history, ["community", "product_id"], F.count("*").alias("members"))
     best_first = [F.desc("members"), F.desc("buyers"), "product_id"]
@@ -64,11 +65,12 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
 
     # A customer's own products can take no more places than there are of them, so this depth always leaves enough.
     readers = history.groupBy("customer_id", "community").agg((F.count("*") + count).alias("depth"))
+    readers = materialize(readers, "readers")
     lengths = per_key(members, ["community"], F.count("*").alias("length"))
-    underserved = readers.join(lengths, "community").where(F.col("length") < F.col("depth"))
+    underserved = salted_join(readers, lengths, ["community"]).where(F.col("length") < F.col("depth"))
     candidates = [
-        _down_to_depth(readers).join(charts, ["community", "place"]),
-        _down_to_depth(underserved).join(overall_chart, "place"),
+        salted_join(_down_to_depth(readers), charts, ["community", "place"]),
+        salted_join(_down_to_depth(underserved), overall_chart, ["place"]),
     ]
     unbought = (
         union_all([*candidates, history])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import all_present
-from tallylake.operators.skew import forget_partitioning, hot_key_rows, hot_keys, per_key, split_by_keys
+from tallylake.operators.skew import forget_partitioning, hot_key_rows, hot_keys, per_key, salted_join, split_by_keys
 from tallylake.storage import RollingCheckpoint, materialize
 
 TILE_SIZE = 256
@@ -48,7 +48,7 @@ class Baskets:
         frequent pair must share a basket besides the ``min_support - 1`` widest of either item, so those produce no
         candidates and are only looked up for the pairs found elsewhere.
         """
-        held, expanded = self._hold_widest(min_support - 1)
+        held, expanded = self._hold_widest(self._wide, min_support - 1)
         wide_pairs = self._partners(expanded, expanded).where(F.col("item") < F.col("partner"))
         counted = self._narrow_pairs().union(wide_pairs).groupBy("item", "partner").agg(F.count("*").alias("together"))
         if self._any_wide:
@@ -64,22 +64,13 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """For every ``item`` that shares a basket, the number of distinct items it does so with, ``neighbours``.
 
-        These are the other members of its widest basket, plus the partners met elsewhere that are not in that basket.
+        These are the other members of its wide baskets, plus its partners in narrow ones that are not among them.
         """
-        held, expanded = self._hold_widest(1)
-        met = self._partners(expanded, self._wide).where(F.col("item") != F.col("partner"))
-        pairs = self._narrow_pairs().union(met.select(F.least(*met.columns), F.greatest(*met.columns))).distinct()
-        if self._any_wide:
-            pairs = materialize(pairs, "neighbour_pairs")
         reverse = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
-        links = pairs.select(F.inline(F.array(F.struct("item", "partner"), reverse)))
-        counted_twice = self._found_in_wide_basket(links.join(held, "item"), "partner")
-        terms = (
-            held.select("item", (F.col("size") - 1).alias("term"))
-            .union(links.select("item", F.lit(1)))
-            .union(counted_twice.select("item", F.lit(-1)))
-        )
-        return terms.groupBy("item").agg(F.sum("term").alias("neighbours")).where(F.col("neighbours") > 0)
+        links = self._narrow_pairs().distinct().select(F.inline(F.array(F.struct("item", "partner"), reverse)))
+        terms = self._wide_terms(materialize(links, "links")) if self._any_wide else links.select("item", F.lit(1))
+        counts = terms.toDF("item", "term").groupBy("item").agg(F.sum("term").alias("neighbours"))
+        return counts.where(F.col("neighbours") > 0)
 
     def pagerank(self, iterations: int, damping: float = 0.85) -> DataFrame:
         """The PageRank ``score`` of every ``item`` that shares a basket; a link weighs as many baskets as hold it.
@@ -132,14 +123,48 @@ class Baskets:
         later_members = F.slice("members", F.col("index") + 2, F.size("members"))
         return items.select("item", F.explode(later_members).alias("partner"))
 
-    def _hold_widest(self, per_item: int) -> tuple[DataFrame, DataFrame]:
-        """Split the entries of wide baskets into those of each item's widest baskets, and the rest."""
+    def _wide_terms(self, links: DataFrame) -> DataFrame:
+        """Terms that add up to each item's neighbours, given its ``links`` in narrow baskets.
+
+        Items that lie in the same wide baskets are of one ``kind``, and the lowest stands in for all of them. The
+        union of a kind's baskets is thus measured once: its widest basket, plus the kinds met only in the others.
+        """
+        hashes = [F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(f"hash_{seed}") for seed in (0, 1)]
+        items = materialize(self._wide.groupBy("item").agg(*hashes), "basket_sets")
+        kinds = per_key(items, ["hash_0", "hash_1"], F.min("item").alias("kind"), F.count("*").alias("weight"))
+        kind_of = materialize(salted_join(items, kinds, ["hash_0", "hash_1"]).select("item", "kind"), "kinds")
+
+        entries = self._wide.join(kind_of.where(F.col("item") == F.col("kind")), "item", "left_semi")
+        entries = materialize(entries.withColumnRenamed("size", "items"), "kind_entries")
+        entries = salted_join(entries, per_key(entries, ["basket"], F.count("*").alias("size")), ["basket"])
+        held, expanded = self._hold_widest(entries, 1)
+        met = self._partners(expanded, entries).distinct().join(held, "item")
+        beyond = met.join(entries.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_anti")
+        beyond = materialize(beyond.select(F.col("item").alias("kind"), F.col("partner").alias("other")), "met_kinds")
+        widest = held.select(F.col("item").alias("kind"), "basket", "items")
+        reach = beyond.join(kinds.select(F.col("kind").alias("other"), "weight"), "other").select("kind", "weight")
+        reach = per_key(reach.union(widest.select("kind", "items")), ["kind"], F.sum("weight").alias("reach"))
+
+        of_wide_items = salted_join(links, kind_of, ["item"])
+        in_widest = self._found_in_wide_basket(salted_join(of_wide_items, widest, ["kind"]), "partner")
+        between_kinds = salted_join(of_wide_items, kind_of.toDF("partner", "other"), ["partner"], left_like=links)
+        in_others = salted_join(between_kinds, beyond, ["kind", "other"], "left_semi")
+        return (
+            salted_join(kind_of, reach, ["kind"])
+            .select("item", F.col("reach") - 1)
+            .union(links.select("item", F.lit(1)))
+            .union(in_widest.select("item", F.lit(-1)))
+            .union(in_others.select("item", F.lit(-1)))
+        )
+
+    def _hold_widest(self, entries: DataFrame, per_item: int) -> tuple[DataFrame, DataFrame]:
+        """Split entries of wide baskets into those of each item's widest baskets, and the rest."""
         if not self._any_wide:
-            return self._wide, self._wide
+            return entries, entries
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-        widest = self._wide.withColumn("place", place).where(F.col("place") <= per_item).drop("place")
+        widest = entries.withColumn("place", place).where(F.col("place") <= per_item).drop("place")
         held = materialize(widest, "widest_baskets")
-        return held, self._wide.join(held, ["basket", "item"], "left_anti")
+        return held, entries.join(held, ["basket", "item"], "left_anti")
 
     def _tile(self, member: str, group_size: str) -> Column:
         """Spreads the members of a group over as many tiles as it takes to hold about a tile's worth in each."""
@@ -160,8 +185,8 @@ class Baskets:
 
     def _add_held_baskets(self, counted: DataFrame, held: DataFrame) -> DataFrame:
         held_by_partner = held.withColumnRenamed("item", "partner")
-        of_item = self._found_in_wide_basket(counted.join(held, "item"), "partner")
-        of_partner = self._found_in_wide_basket(counted.join(held_by_partner, "partner"), "item")
+        of_item = self._found_in_wide_basket(salted_join(counted, held, ["item"]), "partner")
+        of_partner = self._found_in_wide_basket(salted_join(counted, held_by_partner, ["partner"]), "item")
         extra = of_item.unionByName(of_partner).select("item", "partner", "basket").distinct()
         terms = counted.union(extra.select("item", "partner", F.lit(1)))
         return terms.groupBy("item", "partner").agg(F.sum("together").alias("together"))

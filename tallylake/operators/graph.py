@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import per_key
+from tallylake.operators.skew import hot_key_rows, per_key, salted_join
 from tallylake.storage import RollingCheckpoint
 
 
@@ -20,9 +23,9 @@ def ancestors(links: DataFrame) -> DataFrame:
     known = state.save(direct.distinct().withColumn("distance", F.lit(1)))
     covered = 1
     while not (longest := known.where(F.col("distance") == covered)).isEmpty():
+        starts = longest.select("node", F.col("ancestor").alias("via"))
         extended = (
-            longest.select("node", F.col("ancestor").alias("via"))
-            .join(known.withColumnRenamed("node", "via"), "via")
+            salted_join(starts, known.withColumnRenamed("node", "via"), ["via"])
             .where(F.col("node") != F.col("ancestor"))
             .select("node", "ancestor", (F.col("distance") + covered).alias("distance"))
         )
@@ -36,34 +39,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The lowest nodes themselves get no row. This alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), as aggregates and joins, so no neighbourhood is collected.
+    The joins are salted in those passes in which some node has too many edges for one task.
     """
     state = RollingCheckpoint(links.sparkSession, "components")
     edges = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
     edges = state.save(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _forms_stars(edges):
-        edges = state.save(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    while True:
+        unsettled, highest_degree = _census(edges)
+        if not unsettled:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        has_hub = highest_degree > hot_key_rows(links.sparkSession)
+        join = partial(salted_join, left_like=edges) if has_hub else DataFrame.join
+        edges = state.save(_small_star(_large_star(edges, join), join))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return per_key(edges, ["high"], F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Hand every node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_lowest_neighbours(edges), "high")
+    attached = join(edges, _lowest_neighbours(edges), ["high"])
     return attached.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
+def _census(edges: DataFrame) -> tuple[int, int | None]:
+    """How many nodes with a lower neighbour have another edge, which none has in a star, and the highest degree."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    return nodes.agg(F.count_if((F.col("is_high") == 1) & (F.col("degree") > 1)), F.max("degree")).first()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.storage import materialize
+from tallylake.storage import materialize, unique_name
 
 HOT_KEY_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -53,13 +53,15 @@ def salted_join(
     if not left_hot and not right_hot:
         return left.join(right, keys, how)
 
+    salt_column = unique_name("_salt")
+
     def salted(rows: DataFrame, spread: set[int], copied: set[int]) -> DataFrame:
         salt = F.when(key_hash.isin(*spread), F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
-        return rows.withColumn("_salt", F.explode(every_salt.otherwise(F.array(salt))) if copied else salt)
+        return rows.withColumn(salt_column, F.explode(every_salt.otherwise(F.array(salt))) if copied else salt)
 
-    joined = salted(left, left_hot, right_hot).join(salted(right, right_hot, left_hot), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    joined = salted(left, left_hot, right_hot).join(salted(right, right_hot, left_hot), [*keys, salt_column], how)
+    return joined.drop(salt_column)
 
 
 def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:

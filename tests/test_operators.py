@@ -200,6 +200,15 @@ def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
     assert tally == [(2, 1), (size - 1, size - 2), (size, 2)]
 
 
+def test_huge_baskets_that_overlap_are_never_expanded_either(spark):
+    size = 100_000
+    spans = {0: (0, size), 1: (0, size), 2: (size // 2, 2 * size)}
+    carts = [spark.range(*span).select(F.lit(cart).cast("bigint").alias("cart"), "id") for cart, span in spans.items()]
+    baskets = Baskets(carts[0].union(carts[1]).union(carts[2]), "cart", "id")
+    tally = rows_of(baskets.neighbour_counts().groupBy("neighbours").count())
+    assert tally == [(size - 1, size // 2), (3 * size // 2 - 1, size), (2 * size - 1, size // 2)]
+
+
 def test_frequent_items_among_far_more_values_than_counters(spark):
     total, number = 400_000, F.col("id")
     value = F.when(number % 3 == 0, -1).when(number % 600 < 5, -2).when(number % 600 < 8, -3).otherwise(number)
