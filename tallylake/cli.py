@@ -7,23 +7,30 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 import tallylake
+from tallylake.plans.landing import FeedLanding
 from tallylake.plans.warehouse import MODELS, build_models, check_warehouse
+from tallylake.plans.weather import poll_weather
 from tallylake.retail.extract import extract_table
+from tallylake.retail.sync import sync_categories, sync_customers
 from tallylake.session import build_session
-from tallylake.sinks.catalog import Warehouse
+from tallylake.sinks.catalog import Warehouse, drop_scratch_namespaces
 from tallylake.sources.jdbc import Database
 from tallylake.sources.schemas import RETAIL_TABLES
 from tallylake.sources.streams import read_stream, read_topic
+from tallylake.sources.tables import read_raw
 from tallylake.storage import release_scratch
 from tallylake.streaming import sensor_delivery, sensor_state
 from tallylake.streaming.transactions import TransactionFileLoad, watch_inbox
 
+JOB_PACKAGES = ("feeds", "learning", "plans", "retail", "sensors", "streaming", "transactions")
+SYNCS = {"customers": sync_customers, "categories": sync_categories}
 SENSOR_STREAMS = {
     "ingest": sensor_delivery.ReadingIngest,
     "tap": sensor_delivery.RawTap,
@@ -38,8 +45,10 @@ SENSOR_STREAMS = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that needs only a session and a data folder, by name."""
-    modules = [importlib.import_module(info.name) for info in pkgutil.walk_packages(tallylake.__path__, "tallylake.")]
+    """Every public function of the job packages that needs only a session and a data folder, by name."""
+    packages = [importlib.import_module(f"tallylake.{name}") for name in JOB_PACKAGES]
+    found = [info for package in packages for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    modules = [importlib.import_module(info.name) for info in found]
     return {
         name: function
         for module in modules
@@ -74,15 +83,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         parameters = {name: _parse_like(defaults[name], text) for name, text in arguments.set}
     except ValueError as error:
         raise SystemExit(f"Unreadable parameter: {error}") from None
-    spark = _session(arguments)
-    try:
+    with _tidy(_session(arguments)) as spark:
         result = job(spark, arguments.data, **parameters)
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
             result.show(truncate=40)
-    finally:
-        release_scratch(spark)
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -91,8 +97,30 @@ def _extract(arguments: argparse.Namespace) -> None:
     extract_table(spark, database, arguments.source, arguments.table, arguments.data, arguments.slices, renames)
 
 
+def _sync(arguments: argparse.Namespace) -> None:
+    warehouse = _warehouse(arguments)
+    with _tidy(warehouse.spark) as spark:
+        SYNCS[arguments.model](warehouse, Database.configured(spark), arguments.source, arguments.slices).show()
+
+
+def _land_weather(arguments: argparse.Namespace) -> None:
+    with _tidy(_session(arguments)) as spark:
+        if arguments.requests:
+            responses = poll_weather(spark.read.parquet(arguments.requests))
+        else:
+            responses = read_raw(spark, arguments.data, "api_responses")
+        FeedLanding(spark, arguments.folder).weather.land(responses).show(truncate=False)
+
+
+def _land_clients(arguments: argparse.Namespace) -> None:
+    with _tidy(_session(arguments)) as spark:
+        FeedLanding(spark, arguments.folder).land_clients(read_raw(spark, arguments.data, "client_intake"))
+
+
 def _build(arguments: argparse.Namespace) -> None:
-    build_models(_warehouse(arguments), arguments.data, arguments.select).show(truncate=False)
+    warehouse = _warehouse(arguments)
+    with _tidy(warehouse.spark):
+        build_models(warehouse, arguments.data, arguments.select).show(truncate=False)
 
 
 def _test(arguments: argparse.Namespace) -> int:
@@ -105,7 +133,7 @@ def _test(arguments: argparse.Namespace) -> int:
 def _load_transactions(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     arrivals = watch_inbox(warehouse.spark, arguments.inbox, arguments.batch_size)
-    TransactionFileLoad(warehouse).start(arrivals, interval=arguments.every).awaitTermination()
+    TransactionFileLoad(warehouse).catch_up(arrivals, interval=arguments.every)
 
 
 def _stream_sensors(arguments: argparse.Namespace) -> None:
@@ -115,10 +143,21 @@ def _stream_sensors(arguments: argparse.Namespace) -> None:
     else:
         messages = read_stream(spark, arguments.data, "sensor_messages", arguments.batch_size)
     if arguments.job == "database":
-        job = sensor_delivery.DatabaseDelivery(spark, arguments.folder, Database.configured(spark), arguments.table)
+        destination = Database.configured(spark), arguments.table
+        job = sensor_delivery.DatabaseDelivery(spark, arguments.folder, *destination, arguments.usable_only)
     else:
         job = SENSOR_STREAMS[arguments.job](spark, arguments.folder)
-    job.start(messages, interval=arguments.every).awaitTermination()
+    job.catch_up(messages, interval=arguments.every)
+
+
+@contextmanager
+def _tidy(spark: SparkSession) -> Iterator[SparkSession]:
+    """Leave neither intermediate results nor the namespaces that point at them behind."""
+    try:
+        yield spark
+    finally:
+        drop_scratch_namespaces(spark)
+        release_scratch(spark)
 
 
 def _session(arguments: argparse.Namespace, **settings: str) -> SparkSession:
@@ -150,12 +189,13 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    session, data, warehouse, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session, data, warehouse, stream, landing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
     session.add_argument("--conf", help="a Spark setting", **assignments)
     data.add_argument("--data", required=True, help="folder with the raw tables")
     warehouse.add_argument("--warehouse", required=True, help="folder with the warehouse's tables")
     warehouse.add_argument("--prefix", default="", help="put before the names of the warehouse's namespaces")
+    landing.add_argument("--folder", required=True, help="folder that keeps the landed feeds")
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'; by default catch up")
     stream.add_argument("--batch-size", type=int, help="most files, or Kafka messages, in one batch")
 
@@ -180,6 +220,17 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--slices", type=int, help="number of parallel reads")
     extract.add_argument("--column", help="a raw column and its other name in the database", **assignments)
 
+    sync = command("sync", _sync, "load a staging table's new rows straight from the database", session, warehouse)
+    sync.add_argument("model", choices=SYNCS)
+    sync.add_argument("source", help="the table's name in the database")
+    sync.add_argument("--slices", type=int, help="number of parallel reads")
+
+    command("land-clients", _land_clients, "land client records as JSON batches", session, data, landing)
+    weather = command("land-weather", _land_weather, "keep the latest weather of each place", session, landing)
+    responses = weather.add_mutually_exclusive_group(required=True)
+    responses.add_argument("--data", help="land the recorded responses in this data folder")
+    responses.add_argument("--requests", help="poll the service for each request_id and url in this Parquet table")
+
     build = command("build", _build, "build the retail warehouse", session, data, warehouse)
     build.add_argument("--select", nargs="+", default=[], choices=[model.name for model in MODELS], metavar="MODEL")
 
@@ -192,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     sensors.add_argument("job", choices=[*SENSOR_STREAMS, "database"])
     sensors.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
     sensors.add_argument("--table", default="sensor_readings", help="the table that the job 'database' appends to")
+    sensors.add_argument("--usable-only", action="store_true", help="let the job 'database' drop unusable messages")
     source = sensors.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="read the archived messages in this data folder")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a Kafka topic")

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from tallylake.cli import find_jobs, main
+from tallylake.feeds.crosscheck_sql import LANDED_FEEDS
 from tallylake.functions.times import utc
+from tallylake.plans.landing import FeedLanding
+from tallylake.sinks.catalog import list_namespaces
 from tallylake.streaming.sensor_delivery import ReadingIngest
-from tests.support import add_file, rows_of, sensor_message
+from tests.support import add_file, assert_matches_sql, rows_of, sensor_message
 
 
 def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
@@ -44,3 +47,16 @@ def test_a_stream_resumes_from_its_folder(spark, tmp_path):
         add_file(tmp_path, "sensor_messages", [sensor_message(offset, 0, 20)])
         main(["stream-sensors", "ingest", "--data", str(tmp_path), "--folder", f"{tmp_path}/job"])
     assert rows_of(ReadingIngest(spark, f"{tmp_path}/job").read().select("message_id")) == [("0",), ("1",)]
+
+
+def test_a_run_drops_the_namespaces_that_it_made(spark, small_data):
+    before = set(list_namespaces(spark))
+    main(["run", "staging_orders_view", "--data", small_data])
+    assert set(list_namespaces(spark)) <= before
+
+
+def test_landed_feeds_outlast_their_commands(spark, small_data, tmp_path):
+    for command in ("land-weather", "land-clients"):
+        main([command, "--data", small_data, "--folder", str(tmp_path)])
+    held = FeedLanding(spark, str(tmp_path)).contents()
+    assert_matches_sql(held, f"SELECT * EXCLUDE (landed_run) FROM ({LANDED_FEEDS})", small_data)

@@ -8,6 +8,7 @@ from tallylake.feeds import clients, polling, tickers, weather
 from tallylake.feeds import crosscheck_sql as feeds_sql
 from tallylake.plans import crosscheck_sql as plans_sql
 from tallylake.plans.freshness import platform_freshness_report
+from tallylake.plans.landing import feeds_landing_catch_up
 from tallylake.plans.warehouse import retail_warehouse_build
 from tallylake.plans.weather import weather_serving_load
 from tallylake.retail import categories, checks, customers, inventory, loads, products, reports, reviews, sales, staging
@@ -75,6 +76,9 @@ CROSSCHECKS = {
     weather.weather_observations_flatten: feeds_sql.WEATHER_OBSERVATIONS,
     weather.weather_daily_summary: feeds_sql.DAILY_WEATHER,
     clients.client_batch_landing: feeds_sql.CLIENT_DOCUMENTS,
+    clients.client_batches_read: feeds_sql.TYPED_CLIENTS,
+    feeds_landing_catch_up: feeds_sql.LANDED_FEEDS,
+    polling.weather_payload_fields: feeds_sql.RESPONSE_FIELDS,
     clients.client_customer_match: feeds_sql.CLIENT_MATCHES,
     analytics.sensor_partition_audit: sensors_sql.PARTITION_AUDIT,
     analytics.sensor_payload_fields: sensors_sql.PAYLOAD_FIELDS,
