@@ -13,7 +13,8 @@ FROM folded WINDOW copies AS (PARTITION BY text)
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all({_FOLDED_TEXT}, '[^\x20\x09-\x0D]+') AS list FROM documents),
-numbered AS (SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM words),
+numbered AS (
+    SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM words),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
            concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle

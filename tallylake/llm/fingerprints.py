@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.evaluation import once
 from tallylake.llm.membership import lookup_array
 from tallylake.llm.tables import read_corpus
 from tallylake.llm.texts import text_or_empty
@@ -56,8 +57,7 @@ def with_fingerprint(rows: DataFrame, lexicon: Lexicon, text: str = "text", name
     Up to ``MAX_TERMS_IN_MEMORY``, every task holds the lexicon and nothing is shuffled. A larger one is joined.
     """
     terms, kept = unique_name("terms"), unique_name("kept")
-    # Exploding a single element keeps the optimizer from repeating or moving the steps before and after it.
-    with_terms = rows.withColumn(terms, F.explode(F.array(_terms(text_or_empty(text)))))
+    with_terms = rows.withColumn(terms, once(_terms(text_or_empty(text))))
     select_terms = _look_up_terms if lexicon.size <= MAX_TERMS_IN_MEMORY else _join_terms
     chosen = F.when(F.size(kept) > 0, F.col(kept)).otherwise(F.col(terms))
     coded = select_terms(with_terms, lexicon, terms, kept).withColumn(kept, F.sort_array(F.transform(chosen, _code)))

@@ -44,7 +44,7 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFram
 
     labelled = _relabel(distinct.select("set_hash", F.col("doc_id").alias("component")), components)
     unsettled = _in_mixed_buckets(members, components).join(texts, "doc_id")
-    sets = materialize(unsettled.select("doc_id", "component", minhash.shingles(F.col("text")).alias("shingles")), "sets")
+    sets = materialize(unsettled.withColumn("shingles", minhash.shingles(F.col("text"))).drop("text"), "sets")
     if not sets.isEmpty():
         labelled = _relabel(labelled, connected_components(links_between_components(sets, minhash)))
 
@@ -73,7 +73,7 @@ def _shared_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
 def _passing(
     pairs: DataFrame, pairs_like: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """The pairs whose two ``values`` pass the test. The pivot's value is joined last, so its copies are not shuffled."""
+    """The pairs whose two ``values`` pass the test. The pivot's is joined last, so its copies are not shuffled."""
     with_own = pairs.join(values.toDF("doc_id", "own"), "doc_id")
     with_both = salted_join(with_own, values.toDF("pivot", "pivots"), ["pivot"], left_like=pairs_like)
     return with_both.where(test(F.col("own"), F.col("pivots"))).select("doc_id", "pivot")

@@ -1,4 +1,4 @@
-"""Finds credentials in text: by three fixed rules, and by two character Markov chains for whatever else looks random."""
+"""Finds credentials in text: by three fixed rules, and by character Markov chains for whatever else looks random."""
 
 from __future__ import annotations
 
@@ -99,7 +99,8 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 200, random_strings: in
     phrase, number = F.col("phrase"), F.pmod(F.hash("phrase"), F.lit(20_000))
     snake, camel = F.translate(phrase, " ", "_"), F.translate(F.initcap(phrase), " ", "")
     dated = F.concat_ws("-", F.translate(phrase, " ", "-"), F.date_from_unix_date(number).cast("string"))
-    styles = [snake, F.upper(snake), camel, F.concat(camel, number.cast("string")), F.translate(phrase, " ", "/"), dated]
+    numbered, path = F.concat(camel, number.cast("string")), F.translate(phrase, " ", "/")
+    styles = [snake, F.upper(snake), camel, numbered, path, dated]
     return secrets.union(phrases.select(_one_of(styles, phrase), F.lit(False))).toDF("sample", "is_secret")
 
 

@@ -16,7 +16,8 @@ def fingerprints_of(docs, lexicon):
 
 
 def test_texts_share_a_fingerprint_exactly_if_they_share_their_terms_in_the_band(spark, rough_corpus):
-    terms = {doc["doc_id"]: set(re.findall(r"[^\W_]+", (doc["text"] or "").lower())) for doc in stored_rows(rough_corpus)}
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored_rows(rough_corpus)}
+    terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
     holders = {}
     for doc_id, own in terms.items():
         for term in own:
@@ -34,7 +35,8 @@ def test_the_lexicon_is_looked_up_in_place_without_python_or_a_shuffle(spark, sm
 
 
 def test_order_case_and_terms_outside_the_band_do_not_matter(spark, monkeypatch):
-    texts = ["the red fox ran", "Ran, FOX: red red the rarity", "the red fox", "the ran", "the", "the unheard", None, "?"]
+    texts = ["the red fox ran", "Ran, FOX: red red the rarity", "the red fox"]
+    texts += ["the ran", "the", "the unheard", None, "?"]
     docs = corpus_frame(spark, [*enumerate(texts), (None, texts[0]), (0, texts[0])])
     lexicon = build_lexicon(docs, min_idf=0.2, max_idf=0.9)
     found = fingerprints_of(docs, lexicon)

@@ -17,8 +17,10 @@ SECOND = "Nobody had expected the new wall to hold, yet it stood through three m
 THIRD = "Today a small museum by the quay tells the story to anyone who cares to listen."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 ARTICLE = "\n\n".join(["Harbour", FIRST, SECOND, THIRD])
-LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "Shop")) + "</ul>"
+SECTIONS = ("Home", "News", "Sport", "Shop")
+LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in SECTIONS) + "</ul>"
 REMARKS = "<div><p>" + "I was there and it was nothing like that at all. " * 9 + "</p></div>"
+FRAGMENTS = [*"<>/&![- =\"'", "p", "a", "li", "td", "div", "nav", "script", "text"]
 
 LAYOUTS = {
     "no hints at all": f"""<div>{LINKS}</div><div><div><h1>Harbour</h1>{BODY}</div>
@@ -33,7 +35,7 @@ LAYOUTS = {
     "a title beside the text": f"""<div>{LINKS}</div><div><h1>Harbour</h1><div class="text"><p>{FIRST}</p>
         <p>{SECOND}</p></div><div>{LINKS}</div><div class="text"><p>{THIRD}</p></div></div>""",
     "a table for layout": f"<table><tr><td>{LINKS}<td><h1>Harbour</h1>{BODY}<td>Open daily {LINKS}</table>",
-    "a form around everything": f'<form><div class="with-sidebar"><nav>{LINKS}</nav><h1>Harbour</h1>{BODY}</div></form>',
+    "all inside a form": f'<form><div class="with-sidebar"><nav>{LINKS}</nav><h1>Harbour</h1>{BODY}</div></form>',
     "unclosed tags": f"<html><head><title>Gazette</title><h1>Harbour</h2><p><b>{FIRST}<br><p>{SECOND}<P>{THIRD}</i>",
 }
 
@@ -54,7 +56,7 @@ def test_links_lower_the_density():
 
 
 @settings(database=None, deadline=None)
-@given(strategies.lists(strategies.sampled_from([*"<>/&![- =\"'", "p", "a", "li", "td", "div", "nav", "script", "text"])))
+@given(strategies.lists(strategies.sampled_from(FRAGMENTS)))
 def test_any_markup_parses(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

@@ -39,7 +39,7 @@ def with_edits(chance, words, edits):
 
 def unlinked_sets(spark, word_lists):
     docs = corpus_frame(spark, enumerate(map(" ".join, word_lists)))
-    sets = docs.select("doc_id", F.col("doc_id").alias("component"), MinHash().shingles(F.col("text")).alias("shingles"))
+    sets = docs.select("doc_id", "doc_id", MinHash().shingles(F.col("text"))).toDF("doc_id", "component", "shingles")
     return materialize(sets, "sets")
 
 
@@ -74,7 +74,8 @@ def test_signatures_estimate_the_similarity_and_turn_away_distant_pairs(spark, c
     docs = corpus_frame(spark, [(size, " ".join(words[:size])) for size in (3000, 2400, 900)])
     signature = minhash.sketch(F.col("text"))["signature"]
     whole = minhash.sketch(F.lit(" ".join(words)))["signature"]
-    for size, own, other, agree in rows_of(docs.select("doc_id", signature, whole, minhash.signatures_agree(signature, whole))):
+    compared = docs.select("doc_id", signature, whole, minhash.signatures_agree(signature, whole))
+    for size, own, other, agree in rows_of(compared):
         equal = np.frombuffer(own, np.uint16) == np.frombuffer(other, np.uint16)
         assert equal.mean() == pytest.approx(size / 3000, abs=0.12)
         assert agree == (size >= 2400)

@@ -21,6 +21,7 @@ RULES = [
     ("(AKIA[A-Z0-9]+)", 18),
     ("([0-9a-f]+)", 16),
 ]
+FRAGMENTS = [*" =:\"'.é📦ſ", "Token", "api_KEY=", "AKIA", "0123abcd", "Z9Z9Z9Z"]
 IDENTIFIERS = """getCustomerAccountBalance MAX_CONNECTION_RETRIES internationalization src/main/resources/config
     test_parses_empty_input HttpServletRequestWrapper release-notes-2024-03-15 backup_final_version2
     Donaudampfschifffahrt XMLHttpRequestFactory""".split()
@@ -54,7 +55,7 @@ def test_the_report_agrees_with_the_plain_rules(spark, rough_corpus):
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(pieces=strategies.lists(strategies.sampled_from([*" =:\"'.é📦ſ", "Token", "api_KEY=", "AKIA", "0123abcd", "Z9Z9Z9Z"])))
+@given(pieces=strategies.lists(strategies.sampled_from(FRAGMENTS)))
 def test_the_fast_scan_finds_what_the_plain_rules_find(model, pieces):
     text = "".join(pieces)
     assert [span for span in model.spans(text, 0.5) if span[0] in RULE_KINDS] == spans_by_rule(text)
