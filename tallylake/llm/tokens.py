@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Sequence
 from functools import cache
@@ -16,7 +17,6 @@ from tallylake.llm.texts import WHITE_SPACE, arrow_column
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 500_000
-_TEXTS_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,39 +38,60 @@ def token_ids(text: Column, vocabulary_file: str) -> Column:
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once and remembered."""
+    """Encodes texts, and each distinct word only once where the tokenizer allows it.
+
+    That takes a tokenizer that drops white space and case and parts letters from punctuation. A probe tells whether
+    it does; any other gets the whole texts.
+    """
 
     def __init__(self, vocabulary_file: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(vocabulary_file)
-        self._known: dict[str, bytes] = {}
-        probe = "".join(f"It's{gap}12{gap}{gap}?!{gap}" for gap in WHITE_SPACE)
-        self._drops_white_space = self._encode_each([probe]) == [b"".join(self._encode_each(probe.split()))]
+        self._words = _WordIds(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = ["It's", "12", "straße", *added, *(f"Untokenizable{mark}" for mark in string.punctuation)]
+        probe = "".join(gap + gap.join(words) + gap for gap in WHITE_SPACE)
+        self.by_word = self._encode_by_word(pa.array([probe])).to_pylist() == [_encode(self._tokenizer, probe)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        if not self._drops_white_space:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+        if self.by_word:
+            return self._encode_by_word(texts)
+        return pa.array([_encode(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        # The words learned last make room: frequent ones tend to have been met early.
+        for _ in range(len(self._words) - REMEMBERED_WORDS):
+            self._words.popitem()
         words = pc.ascii_split_whitespace(texts)
         distinct = pc.dictionary_encode(words.flatten())
-        ids = pa.array(self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._words.__getitem__, spellings)), pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # The words learned last make room: frequent ones tend to have been met early.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - REMEMBERED_WORDS)):
-            self._known.popitem()
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            found[place] = self._known[words[place]] = ids
-        return found
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        groups = (texts[start : start + _TEXTS_AT_ONCE] for start in range(0, len(texts), _TEXTS_AT_ONCE))
-        encoded = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return [pack_ids(encoding.ids) for encodings in encoded for encoding in encodings]
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of words, worked out at their first use and from a plainer form of the word if there is one."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._model = tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if letters != word and letters.isalpha() and letters[-1].isascii():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif not (word.isascii() and word.isalpha()):
+            ids = _encode(self._tokenizer, word)
+        elif not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = pack_ids([token.id for token in self._model.tokenize(word)])
+        self[word] = ids
+        return ids
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @cache

@@ -52,22 +52,25 @@ def test_sequences_give_back_every_row_and_are_padded_unless_at_a_power_of_two(s
     for _, n_tokens, doc_ids, offsets, packed in rows_of(assemble_sequences(placed, window=12, pad_id=7)):
         ids = np.frombuffer(packed, "<u4").tolist()
         assert ids[n_tokens:] == [7] * (0 if n_tokens.bit_count() == 1 else 12 - n_tokens)
-        unpacked.update((doc_id, *ids[start:end]) for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], n_tokens]))
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], n_tokens]):
+            unpacked[doc_id, *ids[start:end]] += 1
     assert unpacked == Counter((doc_id, *ids_of(text)) for doc_id, text in rows)
 
 
 def test_no_documents_give_no_sequences_and_oversized_pieces_are_refused(spark):
-    assert assemble_sequences(place_pieces(cut_pieces(corpus_frame(spark, []), tokenizer_file(VOCABULARY)))).count() == 0
+    no_pieces = cut_pieces(corpus_frame(spark, []), tokenizer_file(VOCABULARY))
+    assert assemble_sequences(place_pieces(no_pieces)).count() == 0
     with pytest.raises(ValueError, match="from 1 to 8"):
         place_pieces(frame(spark, "doc_id bigint, start bigint, length bigint", [(1, 0, 9)]), window=8)
 
 
-@settings(database=None, deadline=None)
-@given(texts=strategies.lists(strategies.text(" \t\n\x0b\x1c ́'sSΣİé1.<|>📦", max_size=12), max_size=5))
+@settings(database=None, deadline=None, max_examples=400)
+@given(texts=strategies.lists(strategies.text(" \t\n\x0b\x1c ́'sSΣİé1.^<|>📦", max_size=12), max_size=5))
 def test_remembering_words_changes_no_id(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer
-    texts = [*texts, "an <|endoftext|> inside"]
+    texts = [*texts, "an <|endoftext|> or <|ENDOFTEXT|> inside<|endoftext|>"]
     expected = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder.by_word == (tokenizer.normalizer is not None)
     assert encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected
 
 
