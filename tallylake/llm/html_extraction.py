@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.html_tree import BLOCKS, CONTAINERS, TEXT_BLOCKS, Element, parse_page
+from tallylake.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse_page
 from tallylake.llm.tables import read_corpus
 from tallylake.llm.texts import arrow_column, text_or_empty
 
@@ -26,6 +26,10 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar sponsor sponsored subscribe widget""".split()
 )
+# Containers that are a part of some text and never a whole article.
+_PART_TAGS = frozenset("blockquote dl figure ol table tbody tr ul".split())
+# Text under the page's title is preferred to text elsewhere with up to this many times its density sum.
+TITLE_ADVANTAGE = 4
 _MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -37,9 +41,10 @@ def main_text(html: str) -> str:
     elements = _without_furniture(elements)
     _count(elements)
     _weigh(elements, page_link_share)
-    densest = max((element for element in elements if element.tag in CONTAINERS), key=lambda e: e.density_sum)
+    title = max((element for element in elements if element.tag == "h1"), key=_prose_chars, default=None)
+    densest = _densest(elements, title)
     threshold = min(element.density for element in _path_to_body(densest))
-    return "\n\n".join(filter(None, _blocks(_article_parts(densest, threshold), threshold)))
+    return "\n\n".join(filter(None, _blocks(_article_parts(densest, title, threshold), threshold)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -76,6 +81,10 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _prose_chars(element: Element) -> int:
+    return element.chars - element.link_chars
+
+
 def _count(elements: list[Element]) -> None:
     """Total characters and tags from the leaves up. Mere formatting, such as bold type, is not counted as a tag."""
     for element in elements:
@@ -106,19 +115,22 @@ def _weigh(elements: list[Element], page_link_share: float) -> None:
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """Empty what the page declares as furniture, since density cannot tell a long comment or notice from an article.
 
-    A wrapper around the article stays whatever it is called, and so does the header with the article's own title.
+    An ``<article>`` within another is a comment on it. A wrapper around the article stays whatever it is called, and
+    so do the headers with the article's own headings.
     """
-    titled, around_main = _holding(elements, "h1"), _holding(elements, "main")
-    half_of_prose = (elements[0].chars - elements[0].link_chars) / 2
-    remaining, in_article = elements[:1], set()
+    titled, headed, around_main = (_holding(elements, tags) for tags in ({"h1"}, HEADINGS, {"main"}))
+    remaining, in_main, in_article = elements[:1], set(), set()
     for element in elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
+        is_nested_article = element.tag == "article" and element.parent in in_article
+        for tag, inside in (("main", in_main), ("article", in_article)):
+            if element.tag == tag or element.parent in inside:
+                inside.add(element)
         if element.parent.hidden:
             element.hidden = True
-        elif element.tag in FURNITURE_TAGS or _names_furniture(element.marks):
-            is_article = element in in_article or element.chars - element.link_chars > half_of_prose
-            element.hidden = not (element in around_main or (element in titled and is_article))
+        elif is_nested_article or _is_furniture(element.tag, element.marks):
+            is_central = element in in_main or 2 * _prose_chars(element) > _prose_chars(elements[0])
+            has_own_heading = element in in_article and element in (headed if element.tag == "header" else titled)
+            element.hidden = not (element in around_main or has_own_heading or (is_central and element in titled))
         if element.hidden:
             element.content, element.chars = [], 0
         else:
@@ -126,32 +138,51 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
     return remaining
 
 
-def _holding(elements: list[Element], tag: str) -> set[Element | None]:
-    """The elements that are a ``tag`` or have one below them."""
+def _holding(elements: list[Element], tags: Container[str]) -> set[Element | None]:
+    """The elements that have one of the tags, themselves or below them."""
     found = set()
     for element in reversed(elements):
-        if element.tag == tag or element in found:
+        if element.tag in tags or element in found:
             found.update((element, element.parent))
     return found
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(marks: str) -> bool:
-    return any(word.lower() in FURNITURE_WORDS for word in _MARK_WORD.findall(marks))
+def _is_furniture(tag: str, marks: str) -> bool:
+    """A heading's marks are ignored, as they tend to repeat its words."""
+    words = () if tag in HEADINGS else _MARK_WORD.findall(marks)
+    return tag in FURNITURE_TAGS or any(word.lower() in FURNITURE_WORDS for word in words)
+
+
+def _densest(elements: list[Element], title: Element | None) -> Element:
+    """The container with the highest density sum, where the smallest part that has the title and more has a lead."""
+    section = next((part for part in _path_to_body(title) if _prose_chars(part) > 2 * title.chars), None)
+    under_title = set()
+    for element in elements:
+        if element is section or element.parent in under_title:
+            under_title.add(element)
+    containers = (element for element in elements if element.tag in CONTAINERS)
+    best = max(containers, key=lambda part: part.density_sum * (TITLE_ADVANTAGE if part in under_title else 1))
+    return next(part for part in _path_to_body(best) if part.tag not in _PART_TAGS)
 
 
-def _article_parts(densest: Element, threshold: float) -> list[Element]:
+def _article_parts(densest: Element, title: Element | None, threshold: float) -> list[Element]:
     """The densest subtree with what belongs to it: the rest of its ``<article>``, or else its title and sections."""
     if articles := [element for element in _path_to_body(densest) if element.tag == "article"]:
         return articles[-1:]
+    around_title, parent = set(_path_to_body(title)), densest.parent
+    has_title_and_text = densest in around_title and densest.tags - densest.link_tags > 2
+    if parent is None or has_title_and_text:
+        return [densest]
 
     def belongs(sibling: Element) -> bool:
+        if sibling is title or (parent.parent and (sibling.tag in TEXT_BLOCKS or sibling in around_title)):
+            return True
         alike = (sibling.tag, sibling.marks) == (densest.tag, densest.marks) and (sibling.marks or sibling.tag != "div")
         continues = alike or sibling.tag in TEXT_BLOCKS or 2 * sibling.density_sum >= densest.density_sum
-        return sibling.tag == "h1" or (continues and sibling.density >= threshold)
+        return continues and sibling.density >= threshold
 
-    siblings = densest.parent.content if densest.parent else [densest]
-    return [sibling for sibling in siblings if isinstance(sibling, Element) and belongs(sibling)]
+    return [sibling for sibling in parent.content if isinstance(sibling, Element) and belongs(sibling)]
 
 
 def _is_noise(element: Element, threshold: float) -> bool:

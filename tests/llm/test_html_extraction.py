@@ -34,6 +34,12 @@ LAYOUTS = {
         <section><p>{THIRD}</p></section></article><footer>Imprint</footer>""",
     "a title beside the text": f"""<div>{LINKS}</div><div><h1>Harbour</h1><div class="text"><p>{FIRST}</p>
         <p>{SECOND}</p></div><div>{LINKS}</div><div class="text"><p>{THIRD}</p></div></div>""",
+    "unnamed comments that outweigh the article": f"""<div><div class="x1"><h1>Harbour</h1>{BODY}</div>
+        <div class="x2">{REMARKS}</div></div><div>{FIRST.upper()}</div>""",
+    "comments as nested articles": f"<article><h1 id='share-prices'>Harbour</h1>{BODY}<article>{REMARKS}</article>",
+    "a title in a box of its own": f"<div>{LINKS}</div><div><div><h1>Harbour</h1></div><div>{BODY}</div></div>",
+    "a site name as the first heading": f"<div><h1>The Gazette</h1>{LINKS}</div><div><h2>Harbour</h2>{BODY}</div>",
+    "mostly a list": f"<div>{LINKS}</div><div><h2>Harbour</h2><ul>{BODY.replace('p>', 'li>')}</ul></div>",
     "a table for layout": f"<table><tr><td>{LINKS}<td><h1>Harbour</h1>{BODY}<td>Open daily {LINKS}</table>",
     "all inside a form": f'<form><div class="with-sidebar"><nav>{LINKS}</nav><h1>Harbour</h1>{BODY}</div></form>',
     "unclosed tags": f"<html><head><title>Gazette</title><h1>Harbour</h2><p><b>{FIRST}<br><p>{SECOND}<P>{THIRD}</i>",
