@@ -22,6 +22,7 @@ from tallylake.storage import materialize
 STEM_LENGTHS = (4, 6)
 MIN_TERM_DOCS = 3
 MIN_TERM_Z_SCORE = 3.0
+MIN_TERM_ODDS_RATIO = 2.0
 _SHORT_TEXT_WORDS = 50
 
 
@@ -154,14 +155,19 @@ def _examples(docs: DataFrame, graded: DataFrame, totals: dict[int, int], docs_p
 
 
 def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
-    """The terms whose documents reach some grade most clearly more often than all do, in standard errors."""
+    """The terms whose documents reach some grade most clearly more often than all do, in standard errors.
+
+    In a large sample even the slight leanings of everyday words are significant, so a term must also raise the odds.
+    """
     counts = examples.mapInArrow(_count_terms, "term string, grade long, docs long")
     total, n_docs = sum(sizes.values()), F.sum("docs")
 
     def z_score(grade: int) -> Column:
         share = sum(size for other, size in sizes.items() if other >= grade) / total
-        excess = F.sum(F.when(F.col("grade") >= grade, F.col("docs"))) - n_docs * share
-        return F.try_divide(excess, F.sqrt(n_docs * (1 - (n_docs - 1) / total) * share * (1 - share)))
+        reaching = F.sum(F.when(F.col("grade") >= grade, F.col("docs")))
+        error = F.sqrt(n_docs * (1 - (n_docs - 1) / total) * share * (1 - share))
+        raises_odds = reaching * (1 - share) >= MIN_TERM_ODDS_RATIO * share * (n_docs - reaching)
+        return F.when(raises_odds, F.try_divide(reaching - n_docs * share, error))
 
     scored = counts.groupBy("term").agg(n_docs.alias("n_docs"), F.greatest(*map(z_score, sizes)).alias("z_score"))
     telling = scored.where((F.col("n_docs") >= MIN_TERM_DOCS) & (F.col("z_score") >= MIN_TERM_Z_SCORE))
