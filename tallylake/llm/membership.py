@@ -1,17 +1,20 @@
 """Picking rows by key without shuffling the rows that are not meant.
 
-Texts are heavy and the decisions about them are light. A bitmap of bounded size rules most rows out during the scan,
-and an exact join settles the rest. With very many keys the bitmap fills up, which costs time but changes no result.
+Texts are heavy and the decisions about them are light. A Bloom filter of bounded size rules most rows out during the
+scan, and an exact join settles the rest. Very many keys fill the filter up, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.storage import materialize
 
 KEYS_PER_WORD = 4
+BITS_PER_KEY = 3
 MAX_WORDS = 1 << 20
 
 
@@ -23,26 +26,28 @@ def lookup_array(entries: DataFrame, slots: int, combined: Column) -> Column:
 
 
 def may_be_among(value: Column, keys: DataFrame, at_most: int | None = None) -> Column:
-    """True for every value in the one column of ``keys``, and false for most others. The bitmap is at most 8 MB.
+    """True for every value in the one column of ``keys``, and false for most others. The filter is at most 8 MB.
 
     ``at_most`` is a bound on the number of keys. Without it they are counted.
     """
     words = min((keys.count() if at_most is None else at_most) // KEYS_PER_WORD + 1, MAX_WORDS)
 
-    def word_and_bit(key: Column) -> tuple[Column, Column]:
-        place = F.pmod(F.xxhash64(key.cast(keys.schema[0].dataType)), F.lit(64 * words))
-        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    def word_and_mask(key: Column) -> tuple[Column, Column]:
+        lot = F.xxhash64(key.cast(keys.schema[0].dataType))
+        places = (F.shiftrightunsigned(lot, 58 - 6 * number).bitwiseAND(63) for number in range(BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
+        return F.pmod(lot, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
-    bitmap = lookup_array(keys.select(*word_and_bit(keys[0])).toDF("slot", "bit"), words, F.bit_or("bit"))
-    word, bit = word_and_bit(value)
-    return F.coalesce(F.get(bitmap, word.cast("int")).bitwiseAND(bit) != 0, F.lit(False))
+    bitmap = lookup_array(keys.select(*word_and_mask(keys[0])).toDF("slot", "mask"), words, F.bit_or("mask"))
+    word, mask = word_and_mask(value)
+    return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(mask).eqNullSafe(0)
 
 
 def pick_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents whose id is in ``ids``, once each. ``ids`` is read several times."""
     wanted = ids.select("doc_id")
     likely = docs.select("doc_id", "text").where(may_be_among(F.col("doc_id"), wanted))
-    return likely.dropDuplicates(["doc_id"]).join(wanted.distinct(), "doc_id", "left_semi")
+    return likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -51,5 +56,5 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     affected = materialize(per_id.where(~F.col("kept") | (F.col("rows") > 1)), "affected")
     in_doubt = F.col("doc_id").isNotNull() & may_be_among(F.col("doc_id"), affected.select("doc_id"))
     dropped = affected.where(~F.col("kept")).select("doc_id")
-    cleared = docs.where(in_doubt).dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti")
+    cleared = docs.where(in_doubt).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return docs.where(~in_doubt).unionByName(cleared)
