@@ -51,8 +51,12 @@ def arrow_column(compute: Callable[..., Sequence], data_type: str, *inputs: Colu
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def evaluate(*arrays: pa.Array) -> pa.Array:
-        results = (compute(*(array[rows] for array in arrays)) for rows in bounded_slices(arrays[0]))
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for rows in bounded_slices(arrays[0]):
+                yield pa.array(compute(*(array[rows] for array in arrays)), arrow_type)
+        # Spark keeps the worker for later tasks, and Arrow would let it keep the memory too.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, spark_type)(*inputs)

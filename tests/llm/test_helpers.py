@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tallylake.llm import membership, texts
 from tallylake.llm.prefix_sums import with_total_before
 from tests.llm.support import corpus_frame
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 
-def test_the_bitmap_lets_every_key_through_and_few_others(spark):
+def test_the_filter_lets_every_key_through_and_few_others(spark):
     keys = spark.range(0, 20_000, 20)
     passed = spark.range(20_000).where(membership.may_be_among(F.col("id").cast("int"), keys))
     found = {value for (value,) in rows_of(passed)}
-    assert found >= set(range(0, 20_000, 20)) and len(found) < 1000 + 0.1 * 19_000
+    assert found >= set(range(0, 20_000, 20)) and len(found) < 1000 + 0.02 * 19_000
 
 
-def test_a_full_bitmap_changes_no_result(spark, monkeypatch):
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(membership, "MAX_WORDS", 1)
     docs = corpus_frame(spark, [*[(number, "text") for number in range(600)], (3, "text"), (None, "a"), (None, "b")])
     verdicts = docs.select("doc_id", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(True)).alias("kept"))
@@ -44,3 +44,13 @@ def test_batches_are_cut_by_bytes_and_lose_no_row(monkeypatch):
         ["abcd"],
         ["x" * 50, ""],
     ]
+
+
+def test_a_python_column_is_computed_once_however_often_it_is_used(spark):
+    def measure(batch):
+        return [(len(text), text.upper()) for text in batch.to_pylist()]
+
+    measured = texts.arrow_column(measure, "size long, loud string", "text")
+    rows = corpus_frame(spark, [(1, "ab")]).select(measured.alias("both")).select("both.*")
+    assert rows_of(rows) == [(2, "AB")]
+    assert executed_plan(rows).count("ArrowEvalPython") == 1
