@@ -107,8 +107,8 @@ def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     sources = _with_targets(drawn, recipe)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     sources = sources.withColumns({"epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")})
-    quantile = -F.expm1(-F.col("key") / F.col("typical_key"))
-    ordered = with_total_before(salted_join(drawn, sources, ["origin"]), "origin", quantile, ["key"], F.col("size"))
+    # Whatever the qualities, no more than 1 / e of exponential keys fall into one unit of the logarithmic scale.
+    ordered = with_total_before(salted_join(drawn, sources, ["origin"]), "origin", F.log("key"), ["key"], F.col("size"))
     last_key = F.max(F.when(F.col("before") + F.col("size") / 2 < F.col("rest"), F.col("key")))
     cut = ordered.groupBy("origin", "source_size", "target", "epochs").agg(last_key.alias("last_key"))
     quota = F.struct("epochs", "last_key").alias("quota")
@@ -117,8 +117,7 @@ def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_targets(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit take up what the others cannot."""
-    typical_key = F.exp(F.avg(F.log("key"))).alias("typical_key")
-    sources = drawn.groupBy("origin").agg(F.sum("size").alias("source_size"), typical_key)
+    sources = drawn.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = materialize(_with_weights(sources, recipe.weights), "sources")
     size, weight = F.col("source_size"), F.col("weight")
     limit = size * recipe.max_epochs

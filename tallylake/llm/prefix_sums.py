@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def with_total_before(rows: DataFrame, key: str, place: Column, ties: Sequence[str], amount: Column) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows with the same ``key``, which must not be null.
 
-    Rows are ordered by ``place``, a number spread over 0 to 1, and then by ``ties``. Each group is cut into as many
-    ranges of ``place`` as there are shuffle partitions. A task sorts only its own ranges, and learns the total of
-    the earlier ones from their sums. ``rows`` is read twice.
+    Rows are ordered by ``place``, a number spread over one or a few units, and then by ``ties``. Each unit of a group
+    is cut into as many ranges as there are shuffle partitions. A task sorts only its own ranges, and learns the total
+    of the earlier ones from their sums. ``rows`` is read twice.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumn("_place", place).withColumn("_range", F.floor(F.col("_place") * ranges))
