@@ -85,7 +85,7 @@ def train_toxicity_model(
     examples = materialize(_examples(docs, graded, totals, docs_per_grade), "examples")
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     grades = np.array(list(sizes), np.int64)
-    vocabulary = _telling_terms(examples, sizes, max_terms)
+    vocabulary = _telling_terms(examples, sizes, max_terms) if len(sizes) > 1 else []
     if not vocabulary:
         return _indifferent_model()
     features, example_grades = _collect_features(examples, vocabulary)
