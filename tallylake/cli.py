@@ -44,9 +44,9 @@ SENSOR_STREAMS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that needs only a session and a data folder, by name."""
-    packages = [importlib.import_module(f"tallylake.{name}") for name in JOB_PACKAGES]
+def find_jobs(package_names: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these packages that needs only a session and a data folder, by name."""
+    packages = [importlib.import_module(f"tallylake.{name}") for name in package_names]
     found = [info for package in packages for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
     modules = [importlib.import_module(info.name) for info in found]
     return {
@@ -56,6 +56,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+        and function.__annotations__.get("return") == "DataFrame"
     }
 
 
@@ -67,13 +68,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return arguments.command(arguments) or 0
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for name, job in find_jobs(arguments.package).items():
         print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = find_jobs().get(arguments.job)
+    job = find_jobs(arguments.package).get(arguments.job)
     if job is None:
         raise SystemExit(f"There is no job {arguments.job!r}; the command 'jobs' lists them.")
     defaults = {name: value for name, value in (job.__kwdefaults__ or {}).items() if value is not None}
@@ -189,7 +190,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    session, data, warehouse, stream, landing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    jobs, session, data, warehouse, stream, landing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    jobs.add_argument("--package", nargs=1, default=JOB_PACKAGES, help="take the jobs of this subpackage only")
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
     session.add_argument("--conf", help="a Spark setting", **assignments)
     data.add_argument("--data", required=True, help="folder with the raw tables")
@@ -207,9 +209,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    command("jobs", _list_jobs, "list the jobs that 'run' knows")
+    command("jobs", _list_jobs, "list the jobs that 'run' knows", jobs)
 
-    run = command("run", _run_job, "run one job on a data folder", session, data)
+    run = command("run", _run_job, "run one job on a data folder", jobs, session, data)
     run.add_argument("job")
     run.add_argument("--set", help="a parameter of the job", **assignments)
     run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing its start")

@@ -136,6 +136,7 @@ class DispatchMatch(BatchJob):
             .where(delay.between(0, self._within_seconds * MICROS_PER_SECOND))
             .withColumn("delay_seconds", seconds_between(F.col("order_date"), F.col("log_time")))
             .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+            .repartition(self.spark.sparkContext.defaultParallelism, "order_id", "log_id", "log_time", "first")
             .withColumn("copy", F.explode(F.sequence("first", F.least(copies, F.col("first") + _COPIES_AT_ONCE - 1))))
             .select(*self.MATCH_COLUMNS)
         )
