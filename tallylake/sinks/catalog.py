@@ -142,14 +142,15 @@ class Table:
         """
         part = unique_name("load")
         rows.write.parquet(f"{self.folder}/{part}")
+        self.attach(rows, f"{self.folder}/{part}", load or part)
+
+    def attach(self, rows: DataFrame, folder: str, load: str) -> None:
+        """Add ``rows`` that are already written to ``folder``, unless the table has a load of that name."""
         if not self.exists():
             layout = f"PARTITIONED BY ({_LOAD_COLUMN}) LOCATION {sql_text(self.folder)}"
-            create_table_like(rows.withColumn(_LOAD_COLUMN, F.lit(part)), self.name, layout)
-        self.spark.sql(
-            f"ALTER TABLE {sql_name(self.name)} "
-            f"ADD IF NOT EXISTS PARTITION ({_LOAD_COLUMN} = {sql_text(load or part)}) "
-            f"LOCATION {sql_text(f'{self.folder}/{part}')}"
-        )
+            create_table_like(rows.withColumn(_LOAD_COLUMN, F.lit(load)), self.name, layout)
+        partition = f"PARTITION ({_LOAD_COLUMN} = {sql_text(load)}) LOCATION {sql_text(folder)}"
+        self.spark.sql(f"ALTER TABLE {sql_name(self.name)} ADD IF NOT EXISTS {partition}")
 
     def loads(self) -> set[str]:
         """The names of the loads that have been appended."""
