@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -41,13 +42,21 @@ def uniform_hash(*columns: Column | str, seed: int = 0) -> Column:
 
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of a few megabytes, so that working memory follows the longest text and not the batch."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    cuts = (np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
 def arrow_column(compute: Callable[..., Sequence], data_type: str, *inputs: Column | str) -> Column:
-    """A column that ``compute`` makes from Arrow arrays of the inputs, the first of which holds text or bytes."""
+    """A column that ``compute`` makes from Arrow arrays of the inputs, the first of which holds text or bytes.
+
+    Spark's default batches of ten thousand texts take hundreds of megabytes outside an executor's heap. Unless the
+    session has a limit of its own for their bytes, it is given one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -56,7 +65,6 @@ def arrow_column(compute: Callable[..., Sequence], data_type: str, *inputs: Colu
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in bounded_slices(arrays[0]):
                 yield pa.array(compute(*(array[rows] for array in arrays)), arrow_type)
-        # Spark keeps the worker for later tasks, and Arrow would let it keep the memory too.
-        pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, spark_type)(*inputs)

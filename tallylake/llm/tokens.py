@@ -8,6 +8,7 @@ import struct
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -16,7 +17,8 @@ from tokenizers import Tokenizer
 from tallylake.llm.texts import WHITE_SPACE, arrow_column
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+_FADING = 0.98
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,52 +48,61 @@ class Encoder:
 
     def __init__(self, vocabulary_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(vocabulary_file)
-        self._words = _WordIds(self._tokenizer)
+        self._model = self._tokenizer.model
+        # Arrays take a fifth of the memory of a dict, and this outlives the task.
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        words = ["It's", "12", "straße", *added, *(f"Untokenizable{mark}" for mark in string.punctuation)]
+        words = ["It's", "12", "Straße", *added, *(f"Untokenizable{mark}" for mark in string.punctuation)]
         probe = "".join(gap + gap.join(words) + gap for gap in WHITE_SPACE)
-        self.by_word = self._encode_by_word(pa.array([probe])).to_pylist() == [_encode(self._tokenizer, probe)]
+        self.by_word = self._encode_by_word(pa.array([probe])).to_pylist() == [self._encode_text(probe)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self.by_word:
-            return self._encode_by_word(texts)
-        return pa.array([_encode(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+            return self._encode_by_word(texts.cast(pa.string()))
+        return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        # The words learned last make room: frequent ones tend to have been met early.
-        for _ in range(len(self._words) - REMEMBERED_WORDS):
-            self._words.popitem()
-        words = pc.ascii_split_whitespace(texts)
-        distinct = pc.dictionary_encode(words.flatten())
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._words.__getitem__, spellings)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
-
-
-class _WordIds(dict[str, bytes]):
-    """The packed ids of words, worked out at their first use and from a plainer form of the word if there is one."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._model = tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(string.punctuation)
-        if letters != word and letters.isalpha() and letters[-1].isascii():
-            ids = self[letters] + self[word[len(letters) :]]
-        elif not (word.isascii() and word.isalpha()):
-            ids = _encode(self._tokenizer, word)
-        elif not word.islower():
-            ids = self[word.lower()]
-        else:
-            ids = pack_ids([token.id for token in self._model.tokenize(word)])
-        self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+        chunks = pc.ascii_split_whitespace(texts)
+        distinct = pc.dictionary_encode(chunks.flatten())
+        count = len(distinct.dictionary)
+        parts = self._recall(pa.concat_arrays(_words_and_marks(distinct.dictionary)))
+        ids = pc.binary_join_element_wise(parts[:count], parts[count:], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, ids.take(distinct.indices)), b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. New ones are encoded, and those used most of late are remembered."""
+        wanted = pc.dictionary_encode(words)
+        places = pc.index_in(self._words, wanted.dictionary)
+        sources = np.full(len(wanted.dictionary), -1)
+        sources[places.drop_null()] = np.flatnonzero(places.is_valid())
+        fresh = wanted.dictionary.filter(sources < 0)
+        sources[sources < 0] = len(self._words) + np.arange(len(fresh))
+        fresh_ids = pa.array(map(self._encode_word, fresh.to_numpy(zero_copy_only=False)), pa.binary())
+        ids, picked = pa.concat_arrays([self._ids, fresh_ids]), sources[wanted.indices]
+
+        uses = _FADING * np.pad(self._uses, (0, len(fresh))) + np.bincount(picked, minlength=len(ids))
+        kept = uses > (np.partition(uses, -REMEMBERED_WORDS)[-REMEMBERED_WORDS] if len(uses) > REMEMBERED_WORDS else -1)
+        self._words, self._ids = pa.concat_arrays([self._words, fresh]).filter(kept), ids.filter(kept)
+        self._uses = uses[kept]
+        return ids.take(picked)
+
+    def _encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return pack_ids([token.id for token in self._model.tokenize(word)])
+        return self._encode_text(word)
+
+    def _encode_text(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _words_and_marks(chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Part letters, with A to Z in lower case, from the punctuation after them. Any other chunk stays in one piece."""
+    letters = pc.ascii_rtrim(chunks, string.punctuation)
+    is_word = pc.and_(pc.utf8_is_alpha(letters), pc.ascii_is_alpha(pc.utf8_slice_codeunits(letters, -1)))
+    marked = pc.if_else(pc.and_(is_word, pc.not_equal(letters, chunks)), chunks, None)
+    marks = pc.replace_substring_regex(marked, ".*[A-Za-z]", "", max_replacements=1)
+    return pc.if_else(is_word, pc.ascii_lower(letters), chunks), marks.fill_null("")
 
 
 @cache

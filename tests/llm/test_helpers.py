@@ -40,9 +40,9 @@ def test_batches_are_cut_by_bytes_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(texts, "SLICE_BYTES", 10)
     batch = pa.array(["abcd", None, "abcd", "abcd", "x" * 50, ""])
     assert [batch[part].to_pylist() for part in texts.bounded_slices(batch)] == [
-        ["abcd", None, "abcd"],
-        ["abcd"],
-        ["x" * 50, ""],
+        ["abcd", None, "abcd", "abcd"],
+        ["x" * 50],
+        [""],
     ]
 
 
@@ -54,3 +54,13 @@ def test_a_python_column_is_computed_once_however_often_it_is_used(spark):
     rows = corpus_frame(spark, [(1, "ab")]).select(measured.alias("both")).select("both.*")
     assert rows_of(rows) == [(2, "AB")]
     assert executed_plan(rows).count("ArrowEvalPython") == 1
+
+
+def test_spark_sends_python_a_few_megabytes_at_a_time(spark):
+    def batch_bytes(batch: pa.Array) -> pa.Array:
+        return pa.repeat(batch.nbytes, len(batch))
+
+    texts.arrow_column(list, "string", "text")
+    long_texts = spark.range(100_000, 100_200, numPartitions=1).selectExpr("repeat('x', int(id)) AS text")
+    largest = long_texts.select(F.max(F.arrow_udf(batch_bytes, "long")("text"))).first()[0]
+    assert largest < 1.1 * texts.SLICE_BYTES

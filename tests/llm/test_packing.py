@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
+from tallylake.llm import tokens
 from tallylake.llm.packing import VOCABULARY, assemble_sequences, cut_pieces, packed_pieces, place_pieces
 from tallylake.llm.packing_plan import plan_layouts, solve_repeats
 from tallylake.llm.tokens import Encoder, pack_ids, tokenizer_file
-from tests.llm.support import corpus_frame, stored_rows
+from tests.llm.support import corpus_frame, invented_words, stored_rows
 from tests.support import frame, rows_of
 
 
@@ -98,3 +99,12 @@ def test_least_squares_rebuilds_a_histogram_that_can_be_packed_exactly(chance):
     rebuilt = np.bincount(combinations.ravel(), np.repeat(repeats, 3), 513)
     assert (repeats > 0).all() and (combinations.sum(axis=1) == 512).all()
     assert sum(abs(rebuilt[length] - count) for length, count in histogram.items()) < 0.002 * histogram.total()
+
+
+def test_forgetting_words_changes_no_id_and_spares_the_frequent_ones(monkeypatch, chance, ids_of):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    encoder = Encoder(tokenizer_file(VOCABULARY))
+    for _ in range(5):
+        text = " often ".join(invented_words(chance, 40))
+        assert encoder.encode(pa.array([text])).to_pylist() == [pack_ids(ids_of(text)[:-1])]
+        assert len(encoder._words) <= 50 and "often" in encoder._words.to_pylist()
