@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from tallylake.llm.texts import WHITE_SPACE, arrow_column
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
-_FADING = 0.98
+REMEMBERED_WORDS = 300_000
+_FADING = 0.99
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
