@@ -15,15 +15,15 @@ from tallylake.llm.membership import pick_texts
 from tallylake.llm.ordinal_regression import SparseRows, chances_to_exceed, fit_ordinal
 from tallylake.llm.shingles import lowest_shingle
 from tallylake.llm.tables import read_corpus
+from tallylake.llm.term_features import TermUses
 from tallylake.llm.texts import arrow_column, bounded_slices, text_or_empty, uniform_hash
 from tallylake.operators.frames import all_present
 from tallylake.storage import materialize
 
-STEM_LENGTHS = (4, 6)
+PASSAGE_WORDS = 400
 MIN_TERM_DOCS = 3
 MIN_TERM_Z_SCORE = 3.0
 MIN_TERM_ODDS_RATIO = 2.0
-_SHORT_TEXT_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -35,38 +35,21 @@ class ToxicityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
-    def judge(self, texts: pa.Array) -> list[tuple[float, int]]:
-        """Each text's expected grade and its median grade."""
-        features, _ = term_features(texts, self.terms)
-        exceeds = chances_to_exceed(features.times(self.weights), self.thresholds)
+    def judge(self, texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> list[tuple[float, int]]:
+        """Each text's expected grade and its median grade.
+
+        A text is at least as bad as its worst passage, so no amount of harmless text can hide an outburst.
+        """
+        uses = TermUses.find(texts, self.terms)
+        scores = uses.by_text().times(self.weights)
+        passages, owners = uses.by_passage(passage_words)
+        np.maximum.at(scores, owners, passages.times(self.weights))
+        exceeds = chances_to_exceed(scores, self.thresholds)
         exceeds[pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy() == 0] = 0
         expected = self.grades[0] + exceeds @ np.diff(self.grades)
         return list(zip(expected.tolist(), self.grades[(exceeds >= 0.5).sum(axis=1)].tolist()))
 
 
-def term_features(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[SparseRows, pa.Array]:
-    """A row for each text and a column for each term of ``vocabulary``, or else of the texts; and those terms.
-
-    Terms are lower-cased words and their stems, which end in a hyphen. A value grows with the root of the term's count
-    and shrinks only slowly with the text's length, so that abuse still shows in a long text and a stray word does not.
-    """
-    chunks = pc.ascii_split_whitespace(texts)
-    spellings = pc.dictionary_encode(pc.list_flatten(chunks))
-    spelled, terms = _terms_of(spellings.dictionary)
-    names = terms.unique() if vocabulary is None else pa.array(vocabulary, terms.type)
-    meanings = pa.table({"spelling": spelled, "column": pc.index_in(terms, names)}).drop_null()
-
-    matters = np.zeros(len(spellings.dictionary), bool)
-    matters[meanings["spelling"].to_numpy()] = True
-    uses = pa.table({"row": pc.list_parent_indices(chunks), "spelling": spellings.indices})
-    uses = uses.filter(matters[spellings.indices.to_numpy()])
-    found = uses.join(meanings, "spelling", join_type="inner", use_threads=False)
-    cells, counts = np.unique(found["row"].to_numpy() * len(names) + found["column"].to_numpy(), return_counts=True)
-    rows, columns = np.divmod(cells, max(len(names), 1))
-    dilution = (1 + pc.list_value_length(chunks).to_numpy() / _SHORT_TEXT_WORDS) ** 0.25
-    return SparseRows(rows, columns, np.sqrt(counts) / dilution[rows], (len(texts), len(names))), names
-
-
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, docs_per_grade: int = 8_000, max_terms: int = 2_000
 ) -> ToxicityModel:
@@ -130,19 +113,6 @@ def _indifferent_model() -> ToxicityModel:
     return ToxicityModel([], np.zeros(0), np.zeros(0), np.zeros(1, np.int64))
 
 
-def _terms_of(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Every word and stem in the spellings, each with the number of its spelling."""
-    split = pc.split_pattern_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+")
-    owners, words = pc.list_parent_indices(split).cast(pa.int32()), pc.list_flatten(split)
-    lengths = pc.utf8_length(words).to_numpy()
-    all_owners, terms = [owners.filter(lengths > 0)], [words.filter(lengths > 0)]
-    for stem in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.filter(lengths >= stem), 0, stem)
-        all_owners.append(owners.filter(lengths >= stem))
-        terms.append(pc.utf8_rpad(stems, stem + 1, "-"))
-    return pa.concat_arrays(all_owners), pa.concat_arrays(terms)
-
-
 def _examples(docs: DataFrame, graded: DataFrame, totals: dict[int, int], docs_per_grade: int) -> DataFrame:
     """Sampled texts with their grades. Near copies count once, or all words of a much-copied insult would look bad."""
     chance = F.when(F.lit(False), 0.0)
@@ -177,14 +147,14 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
         for grade in examples["grade"].unique().to_pylist():
-            features, terms = term_features(examples["text"].filter(pc.equal(examples["grade"], grade)))
-            n_docs = np.bincount(features.columns, minlength=len(terms))
-            yield pa.record_batch({"term": terms, "grade": np.full(len(terms), grade), "docs": n_docs})
+            uses = TermUses.find(examples["text"].filter(pc.equal(examples["grade"], grade)))
+            n_docs = np.bincount(uses.by_text().columns, minlength=len(uses.terms))
+            yield pa.record_batch({"term": uses.terms, "grade": np.full(len(n_docs), grade), "docs": n_docs})
 
 
 def _collect_features(examples: DataFrame, vocabulary: list[str]) -> tuple[SparseRows, np.ndarray]:
     def encode(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        features, _ = term_features(texts, vocabulary)
+        features = TermUses.find(texts, vocabulary).by_text()
         cuts = np.searchsorted(features.rows, np.arange(1, len(texts)))
         return list(zip(np.split(features.columns, cuts), np.split(features.values, cuts)))
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm.ordinal_regression import SparseRows, fit_ordinal
 from tallylake.llm.tables import read_corpus
-from tallylake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from tallylake.llm.toxicity import PASSAGE_WORDS, ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import corpus_frame, invented_words
 from tests.support import data_folder, frame, rows_of
 
@@ -55,6 +56,16 @@ def test_severity_rises_with_the_grade_and_odd_rows_are_handled(spark, chance):
     assert score_toxicity(corpus_frame(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize("place", [0, PASSAGE_WORDS // 2 - 1, PASSAGE_WORDS - 1, 100_000])
+def test_an_outburst_is_found_anywhere_in_a_long_text_and_stray_words_are_not_one(place):
+    model = ToxicityModel(["blorp", "snarf"], np.array([8.0, 8.0]), np.array([8.0]), np.array([0, 1]))
+    calm = ["calm"] * 100_000
+    outburst = " ".join([*calm[:place], "blorp", "snarf", *calm[place:]])
+    far_apart = " ".join(["blorp", *calm, "snarf"])
+    texts = pa.array(["not judged", "", far_apart, outburst, far_apart, "blorp snarf"])[1:]
+    assert [grade for _, grade in model.judge(texts)] == [0, 0, 1, 0, 1]
+
+
 @pytest.mark.parametrize("grades", [[], [(1, 1)], [(1, 1), (2, 0)]], ids=["no labels", "one grade", "no evidence"])
 def test_with_nothing_to_learn_from_no_document_is_rejected(spark, grades):
     docs = corpus_frame(spark, [(1, "blorp"), (2, None)])
