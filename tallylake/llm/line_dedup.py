@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.membership import may_be_among
@@ -14,12 +16,15 @@ from tallylake.storage import materialize
 _DOCUMENT = ["owner", "version"]
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_frequent_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, carry: Sequence[Column | str] = ()
+) -> DataFrame:
     """For each row: ``doc_id``, its ``n_lines``, the ``n_dropped`` of them, and the ``text`` of the others.
 
     Lines are compared without the white space at their ends and with A to Z in lower case. One of at least
     ``min_chars`` characters that occurs in at least ``min_docs`` documents is dropped wherever it stands. Only
-    hashes and positions of lines are shuffled, and the texts that lose a line.
+    hashes and positions of lines are shuffled, and the texts that lose a line. ``carry`` passes columns of ``docs`` on,
+    which spares the shuffle of joining them back.
 
     A null or empty text is one empty line. Repeated rows count as one document, and each of them is returned. Rows
     without an id are told apart by their text.
@@ -29,6 +34,7 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
         F.coalesce("doc_id", F.lit(0)).alias("owner"),
         F.xxhash64("doc_id", "text").alias("version"),
         F.split(text_or_empty(), "\n").alias("lines"),
+        F.struct(*carry).alias("carried"),
     )
     doomed = materialize(_frequent_positions(rows, min_docs, min_chars), "frequent_positions")
     touched = may_be_among(F.col("owner"), doomed.select("owner"))
@@ -42,6 +48,7 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
         F.size("lines").cast("long").alias("n_lines"),
         F.size(dropped).cast("long").alias("n_dropped"),
         F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n").alias("text"),
+        "carried.*",
     )
 
 

@@ -38,5 +38,15 @@ def test_documents_count_once_however_often_a_line_or_a_row_repeats(spark):
     ]
 
 
+def test_carried_columns_stay_with_their_rows_whatever_they_are_called(spark):
+    docs = corpus_frame(spark, [(1, "menu\none", "en"), (2, "two\nmenu", None), (3, "three", "fr")])
+    cleaned = drop_frequent_lines(docs, min_docs=2, carry=["lang", "positions"])
+    assert rows_of(cleaned.select("doc_id", "text", "lang", "positions")) == [
+        (1, "one", "en", "extra"),
+        (2, "two", None, "extra"),
+        (3, "three", "fr", "extra"),
+    ]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_frequent_lines(corpus_frame(spark, [])).count() == 0
