@@ -8,6 +8,7 @@ cannot be split, so ``hot_keys`` finds the keys that have to take another route.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,27 @@ _MIN_SIGHTINGS = 50
 _MAX_SALTED_KEYS = 1000
 
 
+class KeySample:
+    """A share of a table's key columns, from which several joins of that table can pick their hot keys.
+
+    The table is scanned once, when the first join asks, and not at all if every join is small enough to broadcast.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str) -> None:
+        self._keys = table.select(*keys)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored sample."""
+        return materialize(_sample(self._keys), "key_sample")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    left_like: DataFrame | None = None,
+    left_like: DataFrame | KeySample | None = None,
     right_repeats: bool = False,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner and left joins, with each hot key spread over all tasks.
@@ -38,8 +54,8 @@ def salted_join(
     which tells even identical rows apart and is the same when a task is run again. Their partners on the other side
     are copied to every salt. All other rows, and joins with a table small enough to broadcast, are left as they are.
 
-    ``left_like`` is a cheaper table to count instead of ``left``, such as its input before an earlier join.
-    ``right_repeats`` looks for hot keys on the right as well, which only an inner join allows.
+    ``left_like`` is a cheaper table to count instead of ``left``, such as its input before an earlier join, or a
+    ``KeySample`` of one. ``right_repeats`` looks for hot keys on the right as well, which only an inner join allows.
     """
     if how not in (("inner",) if right_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"This {how} join cannot be salted")
@@ -108,9 +124,13 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _crowded_values(rows: DataFrame, value: Column, tasks: int) -> set[int]:
+def _sample(rows: DataFrame | KeySample) -> DataFrame:
+    return rows.rows if isinstance(rows, KeySample) else rows.sample(_SCOUTED_SHARE, seed=0)
+
+
+def _crowded_values(rows: DataFrame | KeySample, value: Column, tasks: int) -> set[int]:
     """The values that alone would fill half of a task's fair share of the rows."""
-    counts = rows.select(value.alias("value")).sample(_SCOUTED_SHARE, seed=0).rollup("value").count()
+    counts = _sample(rows).select(value.alias("value")).rollup("value").count()
     frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
     sightings = dict(frequent.take(_MAX_SALTED_KEYS + 1))
     total = sightings.pop(None, 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import average_amount, gross_amount
 from tallylake.functions.times import DAY, utc, utc_date
-from tallylake.operators.skew import per_key, salted_join
+from tallylake.operators.skew import KeySample, per_key, salted_join
 from tallylake.retail.staging import stg_categories, stg_order_items, stg_orders, stg_products
 from tallylake.sinks.catalog import Table, Warehouse
 from tallylake.storage import materialize
@@ -58,8 +58,9 @@ def order_details(tables: SalesTables, item_key: str = "order_id", loaded_at: da
     Products meet their categories first, so the lines are shuffled at most twice.
     """
     lines = tables.items.select(F.col(item_key).alias("order_id"), "product_id", "unit_price", "quantity")
-    ordered = salted_join(lines, tables.orders, ["order_id"], right_repeats=True)
-    return salted_join(ordered, tables.catalogue(), ["product_id"], left_like=lines, right_repeats=True).select(
+    keys = KeySample(lines, "order_id", "product_id")
+    ordered = salted_join(lines, tables.orders, ["order_id"], left_like=keys, right_repeats=True)
+    return salted_join(ordered, tables.catalogue(), ["product_id"], left_like=keys, right_repeats=True).select(
         "order_id",
         "order_date",
         "customer_id",
@@ -94,7 +95,9 @@ def sold_lines(items: DataFrame, orders: DataFrame, products: DataFrame, item_ke
     lines = items.withColumn("order_id", F.col(item_key))
     copies = F.col("order_copies") * F.col("product_copies")
     units = copies * F.col("quantity")
-    sold = salted_join(salted_join(lines, orders, ["order_id"]), products, ["product_id"], left_like=lines)
+    keys = KeySample(lines, "order_id", "product_id")
+    ordered = salted_join(lines, orders, ["order_id"], left_like=keys)
+    sold = salted_join(ordered, products, ["product_id"], left_like=keys)
     return sold.withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
 
 

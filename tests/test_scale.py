@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import utc
 from tallylake.operators.incremental import incremental_merge, split_untouched, upsert_versions
 from tallylake.operators.quality import source_freshness
-from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, per_key, salted_join
+from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, KeySample, per_key, salted_join
 from tallylake.retail import crosscheck_sql as retail_sql
 from tallylake.retail.inventory import stock_at_order_time
 from tallylake.retail.reports import top_products_per_category
@@ -66,6 +66,25 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_identical_ones(spark, how
         assert busiest_task_share(salted) < min(0.15, busiest_task_share(plain) / 2)
 
 
+def test_one_scan_finds_the_hot_keys_of_two_joins(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    lines = spark.range(60_000).selectExpr("IF(id % 3 = 0, 1, id) AS a", "IF(id % 3 = 1, 2, id) AS b")
+    lines = lines.mapInArrow(counting, lines.schema)
+    keys, joined = KeySample(lines, "a", "b"), lines
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for key in ("a", "b"):
+            joined = salted_join(joined, spark.range(60_000).toDF(key), [key], left_like=keys)
+        assert scanned.value == 60_000
+        assert len(set(re.findall(r"_salt_[0-9a-f]{12}", executed_plan(joined)))) == 2
+        assert joined.count() == 60_000
+
+
 def test_salting_handles_hot_keys_on_both_sides(spark):
     left, right = keys_with_copies(spark, 1), keys_with_copies(spark, 2)
     with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
