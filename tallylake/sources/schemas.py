@@ -143,7 +143,26 @@ FEED_TABLES = {
     },
 }
 
-TABLES = {**RETAIL_TABLES, **FEED_TABLES}
+PAYMENT_TABLES = {
+    "account_transactions": {
+        "transaction_id": "bigint",
+        "customer_id": "bigint",
+        "transacted_at": "timestamp",
+        "product_purchased": "string",
+        "amount": "decimal(18,2)",
+        "payment_method": "string",
+        "transaction_status": "string",
+        "transaction_type": "string",
+    },
+    "transaction_disputes": {
+        "dispute_id": "bigint",
+        "transaction_id": "bigint",
+        "reported_at": "timestamp",
+        "reason": "string",
+    },
+}
+
+TABLES = {**RETAIL_TABLES, **FEED_TABLES, **PAYMENT_TABLES}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -69,3 +69,35 @@ SELECT dt_month, expired, count(*) AS rows_before, count(*) FILTER (NOT expired)
        sum(amount) FILTER (NOT expired) AS total_amount
 FROM (SELECT *, coalesce(dt_month < '2024-07', false) AS expired FROM ({LOADED})) GROUP BY dt_month, expired
 """
+
+_COMPLETED_CHARGES = """
+SELECT * REPLACE (trim(product_purchased, ' ') AS product_purchased, lower(trim(payment_method, ' ')) AS payment_method)
+FROM account_transactions WHERE amount > 0 AND lower(trim(transaction_status, ' ')) = 'completed'
+"""
+
+DOUBLE_CHARGES = f"""
+WITH marked AS (
+    SELECT *, epoch_us(transacted_at) - lag(epoch_us(transacted_at)) OVER (
+        PARTITION BY customer_id, product_purchased, amount ORDER BY transacted_at) > 600000000 AS opens
+    FROM ({_COMPLETED_CHARGES}) WHERE customer_id IS NOT NULL AND transacted_at IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (
+        PARTITION BY customer_id, product_purchased, amount ORDER BY transacted_at) AS run
+    FROM marked
+)
+SELECT customer_id, product_purchased, amount, min(transacted_at) AS first_at, max(transacted_at) AS last_at,
+       count(*) AS charges, ((count(*) - 1) * amount)::DECIMAL(38,2) AS overcharged
+FROM numbered GROUP BY customer_id, product_purchased, amount, run HAVING count(*) > 1
+"""
+
+DISPUTE_RATES = f"""
+SELECT strftime(transacted_at, '%Y-%m') AS "month", payment_method, count(*) AS charges,
+       count(*) FILTER (is_disputed) AS disputed, count(*) FILTER (is_fraud) AS called_fraud,
+       coalesce(sum(amount) FILTER (is_disputed), 0)::DECIMAL(38,2) AS disputed_amount,
+       count(*) FILTER (is_disputed) / count(*) AS dispute_rate
+FROM (
+    SELECT *, transaction_id IN (SELECT transaction_id FROM transaction_disputes) AS is_disputed,
+           transaction_id IN (SELECT transaction_id FROM transaction_disputes WHERE reason = 'fraud') AS is_fraud
+    FROM ({_COMPLETED_CHARGES})
+) GROUP BY ALL
+"""

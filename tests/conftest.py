@@ -16,6 +16,8 @@ ALWAYS_FILLED = {
     "sensor_messages": {"msg_offset", "msg_partition", "broker_time"},
     "api_responses": {"call_id", "request_id", "endpoint", "url", "called_at"},
     "client_intake": {"run_time", "record_no"},
+    "account_transactions": {"transaction_id"},
+    "transaction_disputes": {"dispute_id"},
 }
 HOT_COLUMNS = {
     "raw_orders": "customer_id",
@@ -27,6 +29,8 @@ HOT_COLUMNS = {
     "api_responses": "url",
     "sensor_messages": "payload",
     "client_intake": "email",
+    "account_transactions": "customer_id",
+    "transaction_disputes": "transaction_id",
 }
 
 
