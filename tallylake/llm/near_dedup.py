@@ -38,8 +38,9 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFram
     signatures = materialize(distinct.join(members.select("doc_id").distinct(), "doc_id").drop("set_hash"), "suspects")
     texts = materialize(pick_texts(docs, signatures), "suspect_texts")
     pairs = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot")
-    verified = _passing(pairs.distinct(), pairs, signatures, minhash.signatures_agree)
-    confirmed = _passing(verified, pairs, texts, minhash.texts_match)
+    # Stored, so that no task runs both tests: each would take a Python worker of its own, and workers stay alive.
+    verified = materialize(_passing(pairs.distinct(), pairs, signatures, minhash.signatures_agree), "verified")
+    confirmed = _passing(verified, verified, texts, minhash.texts_match)
     components = connected_components(confirmed.toDF("node", "other"))
 
     labelled = _relabel(distinct.select("set_hash", F.col("doc_id").alias("component")), components)
