@@ -7,6 +7,7 @@ and products are never paired with each other, so an account that has bought eve
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,15 @@ _PLACES_PER_TASK = 10_000
 # Votes are summed as whole numbers, so that their order cannot matter; the lowest bits are left to break ties.
 _VOTE_UNITS, _TIE_BREAKERS = 1000, 2**20
 
+# Spark picks a side to broadcast by the size of its files. Tables of ids and counts take many times that in memory,
+# and the rows that an explode adds are not counted at all, so every join here is kept to a shuffle.
+_shuffled_join = partial(salted_join, may_broadcast=False)
+
 
 def purchase_history(orders: DataFrame, items: DataFrame) -> DataFrame:
     """On how many ``lines`` of completed orders each ``customer_id`` bought each ``product_id``."""
     buyers = purchases(orders).select("order_id", "customer_id").distinct()
-    lines = salted_join(items.where(F.col("product_id").isNotNull()), buyers, ["order_id"], right_repeats=True)
+    lines = _shuffled_join(items.where(F.col("product_id").isNotNull()), buyers, ["order_id"], right_repeats=True)
     return lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
 
 
@@ -38,13 +43,13 @@ def taste_communities(history: DataFrame, popularity: DataFrame) -> DataFrame:
     A customer starts out named after the product that sets them apart most. Then products take the label of most of
     their buyers, and customers that of most of their products, where widely bought products count for little.
     """
-    edges = materialize(salted_join(history, popularity, ["product_id"]), "purchase_graph")
+    edges = materialize(_shuffled_join(history, popularity, ["product_id"]), "purchase_graph")
     most_buyers = popularity.select(F.max("buyers")).scalar()
     distinction = F.col("lines") * F.log1p(most_buyers / F.col("buyers"))
     customers = _winners(edges.withColumn("community", F.col("product_id")), "customer_id", _as_votes(distinction))
     for _ in range(PROPAGATION_STEPS):
-        products = _vote(salted_join(edges, customers, ["customer_id"]), "product_id", F.lit(1))
-        ballots = salted_join(edges, products, ["product_id"])
+        products = _vote(_shuffled_join(edges, customers, ["customer_id"]), "product_id", F.lit(1))
+        ballots = _shuffled_join(edges, products, ["product_id"])
         customers = _vote(ballots, "customer_id", F.sqrt(F.col("lines") / F.col("buyers")))
     return customers
 
@@ -56,21 +61,22 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """
     history = materialize(history, "purchase_history")
     popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")), "popularity")
-    history = materialize(salted_join(history, taste_communities(history, popularity), ["customer_id"]), "communities")
+    communities = taste_communities(history, popularity)
+    history = materialize(_shuffled_join(history, communities, ["customer_id"]), "communities")
 
     members = per_key(history, ["community", "product_id"], F.count("*").alias("members"))
     best_first = [F.desc("members"), F.desc("buyers"), "product_id"]
-    charts = with_row_number(members.join(popularity, "product_id"), ["community"], best_first, "place")
+    charts = with_row_number(members.join(popularity.hint("merge"), "product_id"), ["community"], best_first, "place")
     overall_chart = with_row_number(popularity.withColumn("members", F.lit(0)), ["members"], best_first, "place")
 
     # A customer's own products can take no more places than there are of them, so this depth always leaves enough.
     readers = history.groupBy("customer_id", "community").agg((F.count("*") + count).alias("depth"))
     readers = materialize(readers, "readers")
     lengths = per_key(members, ["community"], F.count("*").alias("length"))
-    underserved = salted_join(readers, lengths, ["community"]).where(F.col("length") < F.col("depth"))
+    underserved = _shuffled_join(readers, lengths, ["community"]).where(F.col("length") < F.col("depth"))
     candidates = [
-        salted_join(_down_to_depth(readers), charts, ["community", "place"]),
-        salted_join(_down_to_depth(underserved), overall_chart, ["place"]),
+        _shuffled_join(_down_to_depth(readers), charts, ["community", "place"]),
+        _shuffled_join(_down_to_depth(underserved), overall_chart, ["place"]),
     ]
     unbought = (
         union_all([*candidates, history])

@@ -46,6 +46,7 @@ def salted_join(
     how: str = "inner",
     left_like: DataFrame | KeySample | None = None,
     right_repeats: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner and left joins, with each hot key spread over all tasks.
 
@@ -56,11 +57,14 @@ def salted_join(
 
     ``left_like`` is a cheaper table to count instead of ``left``, such as its input before an earlier join, or a
     ``KeySample`` of one. ``right_repeats`` looks for hot keys on the right as well, which only an inner join allows.
+    Without ``may_broadcast``, both sides are shuffled however small they look, so neither is gathered in one place.
     """
     if how not in (("inner",) if right_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"This {how} join cannot be salted")
     keys = list(keys)
-    if is_small(right):
+    if not may_broadcast:
+        right = right.hint("merge")
+    elif is_small(right):
         return left.join(right, keys, how)
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])

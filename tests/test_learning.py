@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -16,8 +17,9 @@ from tallylake.learning import anomalies, cancellations, customers, forecast, ra
 from tallylake.retail.crosscheck_sql import CUSTOMER_PRODUCTS, PURCHASES, RFM_SCORES, SOLD_LINES, STAGED_ORDERS
 from tallylake.retail.staging import stg_orders, stg_reviews
 from tallylake.sources.schemas import TABLES
+from tallylake.storage import materialize
 from tallylake.transactions.crosscheck_sql import RECORDS
-from tests.support import assert_same_rows, data_folder, frame, rows_of, run_sql
+from tests.support import assert_same_rows, data_folder, executed_plan, frame, rows_of, run_sql
 
 NEW_YEAR, APRIL = utc(2025, 1, 1), utc(2025, 4, 1)
 
@@ -158,6 +160,18 @@ def test_a_customer_is_offered_whatever_is_left(spark):
     assert rows_of(offers) == [(2, 1, 29), (2, 2, 28), *[(3, product + 1, product) for product in range(10)]]
 
 
+def test_recommendations_broadcast_no_table_of_orders_customers_or_products(spark, small_data, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(recommendations, "materialize", recording)
+    plans.append(executed_plan(recommendations.product_recommendations(spark, small_data)))
+    assert not re.findall(r"BroadcastHashJoin .*\b(order_id|customer_id|product_id|place)#", "\n".join(plans))
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, data, record_property):
     start, units = date(2025, 5, 1), Counter()
     for line in run_sql(SOLD_LINES, data).select(["category_id", "sales_date", "quantity"]).to_pylist():

@@ -66,6 +66,15 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_identical_ones(spark, how
         assert busiest_task_share(salted) < min(0.15, busiest_task_share(plain) / 2)
 
 
+def test_a_join_that_may_not_broadcast_shuffles_and_salts_even_small_tables(spark):
+    left, right = keys_with_copies(spark, 1), spark.range(30_000).toDF("key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = salted_join(left, right, ["key"], may_broadcast=False)
+        assert "Broadcast" not in executed_plan(joined)
+        assert rows_of(joined) == rows_of(left.join(right, "key"))
+        assert busiest_task_share(joined) < 0.15
+
+
 def test_one_scan_finds_the_hot_keys_of_two_joins(spark):
     scanned = spark.sparkContext.accumulator(0)
 
