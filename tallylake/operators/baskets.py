@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.operators.basket_rank import basket_pagerank
 from tallylake.operators.frames import all_present
-from tallylake.operators.skew import forget_partitioning, hot_key_rows, hot_keys, per_key, salted_join, split_by_keys
-from tallylake.storage import RollingCheckpoint, materialize
+from tallylake.operators.skew import hot_keys, per_key, salted_join, split_by_keys
+from tallylake.storage import materialize
 
 TILE_SIZE = 256
-_ITERATIONS_PER_CHECKPOINT = 4
 
 
 class Baskets:
@@ -75,48 +75,9 @@ class Baskets:
     def pagerank(self, iterations: int, damping: float = 0.85) -> DataFrame:
         """The PageRank ``score`` of every ``item`` that shares a basket; a link weighs as many baskets as hold it.
 
-        The links are never built. Items pay their score into their baskets, one share for each partner there, and
-        collect each basket's total, so an iteration costs as much as there are entries. What an item would collect
-        from itself is taken back through a private basket with a negative yield.
+        The links are never built, so an iteration costs as much as there are entries.
         """
-        entries = self._entries.where(F.col("size") > 1)
-        items = entries.groupBy("item").agg(
-            (1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("degree"), F.max("size").alias("widest")
-        )
-        items = materialize(items, "items")
-        shared, private = F.lit(False).alias("private"), F.lit(True).alias("private")
-        payments = (
-            forget_partitioning(entries.join(items, "item"), "item")
-            .groupBy("item", "share", self._tile("basket", "degree"))
-            .agg(F.collect_list("basket").alias("baskets"))
-            .select("item", shared, "share", "baskets")
-            .union(items.select("item", private, "share", F.array("item")))
-        )
-        payouts = (
-            self._narrow.where(F.size("members") > 1)
-            .union(self._tiles(self._wide).drop("tile"))
-            .select("basket", shared, F.lit(1).alias("yield"), "members")
-            .union(items.select("item", private, -F.col("degree"), F.array("item")))
-        )
-        payments, payouts = materialize(payments, "payments"), materialize(payouts, "payouts")
-
-        limit = hot_key_rows(items.sparkSession)
-        census = items.agg(F.count("*"), F.max("degree") > limit, F.max("widest") > limit)
-        item_count, hot_item, hot_basket = census.first()
-        scores = items.select("item", F.try_divide(F.lit(1), F.lit(item_count)).alias("score"))
-        if item_count == 0:
-            return scores
-        total = F.sum(F.col("score") * F.col("share")).alias("total")
-        score = ((1 - damping) / item_count + damping * F.sum(F.col("total") * F.col("yield"))).alias("score")
-        state = RollingCheckpoint(items.sparkSession, "pagerank")
-        for iteration in range(1, iterations + 1):
-            paid = _hand_out(scores, payments, ["item"], hot_item).withColumn("basket", F.explode("baskets"))
-            totals = paid.groupBy("basket", "private").agg(total)
-            collected = _hand_out(totals, payouts, ["basket", "private"], hot_basket)
-            scores = collected.withColumn("item", F.explode("members")).groupBy("item").agg(score)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = state.save(scores)
-        return scores
+        return basket_pagerank(self._entries.where(F.col("size") > 1), iterations, damping)
 
     def _narrow_pairs(self) -> DataFrame:
         items = self._narrow.select("members", F.posexplode("members").alias("index", "item"))
@@ -194,10 +155,3 @@ class Baskets:
     def _found_in_wide_basket(self, claims: DataFrame, member: str) -> DataFrame:
         members = self._wide.select("basket", F.col("item").alias(member))
         return claims.join(members, ["basket", member], "left_semi")
-
-
-def _hand_out(totals: DataFrame, tiles: DataFrame, keys: list[str], has_hot_key: bool) -> DataFrame:
-    """Join fresh totals to their tiles, in the stage that summed them unless a hot key's tiles have to be spread."""
-    if has_hot_key:
-        totals = forget_partitioning(totals, *keys)
-    return tiles.join(totals.hint("merge"), keys)

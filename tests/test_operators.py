@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -209,6 +210,25 @@ def test_huge_baskets_that_overlap_are_never_expanded_either(spark):
     assert tally == [(size - 1, size // 2), (3 * size // 2 - 1, size), (2 * size - 1, size // 2)]
 
 
+def test_pagerank_iterations_shuffle_far_fewer_rows_than_there_are_baskets(spark, capsys):
+    size = 100_000
+    ring = spark.range(size).selectExpr("id AS cart", f"explode(array(id, (id + 1) % {size})) AS good")
+    scores = Baskets(ring, "cart", "good").pagerank(3)
+    assert_same_rows([(item, score * size) for item, score in scores.collect()], [(item, 1.0) for item in range(size)])
+    scores.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < size / 2
+
+
+def test_pagerank_of_one_pair_and_of_none(spark):
+    pair = frame(spark, "cart int, good int", [(1, -7), (1, 1), (1, 1), (2, 3)])
+    for iterations in (0, 2):
+        scores = Baskets(pair, "cart", "good").pagerank(iterations)
+        assert scores.dtypes == [("item", "int"), ("score", "double")]
+        assert_same_rows(rows_of(scores), [(-7, 0.5), (1, 0.5)])
+    assert rows_of(Baskets(pair.where("cart = 2"), "cart", "good").pagerank(2)) == []
+
+
 def test_frequent_items_among_far_more_values_than_counters(spark):
     total, number = 400_000, F.col("id")
     value = F.when(number % 3 == 0, -1).when(number % 600 < 5, -2).when(number % 600 < 8, -3).otherwise(number)
