Halve the shuffle of category_month_rollup

Symptom: category_month_rollup shuffled 131 MB for 39 MB of input.
Evidence: The order lines crossed four shuffles: by order (28 MB), by product (26 MB), by order, category and month (33 MB), and by order again to mark distinct orders (36 MB).
Fix: sold_lines(mark_by=...) joins products first and marks each order's first lines and dates in the sort that the join with orders needs anyway; hot orders are summed first and stay salted, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 512 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 404 -> 277 MB; at 6 GB of input CPU 1830 -> 1284 s, shuffle 8.34 -> 4.17 GB, spill 0.01 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 977 -> 420 MB; with hot keys, at 1 GB of input CPU 525 -> 482 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 337 -> 210 MB.

@@ -38,6 +38,13 @@ class KeySample:
         """The stored sample."""
         return materialize(_sample(self._keys), "key_sample")
 
+    def hot_filter(self, key: str) -> Column | None:
+        """A condition, never null, for the values of ``key`` that ``salted_join`` would spread, or ``None``."""
+        key_hash = F.xxhash64(F.col(key).try_cast(self._keys.schema[key].dataType))
+        tasks = int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        crowded = _crowded_values(self, key_hash, tasks)
+        return key_hash.isin(*crowded) if crowded else None
+
 
 def salted_join(
     left: DataFrame,

@@ -30,19 +30,17 @@ def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     them would shuffle every order once for each grain. So each order is marked once in every group that it belongs
     to, and the cube only sums marks.
     """
-    lines = SalesTables.read(spark, data_dir).sold_lines("category_name")
-    sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
-    orders = lines.groupBy("order_id", "category_name", F.trunc("sales_date", "month").alias("month")).agg(*sums)
+    lines = SalesTables.read(spark, data_dir).sold_lines("category_name", mark_by="category_name")
 
     def first_in(group: Sequence[str]) -> Column:
-        # However many lines an order has, it now has at most one row for each category and month.
-        rest = [name for name in ("category_name", "month") if name not in group]
-        return F.row_number().over(Window.partitionBy("order_id", *group).orderBy(*rest)) == 1 if rest else F.lit(True)
-
-    cells = (
-        orders.withColumns({f"in_{grain}": first_in(group) for grain, group in GRAINS.items()})
-        .groupBy("category_name", "month")
-        .agg(F.array(*[F.count_if(f"in_{grain}") for grain in GRAINS]).alias("marks"), *sums)
+        line = "first_in_group" if "category_name" in group else "first_line"
+        date = "first_in_month" if "month" in group else "first_date"
+        return F.col(line) & F.col(date)
+
+    cells = lines.groupBy("category_name", F.trunc("sales_date", "month").alias("month")).agg(
+        F.array(*[F.count_if(first_in(group)) for group in GRAINS.values()]).alias("marks"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
     )
     level = F.grouping_id().cast("int")
     grains = cells.cube("category_name", "month").agg(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import average_amount, gross_amount
@@ -20,6 +20,7 @@ from tallylake.storage import materialize
 COMPLETED = "Completed"
 INTERMEDIATE, MART = "intermediate", "mart"
 FACT_TABLE, DAILY_SALES_TABLE = "int_order_details", "mart_daily_sales"
+_AMOUNTS = ("copies", "units", "revenue")
 
 
 def is_completed() -> Column:
@@ -46,10 +47,10 @@ class SalesTables:
         """Each product with the name of its category. Products without a known category drop out."""
         return salted_join(self.products, self.categories.select("category_id", "category_name"), ["category_id"])
 
-    def sold_lines(self, *attributes: str, item_key: str = "order_id") -> DataFrame:
+    def sold_lines(self, *attributes: str, item_key: str = "order_id", mark_by: str | None = None) -> DataFrame:
         """The sold lines of products with a known category, with those ``attributes`` of the catalogue."""
         products = product_lookup(self.catalogue(), attributes)
-        return sold_lines(self.items, completed_orders(self.orders), products, item_key)
+        return sold_lines(self.items, completed_orders(self.orders), products, item_key, mark_by=mark_by)
 
 
 def order_details(tables: SalesTables, item_key: str = "order_id", loaded_at: datetime | None = None) -> DataFrame:
@@ -86,19 +87,77 @@ def product_lookup(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return per_key(products, ["product_id", *attributes], F.count("*").alias("product_copies"))
 
 
-def sold_lines(items: DataFrame, orders: DataFrame, products: DataFrame, item_key: str = "order_id") -> DataFrame:
+def sold_lines(
+    items: DataFrame, orders: DataFrame, products: DataFrame, item_key: str = "order_id", *, mark_by: str | None = None
+) -> DataFrame:
     """The lines of ``completed_orders``, joined to a ``product_lookup``, for reports that only add them up.
 
     Where the fact would repeat a line, this has it once with the number of ``copies``; ``units`` and ``revenue``
     include that factor. So a key that is frequent on both sides of a join costs their sum and not their product.
+
+    ``mark_by`` is for reports that count distinct orders by that attribute of the lookup. The orders are then joined
+    last, by ``_marked_sales``, whose marks can be counted without shuffling the lines again.
     """
     lines = items.withColumn("order_id", F.col(item_key))
-    copies = F.col("order_copies") * F.col("product_copies")
-    units = copies * F.col("quantity")
     keys = KeySample(lines, "order_id", "product_id")
+    product_copies = F.col("product_copies")
+    if mark_by:
+        listed = salted_join(lines, products, ["product_id"], left_like=keys)
+        return _marked_sales(listed, orders, mark_by, product_copies, keys)
     ordered = salted_join(lines, orders, ["order_id"], left_like=keys)
     sold = salted_join(ordered, products, ["product_id"], left_like=keys)
-    return sold.withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
+    return _with_amounts(sold, F.col("order_copies") * product_copies)
+
+
+def _marked_sales(lines: DataFrame, orders: DataFrame, group: str, copies: Column, keys: KeySample) -> DataFrame:
+    """Join lines, which count ``copies`` times, to their orders, with marks that add up to counts of distinct orders.
+
+    Of an order's lines, one is the ``first_line`` and one for each value of ``group`` the ``first_in_group``. Of its
+    dates, as a repeated order may have several, one is the ``first_date`` and one a month the ``first_in_month``.
+    Each line meets each date, so a mark of lines and a mark of dates together pick the order once. Both sides are
+    marked before the join, which then needs no shuffle or sort of its own.
+
+    A window cannot be split, so the lines of a hot order are summed for each value of ``group`` instead. Of the
+    lines' own columns, only ``group`` is therefore kept.
+    """
+    first_line, first_in_group = _firsts_of_order(F.col(group))
+    first_date, first_in_month = _firsts_of_order(F.trunc("sales_date", "month"))
+    marks = {"first_line": first_line, "first_in_group": first_in_group}
+    dates = orders.withColumns({"first_date": first_date, "first_in_month": first_in_month})
+    order_copies = F.col("order_copies")
+
+    hot = keys.hot_filter("order_id")
+    usual = lines if hot is None else lines.where(~hot)
+    ordered = usual.withColumns(marks).join(dates, "order_id")
+    sales = _with_amounts(ordered, order_copies * copies).select(*dates.columns, group, *marks, *_AMOUNTS)
+    if hot is None:
+        return sales
+
+    summed = per_key(_with_amounts(lines.where(hot), copies), ["order_id", group], *_summed_amounts())
+    marked = summed.withColumns({"first_line": first_line, "first_in_group": F.lit(True)})
+    hot_sales = salted_join(marked, dates.where(hot), ["order_id"], left_like=keys)
+    return sales.unionByName(_multiplied(hot_sales, order_copies))
+
+
+def _firsts_of_order(value: Column) -> tuple[Column, Column]:
+    """Whether a row is the first of its order, and whether it is the order's first with its ``value``, even null."""
+    by_value = Window.partitionBy("order_id").orderBy(value)
+    place = F.row_number().over(by_value)
+    return place == 1, place == F.rank().over(by_value)
+
+
+def _with_amounts(lines: DataFrame, copies: Column) -> DataFrame:
+    units = copies * F.col("quantity")
+    return lines.withColumns({"copies": copies, "units": units, "revenue": gross_amount(units, F.col("unit_price"))})
+
+
+def _summed_amounts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _AMOUNTS]
+
+
+def _multiplied(sums: DataFrame, copies: Column) -> DataFrame:
+    counts = {name: copies * F.col(name) for name in ("copies", "units")}
+    return sums.withColumns({**counts, "revenue": gross_amount(copies, F.col("revenue"))})
 
 
 def daily_sales(details: DataFrame, count_mode: str = "orders") -> DataFrame:

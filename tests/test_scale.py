@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from tallylake.operators.quality import source_freshness
 from tallylake.operators.skew import HOT_KEY_ROWS_SETTING, KeySample, per_key, salted_join
 from tallylake.retail import crosscheck_sql as retail_sql
 from tallylake.retail.inventory import stock_at_order_time
-from tallylake.retail.reports import top_products_per_category
+from tallylake.retail.reports import category_month_rollup, top_products_per_category
 from tallylake.retail.reviews import review_purchase_check
 from tallylake.retail.sales import SalesTables, daily_sales, order_details, sum_by_day
 from tallylake.sensors.analytics import sensor_outlier_readings
@@ -41,6 +42,14 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
 }
 NO_HELP_FROM_SPARK = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+SHOP_LINES = 30_000
+# The values that a third of a shop's order lines share.
+CROWDS = {
+    "product": {"product_id": 1},
+    "order": {"order_id": 1},
+    "both": {"order_id": 1, "product_id": 1},
+    "no_order": {"order_id": None},
+}
 
 
 def keys_with_copies(spark, copied, rows=30_000):
@@ -54,6 +63,38 @@ def busiest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(result):
+    """Run a DataFrame, which must be planned without adaptive execution, and count the rows that it shuffles."""
+
+    def written(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
+def crowded_shop(folder, crowd):
+    """Made-up sales with some nulls. Order 1 is repeated on several dates, and product 1 in two categories."""
+    dates = [(number, utc(2025, 1 + number % 3, 1)) for number in range(1000)]
+    dates += [(1, day) for day in (utc(2025, 2, 1), utc(2025, 2, 2), utc(2025, 3, 1), None)]
+    filed = [(number, number % 40) for number in range(100)] + [(1, 1), (1, 2)]
+    lines = [
+        {"order_id": number // 29, "product_id": number % 101, "quantity": number % 5 or None}
+        | {"unit_price": Decimal(number % 7) or None}
+        | (CROWDS[crowd] if number % 3 == 0 else {})
+        for number in range(SHOP_LINES)
+    ]
+    return write_tables(
+        folder,
+        raw_orders=[{"order_id": order, "order_date": day, "status": "Completed"} for order, day in dates],
+        raw_order_items=lines,
+        raw_products=[{"product_id": product, "category_id": category} for product, category in filed],
+        raw_categories=[{"category_id": key, "category_name": f"c{key}" if key else None} for key in range(40)],
+    )
+
+
 @pytest.mark.parametrize(
     ("how", "copied"), [("inner", 1), ("left", 1), ("left", None), ("left_semi", 1), ("left_anti", -1)]
 )
@@ -149,6 +190,22 @@ def test_sales_are_right_and_read_few_columns_when_their_joins_are_salted(spark,
             assert_matches_sql(mart, retail_sql.DAILY_SALES, data)
 
 
+@pytest.mark.parametrize("crowd", list(CROWDS))
+def test_the_rollup_shuffles_its_lines_only_twice(spark, tmp_path, crowd):
+    data = crowded_shop(tmp_path, crowd)
+    in_a_second_category = SHOP_LINES // 3 if crowd == "product" else 0
+    with settings(spark, NO_HELP_FROM_SPARK):
+        rollup = category_month_rollup(spark, data)
+        assert shuffled_rows(rollup) < 2.2 * SHOP_LINES + in_a_second_category
+        assert_matches_sql(rollup, retail_sql.CATEGORY_MONTH_TOTALS, data)
+
+
+def test_marking_sold_lines_does_not_gather_a_hot_order_in_one_task(spark, tmp_path):
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
+        sales = SalesTables.read(spark, crowded_shop(tmp_path, "order"))
+        assert busiest_task_share(sales.sold_lines("category_name", mark_by="category_name")) < 0.15
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "hot_key_rows"),
     [
