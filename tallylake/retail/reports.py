Halve the shuffle of top_products_per_category

Symptom: top_products_per_category shuffled 88 MB for 39 MB of input.
Evidence: The order lines crossed three shuffles, by order (28 MB), by product (24 MB) and again to count distinct orders (23 MB), although the ranking needs only one total per product.
Fix: sold_lines(per_product=True) sums revenue and counts each order once right after the join with orders, so only product totals go on to the catalogue; hot orders stay salted, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 355 s, shuffle 0.97 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 370 -> 260 MB; at 6 GB of input CPU 1362 -> 914 s, shuffle 6.07 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 910 -> 554 MB; with hot keys, at 1 GB of input CPU 455 -> 412 s, shuffle 0.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 271 -> 193 MB.

@@ -58,10 +58,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, *, places: int
 
     Spark applies the rank limit within each task first, so a large category sends few rows to its window.
     """
-    lines = SalesTables.read(spark, data_dir).sold_lines("category_id")
-    products = lines.groupBy("category_id", "product_id").agg(
-        F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("order_count")
-    )
+    products = SalesTables.read(spark, data_dir).sold_lines("category_id", per_product=True)
     rank = F.row_number().over(Window.partitionBy("category_id").orderBy(F.desc("revenue"), "product_id"))
     return (
         products.where(F.col("revenue").isNotNull())

@@ -47,10 +47,13 @@ class SalesTables:
         """Each product with the name of its category. Products without a known category drop out."""
         return salted_join(self.products, self.categories.select("category_id", "category_name"), ["category_id"])
 
-    def sold_lines(self, *attributes: str, item_key: str = "order_id", mark_by: str | None = None) -> DataFrame:
+    def sold_lines(
+        self, *attributes: str, item_key: str = "order_id", mark_by: str | None = None, per_product: bool = False
+    ) -> DataFrame:
         """The sold lines of products with a known category, with those ``attributes`` of the catalogue."""
         products = product_lookup(self.catalogue(), attributes)
-        return sold_lines(self.items, completed_orders(self.orders), products, item_key, mark_by=mark_by)
+        orders = completed_orders(self.orders)
+        return sold_lines(self.items, orders, products, item_key, mark_by=mark_by, per_product=per_product)
 
 
 def order_details(tables: SalesTables, item_key: str = "order_id", loaded_at: datetime | None = None) -> DataFrame:
@@ -88,7 +91,13 @@ def product_lookup(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def sold_lines(
-    items: DataFrame, orders: DataFrame, products: DataFrame, item_key: str = "order_id", *, mark_by: str | None = None
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    item_key: str = "order_id",
+    *,
+    mark_by: str | None = None,
+    per_product: bool = False,
 ) -> DataFrame:
     """The lines of ``completed_orders``, joined to a ``product_lookup``, for reports that only add them up.
 
@@ -97,13 +106,23 @@ def sold_lines(
 
     ``mark_by`` is for reports that count distinct orders by that attribute of the lookup. The orders are then joined
     last, by ``_marked_sales``, whose marks can be counted without shuffling the lines again.
+
+    ``per_product`` is for reports that need no dates. The lines are summed before they meet the lookup, so they are
+    shuffled only once, and each entry of the lookup gets one row with its product's distinct ``order_count``.
     """
+    if mark_by and per_product:
+        raise ValueError("Lines that are summed per product cannot be marked")
     lines = items.withColumn("order_id", F.col(item_key))
     keys = KeySample(lines, "order_id", "product_id")
     product_copies = F.col("product_copies")
     if mark_by:
         listed = salted_join(lines, products, ["product_id"], left_like=keys)
         return _marked_sales(listed, orders, mark_by, product_copies, keys)
+    if per_product:
+        ordered = _marked_sales(lines, orders, "product_id", F.lit(1), keys)
+        order_count = F.count_if(F.col("first_in_group") & F.col("first_date")).alias("order_count")
+        totals = ordered.groupBy("product_id").agg(order_count, *_summed_amounts())
+        return _multiplied(salted_join(totals, products, ["product_id"], left_like=keys), product_copies)
     ordered = salted_join(lines, orders, ["order_id"], left_like=keys)
     sold = salted_join(ordered, products, ["product_id"], left_like=keys)
     return _with_amounts(sold, F.col("order_copies") * product_copies)

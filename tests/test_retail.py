@@ -56,6 +56,13 @@ def test_the_mart_counts_distinct_completed_orders(shop):
     assert rows_of(sales.sum_by_day(shop.sold_lines())) == expected
 
 
+def test_lines_summed_per_product_keep_their_totals_but_cannot_be_marked(shop):
+    totals = shop.sold_lines(per_product=True).select("product_id", "order_count", "copies", "units", "revenue")
+    assert rows_of(totals) == [(1, 4, 5, 5, Decimal("14.01"))]
+    with pytest.raises(ValueError, match="cannot be marked"):
+        shop.sold_lines("category_name", mark_by="category_name", per_product=True)
+
+
 def test_the_legacy_mart_matches_line_ids_and_counts_rows(shop):
     legacy = sales.daily_sales(sales.order_details(shop, item_key="order_item_id"), count_mode="rows")
     assert rows_of(legacy) == [(date(2025, 1, 1), 2, 2, Decimal("17.00"), Decimal("8.50"))]

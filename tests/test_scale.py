@@ -200,6 +200,15 @@ def test_the_rollup_shuffles_its_lines_only_twice(spark, tmp_path, crowd):
         assert_matches_sql(rollup, retail_sql.CATEGORY_MONTH_TOTALS, data)
 
 
+@pytest.mark.parametrize("crowd", list(CROWDS))
+def test_top_products_shuffle_their_lines_only_once(spark, tmp_path, crowd):
+    data = crowded_shop(tmp_path, crowd)
+    with settings(spark, NO_HELP_FROM_SPARK):
+        ranking = top_products_per_category(spark, data)
+        assert shuffled_rows(ranking) < 1.2 * SHOP_LINES
+        assert_matches_sql(ranking, retail_sql.TOP_PRODUCTS, data)
+
+
 def test_marking_sold_lines_does_not_gather_a_hot_order_in_one_task(spark, tmp_path):
     with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": 32}):
         sales = SalesTables.read(spark, crowded_shop(tmp_path, "order"))
